@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 # The reader travels with the query, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_VARINT_BYTES = {"int": 5, "long": 10}
-
 
 class AvroField(NamedTuple):
     """A ``string``, ``int``, ``long``, ``float`` or ``boolean``; a string with ``symbols`` is an enum.
@@ -34,13 +32,11 @@ class AvroField(NamedTuple):
     symbols: tuple[str, ...] = ()
 
 
-def _varint(number: str, size: int) -> str:
+def _varint(number: str) -> str:
     """Seven bits per byte, lowest first; the top bit says that more follow."""
-    last = f"unhex(hex({number}))"
-    if size == 1:
-        return last
-    rest = _varint(f"shiftrightunsigned({number}, 7)", size - 1)
-    return f"IF({number} & -128 = 0, {last}, concat(unhex(hex({number} & 127 | 128)), {rest}))"
+    remainders = f"array_remove(transform(sequence(0, 63, 7), shift -> shiftrightunsigned({number}, shift)), 0)"
+    digits = f"transform({remainders}, rest -> lpad(hex(rest & 127 | IF(rest & -128 = 0, 0, 128)), 2, '0'))"
+    return f"unhex(IF({number} & -128 = 0, hex({number}), array_join({digits}, '')))"
 
 
 def _float_bytes(value: str) -> str:
@@ -60,16 +56,15 @@ def _float_bytes(value: str) -> str:
 def _encoded(field: AvroField) -> str:
     value = f"`{field.name}`"
     if field.symbols:
-        body = _varint(f"2 * (array_position(array{field.symbols!r}, {value}) - 1)", 2)
+        body = _varint(f"2 * (array_position(array{field.symbols!r}, {value}) - 1)")
     elif field.type == "string":
-        body = f"concat({_varint(f'2L * octet_length({value})', _VARINT_BYTES['int'])}, binary({value}))"
+        body = f"concat({_varint(f'2L * octet_length({value})')}, binary({value}))"
     elif field.type == "float":
         body = _float_bytes(value)
     elif field.type == "boolean":
         body = f"IF({value}, X'01', X'00')"
     else:
-        zigzag = f"(shiftleft(bigint({value}), 1) ^ shiftright(bigint({value}), 63))"
-        body = _varint(zigzag, _VARINT_BYTES[field.type])
+        body = _varint(f"(shiftleft(bigint({value}), 1) ^ shiftright(bigint({value}), 63))")
     return f"IF({value} IS NULL, X'00', concat(X'02', {body}))" if field.nullable else body
 
 

@@ -57,5 +57,8 @@ def with_members(text: Column, members: dict[str, Column]) -> Column:
         joined = F.concat(F.left(original, F.length(original) - 1), F.lit(","), F.substr(added, F.lit(2)))
         return F.when(original.contains('"'), joined).otherwise(added)
 
-    trimmed = F.when(may_clash, F.to_json(others)).otherwise(F.btrim(text, F.lit(" \t\r\n")))
-    return F.transform(F.array(trimmed), extend)[0]
+    return (
+        F.when(may_clash, extend(F.to_json(others)))
+        .when(text.endswith("}"), extend(text))
+        .otherwise(extend(F.btrim(text, F.lit(" \t\r\n"))))
+    )

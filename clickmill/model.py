@@ -42,6 +42,10 @@ class Field:
         """The field's name in messages."""
         return "timestamp" if self.name == "ts" else self.name
 
+    @property
+    def is_fractional(self) -> bool:
+        return self.type == "double" or self.type.startswith("decimal")
+
 
 SCHEMA_VERSION = Field("schema_version", default='"1.0"')
 

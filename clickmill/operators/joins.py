@@ -32,8 +32,9 @@ def lookup(facts: DataFrame, details: DataFrame, key: str, how: str = "inner") -
     One pass over the key finds its frequent values, of which there are at most ``1 / HOT_SHARE``.
     Their facts are salted and their details repeated for every salt. Other keys join as they are.
     """
-    (frequent,) = facts.where(F.col(key).isNotNull()).freqItems([key], HOT_SHARE).first()
-    is_hot = F.col(key).isin(frequent)
+    # Hashes stand in for the keys, which may be personal data and would be printed in the query plan.
+    (frequent,) = facts.select(F.xxhash64(key).alias("hash")).freqItems(["hash"], HOT_SHARE).first()
+    is_hot = F.expr(f"xxhash64({key}) IN ({', '.join(map(str, frequent))})") if frequent else F.lit(False)
     salted = facts.withColumn("_salt", F.when(is_hot, salt(*facts.columns)).otherwise(0))
     repeated = details.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))))
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
@@ -68,11 +69,17 @@ def named_by(stored: DataFrame, rows: DataFrame, keys: Sequence[str], at_most: i
     return stored.join(_keys_to_probe(rows, keys, at_most), list(keys), "left_semi")
 
 
-def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str], at_most: int) -> DataFrame:
-    """Those of ``rows``, known to be ``at_most`` that many, whose key is not among the unique ones stored."""
+def absent_from(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], at_most: int, first_by: Sequence[str] = ()
+) -> DataFrame:
+    """Those of ``rows``, known to be ``at_most`` that many, whose key is not among the unique ones stored.
+
+    Where ``rows`` repeat keys, ``first_by`` gives the order in which the first of each is chosen.
+    """
     if at_most <= MAX_BROADCAST_KEYS:
         stored = _keys_to_probe(named_by(stored, rows, keys, at_most), keys, at_most)
-    return rows.join(stored, list(keys), "left_anti")
+    candidates = first_per_key(rows, keys, first_by) if first_by else rows
+    return candidates.join(stored, list(keys), "left_anti")
 
 
 def merge_rows(stored: DataFrame, changes: DataFrame, keys: Sequence[str], update: Sequence[str]) -> DataFrame:

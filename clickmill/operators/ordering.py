@@ -75,7 +75,9 @@ def running_totals(
     totals += [(name, F.min, value) for name, value in minima.items()]
     columns = [*rows.columns, *sums, *minima]
 
-    placed = rows.withColumn("_position", F.struct(*keys, *order))
+    # Typed like the cuts, in which any field may be null, so that no comparison has to convert it.
+    position_type = rows.select(*keys, *order).schema.toNullable()
+    placed = rows.withColumn("_position", F.struct(*keys, *order).cast(position_type))
     cuts = _cut_points(placed)
     pieces = _with_piece(placed, cuts).drop("_position")
     so_far = Window.partitionBy(*keys, "_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

@@ -71,7 +71,7 @@ def publish_frames(clicks: DataFrame, topics: TopicSink, segment: str) -> None:
 def run_avro_encode_clickstream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored clicks as Avro frames, and return each click's status and frame in hex."""
     topics = FolderTopics.temporary(spark)
-    publish_frames(Dataset(spark, data_dir).clicks, topics, "history")
+    publish_frames(Dataset(spark, data_dir, spread=True).clicks, topics, "history")
     published = F.col("topic") == FRAME_TOPIC
     return topics.read(FRAME_TOPIC, rejected_topic(FRAME_TOPIC), payload_type="binary").select(
         F.col("message_key").alias("event_id"),

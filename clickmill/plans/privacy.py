@@ -72,7 +72,7 @@ def run_encrypt_personal_data(spark: SparkSession, data_dir: str, key: bytes | N
     """
     key = secrets.token_bytes(32) if key is None else key
     warehouse = Warehouse.temporary(spark)
-    store_encrypted_copies(Dataset(spark, data_dir), warehouse, key)
+    store_encrypted_copies(Dataset(spark, data_dir, spread=True), warehouse, key)
     stored = union_all(
         warehouse.read(ENCRYPTED[kind])
         .select(F.lit(kind.table).alias("table_name"), F.col(kind.id_column).alias("record_id"), *columns)

@@ -10,7 +10,7 @@ from clickmill.model import CLICKS, CONVERSIONS, EVENT_KINDS, REGISTRATIONS, Eve
 from clickmill.operators.joins import union_all
 from clickmill.plans.quality import for_each_topic
 from clickmill.sources.dataset import Dataset, EventTables
-from clickmill.sources.messages import well_formed
+from clickmill.sources.messages import parse, well_formed
 from clickmill.sources.topics import FolderTopics, TopicSink
 
 TOPIC_PARTITIONS = {CLICKS: 12, REGISTRATIONS: 6, CONVERSIONS: 6}
@@ -43,7 +43,7 @@ def publish_events(tables: EventTables, topics: TopicSink, segment: str) -> None
 def run_publish_keyed_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the stored events to their topics, keyed by site, and return the published records."""
     topics = FolderTopics.temporary(spark)
-    publish_events(Dataset(spark, data_dir), topics, "history")
+    publish_events(Dataset(spark, data_dir, spread=True), topics, "history")
     return union_all(
         topics.read(kind.topic).select(
             "topic",
@@ -63,7 +63,7 @@ def _default_text(field: Field) -> str | None:
 def _upgraded_member(field: Field) -> str:
     """``"key":value`` with the value as sent, or else the default."""
     value = f"to_json(sent.{field.key})"
-    if field.type == "double" or field.type.startswith("decimal"):
+    if field.is_fractional:
         # Spark prints the number 2.0 as 2, so its point is put back.
         value += f" || IF(schema_of_variant(sent.{field.key}) LIKE 'DECIMAL%,0)', '.0', '')"
     return f"""'"{field.key}":' || coalesce({value}, '{_default_text(field) or "null"}')"""
@@ -77,7 +77,7 @@ def upgrade_messages(messages: DataFrame, kind: EventKind) -> DataFrame:
     defaults = {field.key: _default_text(field) for field in kind.message_fields}
     added = (f"int(sent.{key} IS NULL)" for key in defaults)
     defaulted = (f"IF(sent.{key} IS NULL, '{key}', NULL)" for key in sorted(defaults) if defaults[key])
-    return well_formed(messages, kind).selectExpr(
+    return parse(well_formed(messages, kind).select("log_offset", "payload"), defaults).selectExpr(
         "log_offset",
         f"string(coalesce(sent.schema_version, parse_json('{defaults['schema_version']}'))) AS schema_version",
         f"{' + '.join(added)} AS added_keys",

@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmill.functions.formats import blank_to_null, has_format
+from clickmill.functions.formats import has_format
 from clickmill.functions.times import HOUR, period_start
 from clickmill.model import CLICKS, CONVERSIONS, EVENT_KINDS, REGISTRATIONS, EventKind, Field
 from clickmill.operators.joins import union_all
@@ -39,7 +39,7 @@ def required_field_check(messages: DataFrame, kind: EventKind) -> DataFrame:
         for key in PROMISED_KEYS[kind]
     )
     return (
-        parse(messages, kind)
+        parse(messages, PROMISED_KEYS[kind])
         .selectExpr("count(*) AS messages", "count_if(sent IS NULL) AS unreadable", f"array({per_key}) AS per_key")
         .select("*", F.inline("per_key"))
         .select("field", "messages", "unreadable", "absent_count", "null_count")
@@ -53,8 +53,7 @@ def run_required_field_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def constraint_violations(messages: DataFrame, kind: EventKind) -> DataFrame:
     """One row per message and field that keeps the message out of its table, with the reason."""
-    findings = F.str_to_map(blank_to_null("violations"))
-    return validate(messages, kind).select("log_offset", F.explode(findings).alias("field", "reason"))
+    return validate(messages, kind).select("log_offset", F.explode("violations").alias("field", "reason"))
 
 
 def run_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,10 +17,14 @@ from clickmill.model import (
     SITE_SCHEMA,
     EventKind,
 )
+from clickmill.sources.folders import Folder
 
 # What reports over an export take as "now" unless they are given another time.
 EXPORT_TIME = datetime(2025, 4, 15, 18, tzinfo=timezone.utc)
 
+_ROW_GROUP_BYTES = 128 * 1024**2
+_MIN_TASK_BYTES = 128 * 1024
+
 
 class EventTables(Protocol):
     """What reports read: the three event tables and the site list, from an export or a warehouse."""
@@ -45,16 +49,27 @@ class EventTables(Protocol):
 
 @dataclass(frozen=True)
 class Dataset(EventTables):
-    """Reads ``<folder>/<table>.parquet``, a file or a folder of files, against the declared schemas."""
+    """Reads ``<folder>/<table>.parquet``, a file or a folder of files, against the declared schemas.
+
+    A small table may be a single row group, which Spark reads in one task. Messages, which are costly to
+    decode, are then dealt out to all cores first. ``spread`` does the same for the event tables.
+    """
 
     spark: SparkSession
     folder: str
+    spread: bool = False
 
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
 
+    def _dealt_out(self, rows: DataFrame, name: str) -> DataFrame:
+        size = Folder(self.spark, f"{self.folder}/{name}.parquet").size()
+        tasks = min(self.spark.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES)
+        return rows.repartition(tasks, rows.columns[0]) if tasks > 1 and size < _ROW_GROUP_BYTES else rows
+
     def events(self, kind: EventKind) -> DataFrame:
-        return self._read(kind.table, kind.schema)
+        events = self._read(kind.table, kind.schema)
+        return self._dealt_out(events, kind.table) if self.spread else events
 
     @property
     def sites(self) -> DataFrame:
@@ -69,10 +84,10 @@ class Dataset(EventTables):
         return self._read("clickstream_avro", FRAME_SCHEMA)
 
     def messages(self, kind: EventKind) -> DataFrame:
-        return self._read(kind.archive, MESSAGE_SCHEMA)
+        return self._dealt_out(self._read(kind.archive, MESSAGE_SCHEMA), kind.archive)
 
     def stream(self, kind: EventKind) -> DataFrame:
         """The topic's archive as a stream. Its files are in no order, so they form one micro-batch."""
-        schema = self.messages(kind).schema
         # A file stream takes a folder or a pattern, but not a single file; the braces make a pattern.
-        return self.spark.readStream.schema(schema).parquet(f"{self.folder}/{{{kind.archive}.parquet}}")
+        pattern = f"{self.folder}/{{{kind.archive}.parquet}}"
+        return self._dealt_out(self.spark.readStream.schema(MESSAGE_SCHEMA).parquet(pattern), kind.archive)

@@ -23,6 +23,10 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files below the path."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def create(self) -> Folder:
         self._files.mkdirs(self._path)
         return self

@@ -9,6 +9,7 @@ where building them as columns would cost a second per query.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -23,46 +24,78 @@ from clickmill.model import EventKind, Field
 MAX_LATENESS = HOUR
 
 
-def parse(messages: DataFrame, kind: EventKind) -> DataFrame:
-    """Add ``sent``: a variant per known key, or null if the message is unreadable.
+def _with_barrier(rows: DataFrame, *columns: str) -> DataFrame:
+    """Pass costly columns through a generator. Filters stop there; pushed further, each would parse again."""
+    others = (name for name in rows.columns if name not in columns)
+    return rows.selectExpr(*others, f"inline(array(struct({', '.join(columns)})))")
+
+
+def parse(messages: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """Add ``sent``: a variant per key, or null if the message is unreadable.
 
     Variants keep what a typed schema loses: the JSON type of each value, and whether a key was absent
     (SQL null) or explicitly null (variant null).
     """
-    schema = ", ".join(f"{field.key}: variant" for field in kind.message_fields)
-    sent = parse_strictly(F.col("payload"), f"struct<{schema}>")
-    # Filters are not pushed through a generator. Pushed through a projection, each would parse again.
-    return messages.select("*", F.explode(F.array(sent)).alias("sent"))
+    schema = ", ".join(f"{key}: variant" for key in keys)
+    return _with_barrier(messages.withColumn("sent", parse_strictly(F.col("payload"), f"struct<{schema}>")), "sent")
+
 
+def _is_plain_text(field: Field) -> bool:
+    """Whether a string holds all there is to know of the key. Strings are much cheaper than variants."""
+    return field.type in ("string", "timestamp") and field.format != "object" and field.default is None
 
-def _has_json_type(field: Field) -> str:
+
+def _key_if_mistyped(field: Field) -> str:
     value = f"sent.{field.key}"
     found = f"schema_of_variant({value})"
     if field.format == "object":
         members = f"map_values(try_cast({value} AS map<string,variant>))"
-        fits = f"{found} = 'VOID' OR forall({members}, member -> schema_of_variant(member) = 'STRING') IS TRUE"
+        fits = f"forall({members}, member -> schema_of_variant(member) = 'STRING') IS TRUE"
     elif field.type == "int":
-        fits = f"{found} = 'VOID' OR {found} = 'BIGINT' AND try_cast({value} AS int) IS NOT NULL"
-    elif field.type == "double" or field.type.startswith("decimal"):
-        fits = f"substring_index({found}, '(', 1) IN ('VOID', 'BIGINT', 'DECIMAL', 'DOUBLE')"
+        fits = f"{found} = 'BIGINT' AND try_cast({value} AS int) IS NOT NULL"
+    elif field.is_fractional:
+        fits = f"substring_index({found}, '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')"
     else:
-        fits = f"{found} IN ('{'STRING' if field.type == 'timestamp' else field.type.upper()}', 'VOID')"
-    return f"({value} IS NULL OR {fits})"
+        fits = f"{found} = '{field.type.upper()}'"
+    return f"IF({value} IS NULL OR is_variant_null({value}) OR {fits}, NULL, '{field.key}')"
+
+
+def _mistyped_keys(kind: EventKind) -> Column:
+    """The known keys that have the wrong JSON type, separated by commas.
+
+    Spark reads any JSON value into a string without complaint. So where a payload has a value that is
+    neither a string nor null under an unexpected key, its text keys are parsed again as variants.
+    """
+    texts = [field for field in kind.message_fields if _is_plain_text(field)]
+    others = [field for field in kind.message_fields if not _is_plain_text(field)]
+    unexpected = rf""":(?=\s*[^\s"n])(?<=["\s]:)(?<!"(?:{'|'.join(field.key for field in others)})":)"""
+    variants = f"from_json(payload, '{', '.join(f'{field.key} variant' for field in texts)}')"
+    text_checks = ", ".join(
+        f"IF(sent.{field.key} IS NULL OR schema_of_variant(it.{field.key}) = 'STRING', NULL, '{field.key}')"
+        for field in texts
+    )
+    return F.expr(f"""concat_ws(',',
+        {', '.join(map(_key_if_mistyped, others))},
+        IF(payload RLIKE r'{unexpected}', transform(array({variants}), it -> array({text_checks}))[0], NULL))""")
 
 
 def _typed_value(field: Field) -> str:
     value = f"sent.{field.key}"
-    if field.format == "object":
-        return f"to_json({value})"
-    return f"try_cast({value} AS {'string' if field.type == 'timestamp' else field.type})"
+    if _is_plain_text(field):
+        return value
+    return f"to_json({value})" if field.format == "object" else f"try_cast({value} AS {field.type})"
 
 
 def decode(messages: DataFrame, kind: EventKind) -> DataFrame:
-    """Add ``sent``, ``well_formed``, a typed column per known key, and ``ts`` if the timestamp is valid."""
-    well_typed = " AND ".join(_has_json_type(field) for field in kind.message_fields)
-    decoded = parse(messages, kind).selectExpr(
+    """Add a typed column per known key, ``ts`` if the timestamp is valid, and ``well_formed``.
+
+    ``sent`` is as from :func:`parse` but for its plain text keys, and ``mistyped`` lists the faulty keys.
+    """
+    schema = ", ".join(f"{field.key}: {'string' if _is_plain_text(field) else 'variant'}" for field in kind.message_fields)
+    parsed = messages.withColumn("sent", parse_strictly(F.col("payload"), f"struct<{schema}>"))
+    decoded = _with_barrier(parsed.withColumn("mistyped", _mistyped_keys(kind)), "sent", "mistyped").selectExpr(
         "*",
-        f"sent IS NOT NULL AND {well_typed} AS well_formed",
+        "sent IS NOT NULL AND mistyped = '' AS well_formed",
         *(f"{_typed_value(field)} AS {field.key}" for field in kind.message_fields),
     )
     return decoded.withColumn("ts", parse_iso("`timestamp`"))
@@ -83,7 +116,7 @@ def rejection(kind: EventKind) -> Column:
 
 def accepted(messages: DataFrame, kind: EventKind) -> DataFrame:
     """The decoded messages that live analytics count. Those that name no site go to site 0."""
-    usable = decode(messages, kind).where(rejection(kind).isNull())
+    usable = decode(messages, kind).where(" AND ".join(["well_formed", *(f"{name} != ''" for name in kind.identity)]))
     return usable.withColumn("site_id", F.coalesce("site_id", F.lit(0)))
 
 
@@ -93,17 +126,22 @@ def is_late(lateness: timedelta = MAX_LATENESS) -> Column:
 
 
 def _first_violation(field: Field) -> str:
-    missing = f"sent.{field.key} IS NULL OR is_variant_null(sent.{field.key})"
-    cases = {missing: "'missing'" if field.required else "NULL", f"NOT {_has_json_type(field)}": "'type'"}
+    """``key:reason`` for the first constraint that the key breaks, or null."""
+    missing = f"sent.{field.key} IS NULL"
+    if not _is_plain_text(field):
+        missing += f" OR is_variant_null(sent.{field.key})"
+    tests = {"type": f"mistyped != '' AND find_in_set('{field.key}', mistyped) > 0"}
     if field.max_length:
-        cases[f"length({field.key}) > {field.max_length}"] = "'length'"
+        tests["length"] = f"length({field.key}) > {field.max_length}"
     if field.format in PATTERNS:
-        cases[f"NOT {field.key} RLIKE r'{PATTERNS[field.format]}'"] = "'format'"
+        tests["format"] = f"NOT {field.key} RLIKE r'{PATTERNS[field.format]}'"
     if field.type == "timestamp":
-        cases[f"{field.name} IS NULL"] = "'format'"
+        tests["format"] = f"{field.name} IS NULL"
     if field.type.startswith("decimal"):
-        cases[f"{field.name} IS NULL"] = "'range'"
-    return f"CASE {' '.join(f'WHEN {test} THEN {reason}' for test, reason in cases.items())} END"
+        tests["range"] = f"{field.name} IS NULL"
+    if_missing = f"'{field.key}:missing'" if field.required else "NULL"
+    cases = " ".join(f"WHEN {test} THEN '{field.key}:{reason}'" for reason, test in tests.items())
+    return f"CASE WHEN {missing} THEN {if_missing} {cases} END"
 
 
 def _stored_value(field: Field) -> str:
@@ -118,21 +156,23 @@ def _stored_value(field: Field) -> str:
 def validate(messages: DataFrame, kind: EventKind) -> DataFrame:
     """Every message with the row it would be stored as, and with ``violations``.
 
-    ``violations`` lists ``key:reason`` pairs, separated by commas, and is empty for a storable message.
+    ``violations`` maps each faulty key to what is wrong with it, and is empty for a storable message.
     Defaults fill absent keys only: an explicit null, such as a withheld consent, stays null.
     """
-    findings = ", ".join(f"'{field.key}:' || {_first_violation(field)}" for field in kind.message_fields)
-    return decode(messages, kind).selectExpr(
+    findings = ", ".join(_first_violation(field) for field in kind.message_fields)
+    violations = f"map_filter(str_to_map(concat_ws(',', {findings})), (key, reason) -> reason IS NOT NULL)"
+    checked = decode(messages, kind).selectExpr(
         *messages.columns,
         *(f"{_stored_value(field)} AS {field.name}" for field in kind.fields),
         "received_at AS created_at",
-        f"IF(sent IS NULL, 'payload:unreadable', concat_ws(',', {findings})) AS violations",
+        f"IF(sent IS NULL, map('payload', 'unreadable'), {violations}) AS violations",
     )
+    return _with_barrier(checked, "violations")
 
 
 def is_storable() -> Column:
     """Whether a validated message breaks no constraint."""
-    return F.col("violations") == ""
+    return F.size("violations") == 0
 
 
 def storable(messages: DataFrame, kind: EventKind) -> DataFrame:

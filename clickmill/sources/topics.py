@@ -113,8 +113,9 @@ class KafkaTopics:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
     def stream(self, kind: EventKind) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(subscribe=kind.topic, **self._options())
-        return from_kafka(reader.load())
+        # Topics are keyed by site. Cutting their partitions into ranges spreads a busy site over all cores.
+        reader = self.spark.readStream.option("minPartitions", self.spark.sparkContext.defaultParallelism)
+        return from_kafka(reader.format("kafka").options(subscribe=kind.topic, **self._options()).load())
 
     def publish(self, records: DataFrame, segment: str) -> None:
         to_kafka(records).write.format("kafka").options(**self._options()).save()

@@ -49,13 +49,17 @@ class Warehouse(EventTables):
     def create(self, table: Table) -> str:
         """Create the table and its namespace where they are absent, and return its name."""
         name = self.name_of(table)
-        if table not in self._created:
+        if table not in self._created and not self.spark.catalog.tableExists(name):
+            folder = self._folder(table)
+            if folder.exists() and folder.size():
+                raise ValueError(f"{folder.path} holds data, but the catalog has no {name}; use a persistent catalog")
             home = _quoted(self.root.child(table.namespace))
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.prefix}{table.namespace} LOCATION {home}")
-            layout = f"PARTITIONED BY ({table.partition} {_PARTITION_TYPES[table.partition]})" if table.partition else ""
-            location = _quoted(self._folder(table).child("initial").create())
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({table.schema}) USING parquet {layout} LOCATION {location}")
-            self._created.add(table)
+            layout = f"LOCATION {_quoted(folder.child('initial').create())}"
+            if table.partition:
+                layout += f" PARTITIONED BY ({table.partition} {_PARTITION_TYPES[table.partition]})"
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({table.schema}) USING parquet {layout}")
+        self._created.add(table)
         return name
 
     def read(self, table: Table) -> DataFrame:

@@ -12,7 +12,7 @@ from clickmill.functions.formats import ascii_lower
 from clickmill.functions.labels import is_page_view
 from clickmill.functions.times import MINUTE, period_start
 from clickmill.model import CLICKS
-from clickmill.operators.joins import absent_from, first_per_key
+from clickmill.operators.joins import absent_from
 from clickmill.session import cached, in_parallel
 from clickmill.sources.messages import MAX_LATENESS, is_late, well_formed
 from clickmill.sources.tables import ANALYTICS, PROCESSED, Table
@@ -42,8 +42,8 @@ def count_batch(warehouse: Warehouse, clicks: DataFrame, delivery: str) -> None:
     """
     with cached(clicks):
         size, late = clicks.agg(F.count("*"), F.count_if("late")).first()
-        firsts = first_per_key(clicks.where("NOT late"), ["event_id"], ["log_offset"])
-        with cached(absent_from(firsts, warehouse.read(_SEEN_EVENTS), ["event_id"], size)) as new:
+        seen = warehouse.read(_SEEN_EVENTS)
+        with cached(absent_from(clicks.where("NOT late"), seen, ["event_id"], size, ["log_offset"])) as new:
             kept = new.count()
             drops = {"delivery": delivery, "late": late, "repeated": size - late - kept, "kept": kept}
             increments = new.groupBy("window_start", "site_id").agg(
