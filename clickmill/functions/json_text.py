@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,22 +20,26 @@ _STRICT = {
 }
 
 
-def parse_strictly(text: Column, schema: str) -> Column:
-    """The value of ``text`` if it is exactly one JSON value of ``schema``, else null.
+def parse_object(text: Column, members: Mapping[str, str] | None = None) -> Column:
+    """If ``text`` is exactly one JSON object, its ``members`` by their types or a map of them all; else null.
 
-    ``from_json`` stops after the first value and ignores what follows. So the text is parsed inside an
-    envelope that ends with the text's own hash, which the parser only reaches if nothing is left over.
+    ``from_json`` stops after the first value and ignores what follows. So the text is parsed as the middle
+    of three items, between two seals that it cannot forge because they hold its own hash.
     """
-    seal = F.xxhash64(text)
-    envelope = F.concat(F.lit('{"items":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
-    parsed = F.from_json(envelope, f"items array<{schema}>, seal bigint, damage string", _STRICT)
-
-    def sole_item(opened: Column) -> Column:
-        intact = opened["damage"].isNull() & (opened["seal"] == seal) & (F.size(opened["items"]) == 1)
-        return F.when(intact, opened["items"][0])
+    digest = F.xxhash64(text).cast("string")
+    seal = F.concat(F.lit('{"_seal":"'), digest, F.lit('"}'))
+    envelope = F.concat(F.lit('{"items":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+    item = "map<string,variant>"
+    if members is not None:
+        item = f"struct<_seal: string, {', '.join(f'{name}: {data_type}' for name, data_type in members.items())}>"
+    parsed = F.from_json(envelope, f"items array<{item}>, damage string", _STRICT)
+
+    def middle_item(opened: Column) -> Column:
+        items = F.when(opened["damage"].isNull() & (F.size(opened["items"]) == 3), opened["items"])
+        return F.when((items[0]["_seal"] == items[2]["_seal"]) & (items[0]["_seal"] == digest), items[1])
 
     # Going through a one-element array names the parsed value, so that the text is parsed once.
-    return F.transform(F.array(parsed), sole_item)[0]
+    return F.transform(F.array(parsed), middle_item)[0]
 
 
 def json_record(*columns: Column | str) -> Column:
@@ -41,7 +47,7 @@ def json_record(*columns: Column | str) -> Column:
     return F.to_json(F.struct(*columns), LOSSLESS)
 
 
-def with_members(text: Column, members: dict[str, Column]) -> Column:
+def with_members(text: Column, members: Mapping[str, Column]) -> Column:
     """Add members to the JSON object in ``text``, replacing any of the same name.
 
     Unless a name clashes, the original members are passed on character for character.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmill.functions.json_text import json_record, parse_strictly
+from clickmill.functions.json_text import json_record, parse_object
 from clickmill.model import CLICKS, CONVERSIONS, EVENT_KINDS, REGISTRATIONS, EventKind, Field
 from clickmill.operators.joins import union_all
 from clickmill.plans.quality import for_each_topic
@@ -24,7 +24,7 @@ def keyed_records(events: DataFrame, kind: EventKind, key: str = "site_id") -> D
 
     def member(field: Field) -> Column:
         value = F.col(field.name)
-        return (parse_strictly(value, "map<string,variant>") if field.format == "object" else value).alias(field.key)
+        return (parse_object(value) if field.format == "object" else value).alias(field.key)
 
     message_key = F.col(key).cast("string")
     return events.select(

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 import pyarrow
@@ -29,17 +31,27 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+_settings_lock = Lock()
+_settings_in_use: Counter[tuple[SparkSession, str]] = Counter()
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those settings that the user has not chosen themselves."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Apply those settings that the user has not chosen themselves, until the last such block has ended."""
+    with _settings_lock:
+        held = [key for key in settings if _settings_in_use[spark, key] or spark.conf.get(key, None) is None]
+        for key in held:
+            _settings_in_use[spark, key] += 1
+            spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _settings_lock:
+            for key in held:
+                _settings_in_use[spark, key] -= 1
+                if not _settings_in_use[spark, key]:
+                    del _settings_in_use[spark, key]
+                    spark.conf.unset(key)
 
 
 @contextmanager

@@ -38,17 +38,15 @@ class Database:
     retry_seconds: float = 1.0
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> Database:
-        """The database that ``spark.clickmill.jdbc.url`` names, or in local mode a new embedded one."""
-        if url := spark.conf.get(URL_SETTING, None):
-            return cls(spark, url)
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise ValueError(f"set {URL_SETTING}: executors in other processes cannot reach an embedded database")
-        return cls.embedded(spark)
+    def configured(cls, spark: SparkSession) -> Database:
+        """The database that the setting ``spark.clickmill.jdbc.url`` names."""
+        return cls(spark, spark.conf.get(URL_SETTING))
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
         """An empty Derby database that only this process sees and that lasts as long as this run."""
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise ValueError(f"set {URL_SETTING}: executors in other processes cannot reach an embedded database")
         home = work_folder(spark, "database").path.removeprefix("file:")
         spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{home}/derby.log")
         database = cls(spark, f"jdbc:derby:{home}/events;create=true")

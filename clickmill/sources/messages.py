@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions.formats import PATTERNS
-from clickmill.functions.json_text import parse_strictly
+from clickmill.functions.json_text import parse_object
 from clickmill.functions.times import HOUR, micros, micros_between, parse_iso
 from clickmill.model import EventKind, Field
 
@@ -36,8 +36,8 @@ def parse(messages: DataFrame, keys: Iterable[str]) -> DataFrame:
     Variants keep what a typed schema loses: the JSON type of each value, and whether a key was absent
     (SQL null) or explicitly null (variant null).
     """
-    schema = ", ".join(f"{key}: variant" for key in keys)
-    return _with_barrier(messages.withColumn("sent", parse_strictly(F.col("payload"), f"struct<{schema}>")), "sent")
+    sent = parse_object(F.col("payload"), dict.fromkeys(keys, "variant"))
+    return _with_barrier(messages.withColumn("sent", sent), "sent")
 
 
 def _is_plain_text(field: Field) -> bool:
@@ -83,7 +83,14 @@ def _typed_value(field: Field) -> str:
     value = f"sent.{field.key}"
     if _is_plain_text(field):
         return value
-    return f"to_json({value})" if field.format == "object" else f"try_cast({value} AS {field.type})"
+    if field.format == "object":
+        return f"to_json({value})"
+    cast = f"try_cast({value} AS {field.type})"
+    if not field.type.startswith("decimal"):
+        return cast
+    # A variant holds a number with an exponent as a double, so its digits are read again from the text.
+    inexact = f"schema_of_variant({value}) = 'DOUBLE' AND abs(double({value})) BETWEEN 1e-38 AND 1e38"
+    return f"IF({inexact}, from_json(payload, '{field.key} {field.type}').{field.key}, {cast})"
 
 
 def decode(messages: DataFrame, kind: EventKind) -> DataFrame:
@@ -91,8 +98,8 @@ def decode(messages: DataFrame, kind: EventKind) -> DataFrame:
 
     ``sent`` is as from :func:`parse` but for its plain text keys, and ``mistyped`` lists the faulty keys.
     """
-    schema = ", ".join(f"{field.key}: {'string' if _is_plain_text(field) else 'variant'}" for field in kind.message_fields)
-    parsed = messages.withColumn("sent", parse_strictly(F.col("payload"), f"struct<{schema}>"))
+    members = {field.key: "string" if _is_plain_text(field) else "variant" for field in kind.message_fields}
+    parsed = messages.withColumn("sent", parse_object(F.col("payload"), members))
     decoded = _with_barrier(parsed.withColumn("mistyped", _mistyped_keys(kind)), "sent", "mistyped").selectExpr(
         "*",
         "sent IS NOT NULL AND mistyped = '' AS well_formed",

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from clickmill.functions.times import utc_date, utc_month
 from clickmill.model import EventKind
 from clickmill.operators.joins import absent_from, merge_rows
-from clickmill.session import cached, local_rows
+from clickmill.session import cached, default_settings, local_rows
 from clickmill.sources.dataset import EventTables
 from clickmill.sources.folders import Folder, work_folder
 from clickmill.sources.tables import ANALYTICS, EVENTS, SITES, Table
@@ -82,8 +82,8 @@ class Warehouse(EventTables):
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows. Columns that they lack are null, and columns that the table lacks are left out."""
         # An attempt number of its own keeps this write from committing the task files of one that crashed.
-        attempt = {"mapreduce.job.application.attempt.id": uuid4().int % 2**31}
-        _laid_out(table, _conformed(table, rows)).write.options(**attempt).insertInto(self.create(table))
+        with default_settings(rows.sparkSession, {"mapreduce.job.application.attempt.id": str(uuid4().int % 2**31)}):
+            _laid_out(table, _conformed(table, rows)).write.insertInto(self.create(table))
 
     def insert_new(self, table: Table, rows: DataFrame) -> None:
         """Add those rows, one per key, whose key is not stored yet. Doing so again changes nothing."""
@@ -180,7 +180,8 @@ def _conformed(table: Table, rows: DataFrame) -> DataFrame:
     """``rows`` with exactly the table's columns."""
     given = set(rows.columns)
     rows = rows.selectExpr(*(
-        f"CAST({name if name in given else 'NULL'} AS {data_type}) AS {name}" for name, data_type in table.columns.items()
+        f"CAST({name if name in given else 'NULL'} AS {data_type}) AS {name}"
+        for name, data_type in table.columns.items()
     ))
     return rows.select("*", _partition_value(table)) if table.partition else rows
 

@@ -46,8 +46,8 @@ def count_batch(warehouse: Warehouse, clicks: DataFrame, delivery: str) -> None:
         with cached(absent_from(clicks.where("NOT late"), seen, ["event_id"], size, ["log_offset"])) as new:
             kept = new.count()
             drops = {"delivery": delivery, "late": late, "repeated": size - late - kept, "kept": kept}
-            increments = new.groupBy("window_start", "site_id").agg(
-                F.lit(delivery).alias("delivery"), F.count("*").alias("events"), F.count_if("viewed").alias("page_views")
+            increments = new.groupBy(F.lit(delivery).alias("delivery"), "window_start", "site_id").agg(
+                F.count("*").alias("events"), F.count_if("viewed").alias("page_views")
             )
             in_parallel(warehouse.spark, [
                 partial(warehouse.insert_new, _COUNT_INCREMENTS, increments),
@@ -61,8 +61,8 @@ def start_deduplicated_counts(
 ) -> None:
     """Count each site's clicks per ``window`` of event time, every event once."""
     name = "deduplicated-counts"
-    usable = well_formed(job.messages(CLICKS), CLICKS).where("event_id != '' AND site_id IS NOT NULL AND ts IS NOT NULL")
-    clicks = usable.select(
+    decoded = well_formed(job.messages(CLICKS), CLICKS)
+    clicks = decoded.where("event_id != '' AND site_id IS NOT NULL AND ts IS NOT NULL").select(
         "log_offset",
         "site_id",
         ascii_lower(F.col("event_id")).alias("event_id"),

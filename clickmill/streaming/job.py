@@ -81,7 +81,9 @@ class StreamJob:
     def with_clock(self, rows: DataFrame) -> DataFrame:
         """``rows`` and, among them, the ticks of :meth:`advance_clock`, on which ``tick`` is not null."""
         ticks = self.spark.readStream.schema("tick timestamp").parquet(self.checkpoints.child("clock").create().path)
-        return rows.unionByName(ticks.withColumn("received_at", F.col("tick")), allowMissingColumns=True)
+        # Ticks bring nulls. The state's schema must allow them also in micro-batches that have no tick.
+        nullable = rows.selectExpr(*(f"IF(received_at IS NULL, NULL, {name}) AS {name}" for name in rows.columns))
+        return nullable.unionByName(ticks.withColumn("received_at", F.col("tick")), allowMissingColumns=True)
 
     def watermarked(self, rows: DataFrame) -> DataFrame:
         """``rows`` with a watermark on ``received_at`` that both messages and the clock move on."""

@@ -97,7 +97,8 @@ class _Maker(Random):
         for offset, event in enumerate(events):
             received_at = at(minutes=self.choice([0, 1, 5, 30, 60, 95, 365]), microseconds=self.choice([0, 0, 1, -1]))
             zone = timezone(timedelta(minutes=self.choice([0, 330, -480])))
-            event = {**event, "ts": (received_at - timedelta(minutes=self.choice([0, 0, 10, 60, -900]))).astimezone(zone)}
+            delay = timedelta(minutes=self.choice([0, 0, 10, 60, -900]))
+            event = {**event, "ts": (received_at - delay).astimezone(zone)}
             id_column = next(iter(event))
             event[id_column] = self.choice([str.lower, str.lower, str.upper])(event[id_column])
             raw = {"extra": '{"site_id": "nested", "list": [1.0]}'} if self.random() < 0.1 else {}

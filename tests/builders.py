@@ -99,7 +99,8 @@ def _arrow(rows: Iterable[dict], schema: str) -> pa.Table:
 def frame(spark: SparkSession, rows: Iterable[dict | tuple], schema: str) -> DataFrame:
     """A DataFrame of dictionaries, whose missing keys are null, or of tuples."""
     names = StructType.fromDDL(schema).names
-    return spark.createDataFrame(_arrow((row if isinstance(row, dict) else dict(zip(names, row)) for row in rows), schema))
+    records = (row if isinstance(row, dict) else dict(zip(names, row)) for row in rows)
+    return spark.createDataFrame(_arrow(records, schema))
 
 
 def messages(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -58,3 +60,10 @@ def assert_matches_statement(frame: DataFrame, name: str, data_dir: str) -> None
     """``frame`` holds what the named SQL statement gives on the tables in the folder."""
     with connect(data_dir) as connection:
         assert_same_table(frame.toArrow(), connection.sql(statement(name)).to_arrow_table())
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The formatted physical plan."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
