@@ -48,8 +48,8 @@ def _float_bytes(value: str) -> str:
         WHEN {size} = double('inf') THEN {0x7F800000}
         ELSE shiftleft({exponent} + 126, 23) + bigint({size} * pow(2, 23 - {exponent}))
     END"""
-    # Unlike a comparison, the angle tells negative zero from zero.
-    sign = f"IF(atan2({value}, -1) < 0, {0x80000000}, 0)"
+    # Only its reciprocal tells negative zero from zero.
+    sign = f"IF({value} < 0 OR pow({value}, -1) < 0, {0x80000000}, 0)"
     return f"unhex(regexp_replace(lpad(hex({sign} + {magnitude}), 8, '0'), '(..)(..)(..)(..)', '$4$3$2$1'))"
 
 

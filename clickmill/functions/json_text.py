@@ -36,7 +36,8 @@ def parse_object(text: Column, members: Mapping[str, str] | None = None) -> Colu
 
     def middle_item(opened: Column) -> Column:
         items = F.when(opened["damage"].isNull() & (F.size(opened["items"]) == 3), opened["items"])
-        return F.when((items[0]["_seal"] == items[2]["_seal"]) & (items[0]["_seal"] == digest), items[1])
+        opening, closing = (items[position]["_seal"].cast("string") for position in (0, 2))
+        return F.when((opening == closing) & (opening == digest), items[1])
 
     # Going through a one-element array names the parsed value, so that the text is parsed once.
     return F.transform(F.array(parsed), middle_item)[0]
