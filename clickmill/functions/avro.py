@@ -1,4 +1,4 @@
-"""Flat Avro records to and from binary columns, without the ``spark-avro`` package.
+"""Avro records to and from binary columns, without the ``spark-avro`` package.
 
 Writing is a plain column expression. Reading cannot be one, as each field starts where the last one
 ended; it steps through the fields of a whole Arrow batch at a time.
@@ -21,9 +21,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class AvroField(NamedTuple):
-    """A ``string``, ``int``, ``long``, ``float`` or ``boolean``; a string with ``symbols`` is an enum.
+    """A ``string``, ``int``, ``long``, ``float``, ``boolean`` or ``map`` of strings.
 
-    A nullable field is a union with null as its first branch.
+    A string with ``symbols`` is an enum. A nullable field is a union with null as its first branch.
     """
 
     name: str
@@ -31,6 +31,10 @@ class AvroField(NamedTuple):
     nullable: bool = False
     symbols: tuple[str, ...] = ()
 
+    @property
+    def sql_type(self) -> str:
+        return "map<string,string>" if self.type == "map" else self.type
+
 
 def _varint(number: str) -> str:
     """Seven bits per byte, lowest first; the top bit says that more follow."""
@@ -53,12 +57,25 @@ def _float_bytes(value: str) -> str:
     return f"unhex(regexp_replace(lpad(hex({sign} + {magnitude}), 8, '0'), '(..)(..)(..)(..)', '$4$3$2$1'))"
 
 
+def _text_bytes(value: str) -> str:
+    return f"concat({_varint(f'2L * octet_length({value})')}, binary({value}))"
+
+
+def _map_bytes(value: str) -> str:
+    """One block with all entries, if there are any, and then the empty block that ends a map."""
+    add_entry = f"(block, entry) -> concat(block, {_text_bytes('entry.key')}, {_text_bytes('entry.value')})"
+    block = f"aggregate(map_entries({value}), {_varint(f'2L * size({value})')}, {add_entry})"
+    return f"concat(IF(size({value}) > 0, {block}, X''), X'00')"
+
+
 def _encoded(field: AvroField) -> str:
     value = f"`{field.name}`"
     if field.symbols:
         body = _varint(f"2 * (array_position(array{field.symbols!r}, {value}) - 1)")
     elif field.type == "string":
-        body = f"concat({_varint(f'2L * octet_length({value})')}, binary({value}))"
+        body = _text_bytes(value)
+    elif field.type == "map":
+        body = _map_bytes(value)
     elif field.type == "float":
         body = _float_bytes(value)
     elif field.type == "boolean":
@@ -70,10 +87,14 @@ def _encoded(field: AvroField) -> str:
 
 def misfits(fields: Sequence[AvroField]) -> Column:
     """What keeps a row from being encoded, as ``field:reason`` pairs; empty if nothing does."""
-    problems = [f"IF(`{field.name}` IS NULL, '{field.name}:missing', NULL)" for field in fields if not field.nullable]
-    problems += [
-        f"IF(`{field.name}` NOT IN {field.symbols!r}, '{field.name}:symbol', NULL)" for field in fields if field.symbols
-    ]
+    problems = []
+    for name, data_type, nullable, symbols in fields:
+        if not nullable:
+            problems.append(f"IF(`{name}` IS NULL, '{name}:missing', NULL)")
+        if symbols:
+            problems.append(f"IF(`{name}` NOT IN {symbols!r}, '{name}:symbol', NULL)")
+        if data_type == "map":
+            problems.append(f"IF(exists(map_values(`{name}`), value -> value IS NULL), '{name}:type', NULL)")
     return F.expr(f"concat_ws(',', {', '.join(problems)})")
 
 
@@ -127,6 +148,26 @@ class _Cursors:
         spans = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
         return spans.take(pa.array(np.arange(0, len(bounds), 2), mask=~rows)).cast(pa.binary())
 
+    def entries(self, rows: np.ndarray) -> pa.Array:
+        """A map is a series of blocks up to an empty one. Each step reads one entry of every unfinished map."""
+        owners, keys, values = [], [], []
+        left, unfinished = np.zeros(len(rows), np.int64), rows
+        while unfinished.any() or not owners:
+            block = self.integer(unfinished & (left == 0))
+            # A negative count is followed by the block's size in bytes.
+            self.integer(block < 0)
+            left += np.abs(block)
+            unfinished = self.intact & (left > 0)
+            left -= unfinished
+            owners.append(np.flatnonzero(unfinished))
+            keys.append(self.text(unfinished).drop_null())
+            values.append(self.text(unfinished).drop_null())
+        owner = np.concatenate(owners)
+        order = np.argsort(owner, kind="stable")
+        offsets = np.searchsorted(owner[order], np.arange(len(rows) + 1))
+        keys, values = (pa.concat_arrays(texts).take(order) for texts in (keys, values))
+        return pa.MapArray.from_arrays(offsets, keys, values, mask=pa.array(~rows))
+
     def read(self, field: AvroField) -> pa.Array:
         rows = self.intact.copy()
         if field.nullable:
@@ -136,6 +177,8 @@ class _Cursors:
             return pa.array(field.symbols, pa.binary()).take(pa.array(positions, mask=~rows))
         if field.type == "string":
             return self.text(rows)
+        if field.type == "map":
+            return self.entries(rows)
         if field.type == "float":
             values = np.column_stack([self.byte(rows) for _ in range(4)]).view("<f4").ravel()
         elif field.type == "boolean":
@@ -157,14 +200,15 @@ def decode_record(record: Column, fields: Sequence[AvroField]) -> Column:
         whole = cursors.intact & (cursors.at == cursors.end)
         return pa.StructArray.from_arrays(columns, [field.name for field in fields], mask=pa.array(~whole))
 
-    schema = ", ".join(f"`{field.name}`: {field.type}" for field in fields)
-    raw = F.arrow_udf(read_batch, f"struct<{schema.replace(': string', ': binary')}>")(record)
+    def struct_with(text_type: str) -> str:
+        members = (f"`{field.name}`: {field.sql_type.replace('string', text_type)}" for field in fields)
+        return f"struct<{', '.join(members)}>"
 
-    def with_text(values: Column) -> Column:
-        readable = F.lit(True)
+    def with_text(raw: Column) -> Column:
+        texts = [raw[field.name].cast("string") for field in fields if field.type == "string"]
         for field in fields:
-            if field.type == "string":
-                readable &= F.is_valid_utf8(F.coalesce(values[field.name].cast("string"), F.lit("")))
-        return F.when(readable, values.cast(f"struct<{schema}>"))
+            if field.type == "map":
+                texts += [part(raw[field.name]).cast("array<string>") for part in (F.map_keys, F.map_values)]
+        return F.when(F.is_valid_utf8(F.concat_ws(" ", *texts)), raw.cast(struct_with("string")))
 
-    return F.transform(F.array(raw), with_text)[0]
+    return F.transform(F.array(F.arrow_udf(read_batch, struct_with("binary"))(record)), with_text)[0]

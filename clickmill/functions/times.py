@@ -85,7 +85,7 @@ def parse_iso(column: str) -> Column:
     Spark's own cast would also accept fragments such as ``2024``, hence the pattern.
     """
     sign = f"substr({column}, -6, 1)"
-    hours, minutes = (f"int({sign} || substr({column}, {position}, 2))" for position in (-5, -2))
+    hours, minutes = (f"try_cast({sign} || substr({column}, {position}, 2) AS int)" for position in (-5, -2))
     return F.expr(rf"""CASE
         WHEN NOT {column} RLIKE r'\A{_LOCAL_TIME}{_ZONE}\z' THEN NULL
         WHEN {sign} IN ('+', '-') THEN

@@ -1,35 +1,31 @@
-"""Exact percentiles without sorting or collecting a group."""
+"""Exact percentiles without bringing a group's values together."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickmill.operators.joins import union_all
+from clickmill.operators.ordering import running_totals
+from clickmill.sources.folders import materialize
 
-def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], bin_width: int
-) -> DataFrame:
-    """Per key, ``row_count`` and each named percentile of an integer column, by nearest rank.
 
-    A histogram finds the bin that holds each wanted rank, and only that bin's distinct values, at most
-    ``bin_width`` of them, are put in order. Keys and values must not be null.
+def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
+    """Per key, the ``row_count`` of non-null values and each named percentile of them, by nearest rank.
+
+    A running total over the distinct values gives their ranks. Each key's size reaches its rows the same
+    way, from a row without a value that sorts first, so no join has to gather a large key.
     """
-    counts = rows.dropna(subset=[*keys, value]).groupBy(*keys, value).count()
-    counts = counts.withColumn("bin", F.col(value) - F.pmod(value, F.lit(bin_width)))
-    group = Window.partitionBy(*keys)
-    histogram = counts.groupBy(*keys, "bin").agg(F.sum("count").alias("in_bin")).withColumns({
-        "row_count": F.sum("in_bin").over(group),
-        "below": F.sum("in_bin").over(group.orderBy("bin")) - F.col("in_bin"),
-    })
-    targets = (
-        histogram.withColumn("percent", F.explode(F.lit(list(percents.values()))))
-        .withColumn("rank_in_bin", F.expr("(percent * row_count + 99) div 100 - below"))
-        .where("rank_in_bin BETWEEN 1 AND in_bin")
-    )
-    reached = F.sum("count").over(Window.partitionBy(*keys, "percent").orderBy(value))
-    candidates = counts.join(targets, [*keys, "bin"]).withColumn("reached", reached).where("reached >= rank_in_bin")
-    return candidates.groupBy(*keys, "row_count").agg(
-        *(F.min(F.when(F.col("percent") == percent, F.col(value))).alias(name) for name, percent in percents.items())
+    counts = materialize(rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count())
+    sizes = counts.groupBy(*keys).agg(F.sum("count").alias("size"))
+    ranks = running_totals(
+        union_all([counts, sizes]), keys, [value], sums={"rank": F.col("count")}, minima={"row_count": F.col("size")}
     )
+
+    def first_reaching(percent: int) -> Column:
+        return F.min(F.when(F.col("rank") * 100 >= F.col("row_count") * percent, F.col(value)))
+
+    wanted = (first_reaching(percent).alias(name) for name, percent in percents.items())
+    return ranks.groupBy(*keys, "row_count").agg(*wanted)

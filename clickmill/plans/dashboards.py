@@ -26,6 +26,12 @@ VIEWS: dict[str, Report] = {
 }
 
 
+def define_views(tables: EventTables, as_of: datetime) -> None:
+    """Offer the views to this session's SQL under their names, for when there is no warehouse."""
+    for name, view in VIEWS.items():
+        view(tables, as_of).createOrReplaceTempView(name)
+
+
 def refresh_views(tables: EventTables, warehouse: Warehouse, as_of: datetime) -> dict[str, DataFrame]:
     """Replace the snapshot of every view with one for ``as_of``, and return the stored snapshots by name."""
 

@@ -1,4 +1,4 @@
-"""Clicks on the binary topic: Avro records behind a zero byte and a four-byte schema id."""
+"""Events on binary topics: Avro records behind a zero byte and a four-byte schema id."""
 
 from __future__ import annotations
 
@@ -7,86 +7,110 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.avro import AvroField, decode_record, encode_record, misfits
 from clickmill.functions.formats import blank_to_null
-from clickmill.functions.json_text import json_record
+from clickmill.functions.json_text import json_record, parse_object
 from clickmill.functions.times import iso_text
-from clickmill.model import DEVICE_TYPES, EVENT_TYPES, PAGE_TYPES
+from clickmill.model import CLICKS, CONVERSIONS, REGISTRATIONS, EventKind, Field
 from clickmill.sources.dataset import Dataset
 from clickmill.sources.folders import materialize
 from clickmill.sources.tables import DAMAGED_FRAMES
 from clickmill.sources.topics import FolderTopics, TopicSink, rejected_topic
 from clickmill.sources.warehouse import Warehouse
 
-FRAME_TOPIC = "clickstream-avro"
-
-CLICK_SCHEMA_ID = 1
-CLICK_RECORD = (
-    AvroField("event_id", "string"),
-    AvroField("session_id", "string"),
-    AvroField("user_id", "string", nullable=True),
-    AvroField("timestamp", "string"),
-    AvroField("event_type", "string", symbols=EVENT_TYPES),
-    AvroField("page_type", "string", symbols=PAGE_TYPES),
-    AvroField("page_url", "string"),
-    AvroField("referrer", "string", nullable=True),
-    AvroField("user_agent", "string"),
-    AvroField("ip_address", "string", nullable=True),
-    AvroField("country", "string", nullable=True),
-    AvroField("city", "string", nullable=True),
-    AvroField("device_type", "string", symbols=DEVICE_TYPES),
-    AvroField("browser", "string", nullable=True),
-    AvroField("session_duration", "int", nullable=True),
-    AvroField("page_load_time", "float"),
-    AvroField("site_id", "long"),
-    AvroField("site_name", "string"),
-    AvroField("button_clicked", "string", nullable=True),
-    AvroField("form_filled", "string", nullable=True),
-    AvroField("scroll_depth", "float", nullable=True),
-    AvroField("bounce", "boolean"),
-    AvroField("schema_version", "string"),
-)
+SCHEMA_IDS = {CLICKS: 1, REGISTRATIONS: 2, CONVERSIONS: 3}
+
+# Fields that a table may leave empty but a record may not, besides those with a default.
+_ALWAYS_SENT = {
+    CLICKS: ("user_agent", "device_type", "page_load_time"),
+    REGISTRATIONS: ("country", "ip_address"),
+    CONVERSIONS: ("funnel_stage", "time_to_convert", "previous_visits"),
+}
 
 _MAGIC = b"\x00"
-_HEADER = _MAGIC + CLICK_SCHEMA_ID.to_bytes(4, "big")
 
 
-def encode_clicks(clicks: DataFrame) -> DataFrame:
-    """Each click, of a table or a stream, with its ``frame`` or else the ``reason`` why it has none."""
-    fields = clicks.withColumns({"timestamp": iso_text("ts"), "schema_version": F.lit("1.0")})
-    checked = fields.withColumn("reason", blank_to_null(misfits(CLICK_RECORD)))
-    frame = F.when(F.col("reason").isNull(), F.concat(F.lit(_HEADER), encode_record(CLICK_RECORD)))
-    return checked.select("event_id", "reason", frame.alias("frame"))
+def _header(kind: EventKind) -> bytes:
+    return _MAGIC + SCHEMA_IDS[kind].to_bytes(4, "big")
+
+
+def _avro_type(field: Field) -> str:
+    if field.format == "object":
+        return "map"
+    return "float" if field.is_fractional else {"timestamp": "string", "bigint": "long"}.get(field.type, field.type)
+
+
+def record_schema(kind: EventKind) -> list[AvroField]:
+    """The fields of the kind's Avro record. All fractions, amounts too, travel as 32-bit floats."""
+    return [
+        AvroField(
+            field.key,
+            _avro_type(field),
+            nullable=not (field.required or field.default or field.name in _ALWAYS_SENT[kind]),
+            symbols=field.symbols,
+        )
+        for field in kind.message_fields
+    ]
+
+
+def frame_topic(kind: EventKind) -> str:
+    return f"{kind.topic}-avro"
+
+
+def encode_events(events: DataFrame, kind: EventKind) -> DataFrame:
+    """Each event's id, of a table or a stream, with its ``frame`` or else the ``reason`` why it has none."""
+    schema = record_schema(kind)
+    maps = {
+        field.name: parse_object(F.col(field.name)).cast(field.sql_type) for field in schema if field.type == "map"
+    }
+    fields = events.withColumns({**maps, "timestamp": iso_text("ts"), "schema_version": F.lit("1.0")})
+    checked = fields.withColumn("reason", blank_to_null(misfits(schema)))
+    frame = F.when(F.col("reason").isNull(), F.concat(F.lit(_header(kind)), encode_record(schema)))
+    return checked.select(kind.id_column, "reason", frame.alias("frame"))
 
 
-def publish_frames(clicks: DataFrame, topics: TopicSink, segment: str) -> None:
-    """Publish the clicks' frames, keyed by event. Clicks that the schema cannot hold are set aside."""
-    fits = F.col("reason").isNull()
-    records = encode_clicks(clicks).select(
-        F.when(fits, FRAME_TOPIC).otherwise(rejected_topic(FRAME_TOPIC)).alias("topic"),
-        F.col("event_id").alias("message_key"),
-        F.coalesce("frame", json_record("event_id", "reason").cast("binary")).alias("payload"),
+def publish_frames(events: DataFrame, kind: EventKind, topics: TopicSink, segment: str) -> None:
+    """Publish the events' frames, keyed by their id. Events that the schema cannot hold are set aside."""
+    topic = frame_topic(kind)
+    records = encode_events(events, kind).select(
+        F.when(F.col("reason").isNull(), topic).otherwise(rejected_topic(topic)).alias("topic"),
+        F.col(kind.id_column).alias("message_key"),
+        F.coalesce("frame", json_record(kind.id_column, "reason").cast("binary")).alias("payload"),
     )
     topics.publish(records, segment)
 
 
-def run_avro_encode_clickstream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the stored clicks as Avro frames, and return each click's status and frame in hex."""
-    topics = FolderTopics.temporary(spark)
-    publish_frames(Dataset(spark, data_dir, spread=True).clicks, topics, "history")
-    published = F.col("topic") == FRAME_TOPIC
-    return topics.read(FRAME_TOPIC, rejected_topic(FRAME_TOPIC), payload_type="binary").select(
-        F.col("message_key").alias("event_id"),
-        F.when(published, "ok").otherwise("rejected").alias("status"),
-        F.when(published, F.lower(F.hex("payload"))).alias("frame_hex"),
+def _published(spark: SparkSession, data_dir: str, kind: EventKind) -> DataFrame:
+    topics, topic = FolderTopics.temporary(spark), frame_topic(kind)
+    publish_frames(Dataset(spark, data_dir, spread=True).events(kind), kind, topics, "history")
+    fitted = F.col("topic") == topic
+    return topics.read(topic, rejected_topic(topic), payload_type="binary").select(
+        F.col("message_key").alias(kind.id_column),
+        F.when(fitted, "ok").otherwise("rejected").alias("status"),
+        F.when(fitted, F.lower(F.hex("payload"))).alias("frame_hex"),
     )
 
 
-def decode_clicks(frames: DataFrame) -> DataFrame:
+def run_avro_encode_clickstream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the stored clicks as Avro frames, and return each one's status and frame in hex."""
+    return _published(spark, data_dir, CLICKS)
+
+
+def run_avro_encode_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the stored registrations as Avro frames, and return each one's status and frame in hex."""
+    return _published(spark, data_dir, REGISTRATIONS)
+
+
+def run_avro_encode_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the stored conversions as Avro frames, and return each one's status and frame in hex."""
+    return _published(spark, data_dir, CONVERSIONS)
+
+
+def decode_frames(frames: DataFrame, kind: EventKind) -> DataFrame:
     """Each frame, of a table or a stream, with a ``status`` and, if that is ``ok``, its record's fields."""
-    frame = F.col("frame")
-    known = F.substring(frame, 1, len(_HEADER)) == F.lit(_HEADER)
-    framed = (F.length(frame) >= len(_HEADER)) & (F.substring(frame, 1, 1) == F.lit(_MAGIC))
-    body = F.when(known, F.substr(frame, F.lit(len(_HEADER) + 1)))
-    decoded = frames.withColumn("record", decode_record(body, CLICK_RECORD))
+    frame, header = F.col("frame"), _header(kind)
+    known = F.substring(frame, 1, len(header)) == F.lit(header)
+    framed = (F.length(frame) >= len(header)) & (F.substring(frame, 1, 1) == F.lit(_MAGIC))
+    body = F.when(known, F.substr(frame, F.lit(len(header) + 1)))
+    decoded = frames.withColumn("record", decode_record(body, record_schema(kind)))
     status = (
         F.when(F.col("record").isNotNull(), "ok")
         .when(known, "bad_body")
@@ -97,9 +121,9 @@ def decode_clicks(frames: DataFrame) -> DataFrame:
     return rows.withColumnRenamed("timestamp", "timestamp_text")
 
 
-def decode_archive(frames: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Decode every offset of an archive once, and quarantine the damaged frames."""
-    decoded = decode_clicks(frames.select("log_offset", "frame").distinct())
+def decode_click_archive(frames: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Decode every offset of the binary click topic's archive once, and quarantine the damaged frames."""
+    decoded = decode_frames(frames.select("log_offset", "frame").distinct(), CLICKS)
     damaged = F.col("status") != "ok"
     stored = materialize(decoded.withColumn("frame", F.when(damaged, F.col("frame"))))
     warehouse.insert_new(DAMAGED_FRAMES, stored.where(damaged))
@@ -108,4 +132,4 @@ def decode_archive(frames: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def run_avro_decode_clickstream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of Avro clicks as typed rows, with a status that tells what is wrong with the others."""
-    return decode_archive(Dataset(spark, data_dir).click_frames, Warehouse.temporary(spark))
+    return decode_click_archive(Dataset(spark, data_dir).click_frames, Warehouse.temporary(spark))

@@ -17,8 +17,6 @@ from clickmill.sources.dataset import EXPORT_TIME, Dataset, EventTables
 # 95% of the events should be stored sooner than this after they happen.
 LATENCY_TARGET = 5 * SECOND
 
-_LATENCY_BIN = timedelta(milliseconds=100)
-
 
 def _for_each_table(tables: EventTables, measure: Callable[[DataFrame], DataFrame]) -> DataFrame:
     return union_all(
@@ -79,7 +77,7 @@ def ingest_latency(tables: EventTables, target: timedelta = LATENCY_TARGET) -> D
     day, latency = utc_date("created_at").alias("day"), micros_between("ts", "created_at").alias("latency")
     latencies = _for_each_table(tables, lambda events: events.select(day, latency))
     wanted = {"p50": 50, "p95": 95, "max": 100}
-    return exact_percentiles(latencies, ["table_name", "day"], "latency", wanted, micros(_LATENCY_BIN)).select(
+    return exact_percentiles(latencies, ["table_name", "day"], "latency", wanted).select(
         "table_name",
         "day",
         "row_count",

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +52,14 @@ class WorkFolder(Folder):
         self.create()
         self._files.deleteOnExit(self._path)
 
+    def keep_as(self, target: Folder) -> None:
+        """Give the folder a lasting name that nothing has yet. This run can still discard it."""
+        if target.exists():
+            raise FileExistsError(target.path)
+        self.move_to(target)
+        self._files.cancelDeleteOnExit(self._path)
+        self.path, self._path = target.path, target._path
+
     def discard(self) -> None:
         self._files.delete(self._path, True)
         self._files.cancelDeleteOnExit(self._path)
@@ -67,20 +77,22 @@ def work_folder(spark: SparkSession, label: str) -> WorkFolder:
     return WorkFolder(spark, shared, label)
 
 
+def _stored_in(folder: Folder, rows: DataFrame) -> DataFrame:
+    path = f"{folder.path}/data"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, which cuts their lineage and outlives lost executors."""
-    spark = rows.sparkSession
-    path = f"{work_folder(spark, 'rows').path}/data"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-def write_once(rows: DataFrame, target: Folder) -> DataFrame:
-    """Store ``rows`` as ``target``, whole or not at all, unless it exists. Return what it holds."""
-    if not target.exists():
-        staging = WorkFolder(target.spark, target.path.rpartition("/")[0], "_staging")
-        written = staging.child("data")
-        rows.write.parquet(written.path)
-        written.move_to(target)
-        staging.discard()
-    return rows.sparkSession.read.schema(rows.schema).parquet(target.path)
+    return _stored_in(work_folder(rows.sparkSession, "rows"), rows)
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of the block, as a job that runs for months needs it."""
+    folder = work_folder(rows.sparkSession, "rows")
+    try:
+        yield _stored_in(folder, rows)
+    finally:
+        folder.discard()

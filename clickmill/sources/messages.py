@@ -24,10 +24,13 @@ from clickmill.model import EventKind, Field
 MAX_LATENESS = HOUR
 
 
-def _with_barrier(rows: DataFrame, *columns: str) -> DataFrame:
-    """Pass costly columns through a generator. Filters stop there; pushed further, each would parse again."""
-    others = (name for name in rows.columns if name not in columns)
-    return rows.selectExpr(*others, f"inline(array(struct({', '.join(columns)})))")
+def _behind_barrier(rows: DataFrame, kept: Iterable[str], *added: str) -> DataFrame:
+    """The ``kept`` columns, and the ``added`` ones by way of a generator, at which Spark stops pushing filters.
+
+    Pushed further, every filter would parse the payload again, and one on many fields would take
+    exponential time to plan.
+    """
+    return rows.selectExpr(*kept, f"inline(array(struct({', '.join(added)})))")
 
 
 def parse(messages: DataFrame, keys: Iterable[str]) -> DataFrame:
@@ -37,7 +40,7 @@ def parse(messages: DataFrame, keys: Iterable[str]) -> DataFrame:
     (SQL null) or explicitly null (variant null).
     """
     sent = parse_object(F.col("payload"), dict.fromkeys(keys, "variant"))
-    return _with_barrier(messages.withColumn("sent", sent), "sent")
+    return _behind_barrier(messages.withColumn("sent", sent), messages.columns, "sent")
 
 
 def _is_plain_text(field: Field) -> bool:
@@ -81,15 +84,13 @@ def _mistyped_keys(kind: EventKind) -> Column:
 
 def _typed_value(field: Field) -> str:
     value = f"sent.{field.key}"
-    if _is_plain_text(field):
-        return value
     if field.format == "object":
         return f"to_json({value})"
     cast = f"try_cast({value} AS {field.type})"
     if not field.type.startswith("decimal"):
         return cast
     # A variant holds a number with an exponent as a double, so its digits are read again from the text.
-    inexact = f"schema_of_variant({value}) = 'DOUBLE' AND abs(double({value})) BETWEEN 1e-38 AND 1e38"
+    inexact = f"schema_of_variant({value}) = 'DOUBLE' AND abs(try_cast({value} AS double)) BETWEEN 1e-38 AND 1e38"
     return f"IF({inexact}, from_json(payload, '{field.key} {field.type}').{field.key}, {cast})"
 
 
@@ -100,10 +101,12 @@ def decode(messages: DataFrame, kind: EventKind) -> DataFrame:
     """
     members = {field.key: "string" if _is_plain_text(field) else "variant" for field in kind.message_fields}
     parsed = messages.withColumn("sent", parse_object(F.col("payload"), members))
-    decoded = _with_barrier(parsed.withColumn("mistyped", _mistyped_keys(kind)), "sent", "mistyped").selectExpr(
+    checked = parsed.withColumn("mistyped", _mistyped_keys(kind))
+    texts = (f"sent.{field.key} AS {field.key}" for field in kind.message_fields if _is_plain_text(field))
+    decoded = _behind_barrier(checked, messages.columns, "sent", "mistyped", *texts).selectExpr(
         "*",
         "sent IS NOT NULL AND mistyped = '' AS well_formed",
-        *(f"{_typed_value(field)} AS {field.key}" for field in kind.message_fields),
+        *(f"{_typed_value(field)} AS {field.key}" for field in kind.message_fields if not _is_plain_text(field)),
     )
     return decoded.withColumn("ts", parse_iso("`timestamp`"))
 
@@ -174,7 +177,7 @@ def validate(messages: DataFrame, kind: EventKind) -> DataFrame:
         "received_at AS created_at",
         f"IF(sent IS NULL, map('payload', 'unreadable'), {violations}) AS violations",
     )
-    return _with_barrier(checked, "violations")
+    return _behind_barrier(checked, messages.columns, *kind.columns, "violations")
 
 
 def is_storable() -> Column:

@@ -8,6 +8,7 @@ stops at any point loses nothing. Each table takes one writer at a time.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,6 +34,7 @@ class Warehouse(EventTables):
         self.root = Folder(spark, root)
         self.prefix = prefix
         self._created: set[Table] = set()
+        self._creating = Lock()
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -49,19 +51,23 @@ class Warehouse(EventTables):
     def create(self, table: Table) -> str:
         """Create the table and its namespace where they are absent, and return its name."""
         name = self.name_of(table)
-        if table not in self._created and not self.spark.catalog.tableExists(name):
-            folder = self._folder(table)
-            if folder.exists() and folder.size():
-                raise ValueError(f"{folder.path} holds data, but the catalog has no {name}; use a persistent catalog")
-            home = _quoted(self.root.child(table.namespace))
-            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.prefix}{table.namespace} LOCATION {home}")
-            layout = f"LOCATION {_quoted(folder.child('initial').create())}"
-            if table.partition:
-                layout += f" PARTITIONED BY ({table.partition} {_PARTITION_TYPES[table.partition]})"
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({table.schema}) USING parquet {layout}")
-        self._created.add(table)
+        with self._creating:
+            if table not in self._created and not self.spark.catalog.tableExists(name):
+                self._define(table)
+            self._created.add(table)
         return name
 
+    def _define(self, table: Table) -> None:
+        name, folder = self.name_of(table), self._folder(table)
+        if folder.exists() and folder.size():
+            raise ValueError(f"{folder.path} holds data, but the catalog has no {name}; use a persistent catalog")
+        home = _quoted(self.root.child(table.namespace))
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.prefix}{table.namespace} LOCATION {home}")
+        layout = f"LOCATION {_quoted(folder.child('initial').create())}"
+        if table.partition:
+            layout += f" PARTITIONED BY ({table.partition} {_PARTITION_TYPES[table.partition]})"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({table.schema}) USING parquet {layout}")
+
     def read(self, table: Table) -> DataFrame:
         """The table as it is now, also after writes from streams and other sessions."""
         name = self.create(table)
@@ -88,11 +94,11 @@ class Warehouse(EventTables):
     def insert_new(self, table: Table, rows: DataFrame) -> None:
         """Add those rows, one per key, whose key is not stored yet. Doing so again changes nothing."""
         with cached(_conformed(table, rows)) as offered:
-            count = offered.count()
+            # Where the key fixes the partition, only the partitions of the offered rows can hold it.
+            prunable = table.partition and table.time in table.key
+            count, touched = offered.agg(F.count("*"), F.collect_set(table.partition if prunable else F.lit(0))).first()
             if count:
-                stored = self.read(table)
-                if table.partition and table.time in table.key:
-                    stored = stored.where(F.col(table.partition).isin(partitions_of(table, offered)))
+                stored = self.read(table).where(F.col(table.partition).isin(touched)) if prunable else self.read(table)
                 self.append(table, absent_from(offered, stored, table.key, count))
 
     def insert_row(self, table: Table, row: Mapping[str, object]) -> None:
@@ -187,7 +193,8 @@ def _conformed(table: Table, rows: DataFrame) -> DataFrame:
 
 
 def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
-    """Gather each partition's rows into few files, in time order. Spark splits a large partition itself."""
+    """Gather each day's rows into few files, in time order. Spark splits a large day over several tasks."""
     if not table.partition:
         return rows
-    return rows.hint("rebalance", table.partition).sortWithinPartitions(table.partition, table.time)
+    by_day = rows.withColumn("_day", utc_date(table.time)).hint("rebalance", "_day").drop("_day")
+    return by_day.sortWithinPartitions(table.partition, table.time)

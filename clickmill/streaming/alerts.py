@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import deque
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -18,7 +19,7 @@ from clickmill.plans.alerts import BASELINE_MINUTES, SPIKE_WINDOW, above_baselin
 from clickmill.plans.windows import counts_per_minute
 from clickmill.session import cached
 from clickmill.sources.dataset import EXPORT_TIME, Dataset
-from clickmill.sources.folders import Folder, write_once
+from clickmill.sources.folders import Folder, WorkFolder
 from clickmill.sources.messages import accepted
 from clickmill.sources.tables import ANALYTICS, Table
 from clickmill.sources.topics import FolderTopics, TopicSink
@@ -59,7 +60,6 @@ class SpikeRule:
         })
 
 
-@dataclass(frozen=True)
 class _RecentArrivals:
     """The arrivals that still matter for a trailing count, as one table per micro-batch.
 
@@ -67,9 +67,23 @@ class _RecentArrivals:
     An arrival is judged once the stream has moved ``delay`` past it, so that none before it is missing.
     """
 
-    folder: Folder
-    window: timedelta
-    delay: timedelta
+    def __init__(self, folder: Folder, window: timedelta, delay: timedelta):
+        self.folder, self.window, self.delay = folder, window, delay
+        self._written: deque[WorkFolder] = deque()
+
+    def _read(self, batch_id: int, like: DataFrame) -> DataFrame:
+        return like.sparkSession.read.schema(like.schema).parquet(f"{self.folder.path}/{batch_id}/data")
+
+    def _write(self, batch_id: int, arrivals: DataFrame) -> None:
+        """A batch that is redone finds its table whole. Only the latest two tables are ever read again."""
+        target = self.folder.child(str(batch_id))
+        if not target.exists():
+            table = WorkFolder(self.folder.spark, self.folder.path, "_staging")
+            arrivals.write.parquet(f"{table.path}/data")
+            table.keep_as(target)
+            self._written.append(table)
+        if len(self._written) > 2:
+            self._written.popleft().discard()
 
     def _settled_until(self, arrivals: DataFrame) -> int:
         (newest,) = arrivals.agg(F.unix_micros(F.max("received_at"))).first()
@@ -80,11 +94,12 @@ class _RecentArrivals:
         time = F.unix_micros("received_at")
         arrivals = batch.withColumn("judged", F.lit(False))
         if batch_id:
-            earlier = batch.sparkSession.read.schema(arrivals.schema).parquet(self.folder.child(str(batch_id - 1)).path)
+            earlier = self._read(batch_id - 1, arrivals)
             settled = self._settled_until(earlier)
             kept = earlier.where(time > settled - micros(self.window)).withColumn("judged", time <= settled)
             arrivals = arrivals.unionByName(kept)
-        stored = write_once(arrivals, self.folder.child(str(batch_id)))
+        self._write(batch_id, arrivals)
+        stored = self._read(batch_id, arrivals)
         return stored.where("tick IS NULL").withColumn("due", ~F.col("judged") & (time <= self._settled_until(stored)))
 
 

@@ -99,7 +99,9 @@ class StreamJob:
         """Hand each micro-batch of ``rows`` and its number to ``write``, which must tolerate a repeat."""
         trigger = {"processingTime": duration(self.interval)} if self.interval else {"availableNow": True}
         writer = rows.writeStream.queryName(f"{name}-{self._id}").foreachBatch(write).trigger(**trigger)
-        with default_settings(self.spark, _STATE_SETTINGS):
+        # State is not coalesced like other shuffles, and every micro-batch pays for each of its partitions.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with default_settings(self.spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": cores}):
             self.queries.append(writer.start(checkpointLocation=self.checkpoints.child(f"queries/{name}").path))
 
     def publish(

@@ -68,9 +68,11 @@ class _Maker(Random):
             **self.times(),
             email=self.choice(emails + [f"m{number}@mail.example" for number in range(60)]),
             wallet_address=self.busy(None, wallets),
-            social_handles=self.choice([None, "{}", '{"twitter":"@é"}', "[1]", "null", "{} x"]),
-            consent_marketing=self.choice([None, True, False]),
-            kyc_completed=self.choice([None, True, False]),
+            social_handles=self.busy('{"x":"","twitter":"@é"}', [None, "{}", "{}", "[1]", "null", "{} x"]),
+            consent_marketing=self.busy(True, [None, True, False]),
+            consent_data=True,
+            kyc_completed=self.busy(False, [None, True, False]),
+            ip_address="192.0.2.1",
             verification_tier=self.choice([None, "basic", "premium", "gold"]),
             country=self.choice(COUNTRIES),
             site_id=self.choice([1, 1, 1, 2, 2**40]),
@@ -88,6 +90,9 @@ class _Maker(Random):
             site_id=self.site_id(),
             amount_usd=amount and Decimal(amount),
             token_amount=self.choice([None, Decimal(0), Decimal("12345.678901")]),
+            funnel_stage=self.choice([None, "purchase", "purchase", "Purchase"]),
+            time_to_convert=self.choice([None, -1, 86400]),
+            previous_visits=self.choice([None, 0, 3]),
             referrer_user_id=self.choice(USERS + [None]),
         )
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from contextlib import redirect_stdout
 from io import StringIO
@@ -67,3 +68,12 @@ def plan_of(frame: DataFrame) -> str:
     with redirect_stdout(StringIO()) as printed:
         frame.explain("formatted")
     return printed.getvalue()
+
+
+def object_in(text: str | None) -> dict | None:
+    """The JSON object that the text is, if it is one."""
+    try:
+        value = json.loads(text or "")
+    except ValueError:
+        return None
+    return value if isinstance(value, dict) else None

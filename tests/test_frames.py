@@ -2,16 +2,17 @@
 
 import math
 import struct
+from itertools import chain
 from random import Random
 
 import pytest
 
-from clickmill.model import CLICKS, FRAME_SCHEMA
+from clickmill.model import CLICKS, CONVERSIONS, FRAME_SCHEMA, REGISTRATIONS
 from clickmill.plans import frames
 from clickmill.sources.dataset import Dataset
 from clickmill.sources.tables import DAMAGED_FRAMES
-from tests.builders import at, click, frame
-from tests.support import rows_of, tuples_of
+from tests.builders import at, click, frame, registration
+from tests.support import object_in, rows_of, tuples_of
 
 HEADER = bytes([0, 0, 0, 0, 1])
 FITTING = {"user_agent": "Agent", "device_type": "mobile", "page_load_time": 1.5, "bounce": False}
@@ -23,18 +24,25 @@ def library_frame(spark):
     encoders = spark._jvm.org.apache.avro.io.EncoderFactory.get()
     new_buffer = spark._jvm.java.io.ByteArrayOutputStream
 
-    def encode(record):
+    def encode(record, kind=CLICKS):
         buffer = new_buffer()
         encoder = encoders.directBinaryEncoder(buffer, None)
-        for field in frames.CLICK_RECORD:
+        for field in frames.record_schema(kind):
             value = record.get(field.name)
             if field.nullable:
                 encoder.writeIndex(int(value is not None))
+            if value is None:
+                continue
             if field.symbols:
                 encoder.writeEnum(field.symbols.index(value))
-            elif value is not None:
-                getattr(encoder, f"write{field.type.title()}")(value)
-        return HEADER + bytes(buffer.toByteArray())
+            elif field.type == "map":
+                encoder.setItemCount(len(value))
+                for text in chain(*dict(value).items()):
+                    encoder.writeString(text)
+                encoder.writeMapEnd()
+            else:
+                getattr(encoder, f"write{field.type.title()}")(float(value) if field.type == "float" else value)
+        return bytes([0, 0, 0, 0, frames.SCHEMA_IDS[kind]]) + bytes(buffer.toByteArray())
 
     return encode
 
@@ -55,34 +63,57 @@ def odd_clicks():
     return [click(number, **{**FITTING, **change}) for number, change in enumerate(changes)]
 
 
-def decoded(spark, contents):
+def decoded(spark, contents, kind=CLICKS):
     sent = frame(spark, [{"log_offset": offset, "frame": data} for offset, data in enumerate(contents)], FRAME_SCHEMA)
-    return rows_of(frames.decode_clicks(sent))
+    return rows_of(frames.decode_frames(sent, kind).withColumnRenamed("timestamp_text", "timestamp"))
 
 
 def test_odd_clicks_encode_as_the_library_does_and_decode_again(spark, library_frame):
     clicks = odd_clicks()
     expected = [library_frame(as_record(row)) for row in clicks]
-    assert [row["frame"] for row in rows_of(frames.encode_clicks(frame(spark, clicks, CLICKS.schema)))] == expected
-    assert [library_frame({**row, "timestamp": row["timestamp_text"]}) for row in decoded(spark, expected)] == expected
+    encoded = frames.encode_events(frame(spark, clicks, CLICKS.schema), CLICKS)
+    assert [row["frame"] for row in rows_of(encoded)] == expected
+    assert [library_frame(row) for row in decoded(spark, expected)] == expected
+
+
+@pytest.mark.parametrize(
+    ("kind", "query"),
+    [
+        (CLICKS, frames.run_avro_encode_clickstream),
+        (REGISTRATIONS, frames.run_avro_encode_registrations),
+        (CONVERSIONS, frames.run_avro_encode_conversions),
+    ],
+)
+def test_stored_events_are_published_or_rejected_and_decode_again(spark, awkward_dir, library_frame, kind, query):
+    def fits(field, value):
+        return field.nullable if value is None else not field.symbols or value in field.symbols
+
+    expected = {}
+    for row in rows_of(Dataset(spark, awkward_dir).events(kind)):
+        record = {**as_record(row), "social_handles": object_in(row.get("social_handles"))}
+        fitting = all(fits(field, record[field.name]) for field in frames.record_schema(kind))
+        expected[row[kind.id_column]] = library_frame(record, kind) if fitting else None
+    assert tuples_of(query(spark, awkward_dir)) == [
+        (key, "ok", data.hex()) if data else (key, "rejected", None) for key, data in sorted(expected.items())
+    ]
+    published = list(filter(None, expected.values()))
+    assert published and [library_frame(row, kind) for row in decoded(spark, published, kind)] == published
 
 
-def test_stored_clicks_are_published_or_rejected(spark, awkward_dir, library_frame):
-    published = {row["event_id"]: row for row in rows_of(frames.run_avro_encode_clickstream(spark, awkward_dir))}
-    for record in map(as_record, rows_of(Dataset(spark, awkward_dir).clicks)):
-        fits = all(
-            record[field.name] in field.symbols if field.symbols else field.nullable or record[field.name] is not None
-            for field in frames.CLICK_RECORD
-        )
-        row = published.pop(record["event_id"])
-        assert row["status"] == ("ok" if fits else "rejected")
-        assert row["frame_hex"] == (library_frame(record).hex() if fits else None)
-    assert not published
+def test_maps_may_come_in_several_blocks_and_be_cut_off(spark, library_frame):
+    flags = dict.fromkeys(["consent_marketing", "consent_data", "kyc_completed"], True)
+    signup = registration("a", country="", ip_address="", verification_tier="basic", **flags)
+    whole = library_frame({**as_record(signup), "social_handles": {"k": "v", "l": "w"}}, REGISTRATIONS)
+    in_blocks = whole.replace(b"\x04\x02k\x02v", b"\x01\x08\x02k\x02v\x02")
+    damaged = [whole[: whole.index(b"\x02l")], whole.replace(b"\x02w", b"\x02\xff")]
+    rows = decoded(spark, [in_blocks, *damaged], REGISTRATIONS)
+    assert in_blocks != whole and [row["social_handles"] for row in rows] == [[("k", "v"), ("l", "w")], None, None]
 
 
 def test_rejected_clicks_say_why(spark):
     misfit = frame(spark, [click(1, **{**FITTING, "bounce": None, "device_type": "Mobile"})], CLICKS.schema)
-    assert tuples_of(frames.encode_clicks(misfit).drop("event_id")) == [("bounce:missing,device_type:symbol", None)]
+    encoded = frames.encode_events(misfit, CLICKS)
+    assert tuples_of(encoded.drop("event_id")) == [("device_type:symbol,bounce:missing", None)]
 
 
 def test_the_archive_decodes_to_records_that_give_their_frames_back(spark, sample_dir, library_frame):
@@ -118,5 +149,5 @@ def test_damage_is_named_and_harms_no_neighbour(spark, library_frame):
 def test_damaged_frames_are_quarantined_once(spark, warehouse):
     archive = frame(spark, [{"log_offset": 4, "frame": b"junk"}] * 3, FRAME_SCHEMA)
     for _ in range(2):
-        assert frames.decode_archive(archive, warehouse).count() == 1
+        assert frames.decode_click_archive(archive, warehouse).count() == 1
     assert tuples_of(warehouse.read(DAMAGED_FRAMES)) == [(4, "bad_header", b"junk")]

@@ -63,6 +63,7 @@ CASES = {
         ("amount_usd", "-1e400", "range"),
         ("amount_usd", "1e-400", None),
         ("amount_usd", '"12.50"', "type"),
+        ("amount_usd", '"a lot"', "type"),
         ("token_amount", "100000000000000", "range"),
     ],
 }

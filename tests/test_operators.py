@@ -92,7 +92,8 @@ def test_key_probes_broadcast_only_small_batches(spark, configure, at_most):
     assert ("Broadcast" in plan_of(new)) == (at_most == 4)
 
 
-def test_percentiles_are_exact_across_bins(spark):
+def test_percentiles_are_exact(spark, configure):
+    configure({PIECE_ROWS_SETTING: "10"})
     random = Random(3)
     groups = {"one": [5], "equal": [7] * 40, "mixed": [random.randrange(-300, 300) for _ in range(999)]}
     rows = frame(spark, [(key, value) for key, values in groups.items() for value in values], "key string, x bigint")
@@ -101,7 +102,7 @@ def test_percentiles_are_exact_across_bins(spark):
         (key, len(values), *(sorted(values)[math.ceil(share * len(values) / 100) - 1] for share in percents.values()))
         for key, values in sorted(groups.items())
     ]
-    assert tuples_of(exact_percentiles(rows, ["key"], "x", percents, bin_width=16)) == expected
+    assert tuples_of(exact_percentiles(rows, ["key"], "x", percents)) == expected
 
 
 def test_components_of_long_chains_stars_and_tangles(spark):

@@ -11,7 +11,7 @@ from clickmill.plans import publishing
 from clickmill.sources.dataset import Dataset
 from clickmill.sources.topics import FolderTopics
 from clickmill.statements import statement
-from tests.support import connect, rows_of, tuples_of
+from tests.support import connect, object_in, rows_of, tuples_of
 
 DEFAULTS = {
     CLICKS: {"bounce": False},
@@ -31,14 +31,6 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
-def object_in(text):
-    try:
-        value = json.loads(text or "")
-    except ValueError:
-        return None
-    return value if isinstance(value, dict) else None
-
-
 def test_published_records_give_their_rows_back(spark, data_dir):
     published = rows_of(publishing.run_publish_keyed_topics(spark, data_dir))
     records = {(record["topic"], record["record_id"]): record for record in published}

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from clickmill.functions.times import MINUTE, SECOND
+from clickmill.functions.times import DAY, MINUTE, SECOND
 from clickmill.model import CLICKS, CONVERSIONS, EVENT_KINDS, MESSAGE_SCHEMA, REGISTRATIONS
 from clickmill.operators.joins import union_all
 from clickmill.plans.maintenance import import_history
@@ -114,6 +114,15 @@ def test_quarantine_keeps_offset_payload_and_reason(feed, warehouse):
     assert warehouse.clicks.count() == 1
 
 
+@pytest.mark.parametrize(("drift", "stored"), [(None, 2), (10 * DAY, 2), (DAY, 3)])
+def test_a_repeat_with_a_new_time_is_recognised_within_the_promised_drift(feed, warehouse, drift, stored):
+    feed.send(CLICKS, message(1, payload(click(1, ts=at(days=-10)))), message(2, payload(click(2, ts=at(days=-1)))))
+    feed.run(ingest.start_ingest, warehouse, [CLICKS], drift)
+    feed.send(CLICKS, message(3, payload(click(1))), message(4, payload(click(2))))
+    feed.run(ingest.start_ingest, warehouse, [CLICKS], drift)
+    assert warehouse.clicks.count() == stored
+
+
 def test_analytics_survive_a_crash_in_the_middle_of_a_flood(spark, feed, sample_dir):
     flood = sorted(row["alert_time"] for row in rows_of(alerts.run_stream_traffic_spikes(spark, sample_dir)))
     feed.replay(sample_dir, analytics.start_analytics, feed.topics, cuts=(flood[0], flood[-100]))
@@ -188,6 +197,18 @@ def test_spikes_wait_for_clicks_that_are_slightly_out_of_order(feed):
     assert tuples_of(published) == [(1, 3, "high"), (2, 2, "medium"), (3, 3, "high")]
 
 
+def test_a_running_spike_job_keeps_only_its_latest_tables(feed):
+    job = feed.job(interval=SECOND)
+    alerts.start_traffic_spikes(job, feed.topics)
+    try:
+        for offset in range(4):
+            feed.send(CLICKS, message(offset, payload(click(offset))))
+            job.queries[0].processAllAvailable()
+    finally:
+        job.stop()
+    assert job.checkpoints.child("tables/traffic-spikes").names() == ["2", "3"]
+
+
 def test_a_running_job_closes_an_idle_minute_when_the_clock_moves_on(feed, warehouse):
     feed.send(CLICKS, message(1, payload(click(1))))
     job = feed.job(interval=SECOND)

@@ -72,9 +72,11 @@ def test_a_failed_refresh_leaves_the_old_snapshot(spark, warehouse):
 def test_views_are_readable_by_name_with_all_their_columns(spark, warehouse, awkward_dir):
     for as_of in (at(days=-1), NOW):
         dashboards.refresh_views(Dataset(spark, awkward_dir), warehouse, as_of)
+    dashboards.define_views(Dataset(spark, awkward_dir), NOW)
     for view in dashboards.VIEWS:
         snapshot = spark.table(f"{warehouse.prefix}analytics.{view}")
         assert_matches_statement(snapshot, view.removeprefix("current_"), awkward_dir)
+        assert_matches_statement(spark.table(view), view.removeprefix("current_"), awkward_dir)
 
 
 def test_retention_keeps_the_cutoff_and_retires_only_expired_files(spark, tmp_path):
