@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import SparkSession
@@ -15,23 +16,34 @@ from clickmill.plans import dashboards, maintenance, rollups, scores, users
 from clickmill.session import build_session
 from clickmill.sources.database import Database
 from clickmill.sources.dataset import Dataset
-from clickmill.sources.tables import CORE_TABLES, EVENTS, SITES
+from clickmill.sources.tables import EVENTS, SITES
 from clickmill.sources.topics import FolderTopics, KafkaTopics, TopicSink
 from clickmill.sources.warehouse import Warehouse
 from clickmill.streaming import alerts, analytics, deduplication, export, ingest, sessions, signups, upserts, windows
 from clickmill.streaming.job import END_OF_TIME, StreamJob
 
-STREAMS: dict[str, Callable[[StreamJob, Warehouse, TopicSink], None]] = {
-    "ingest": lambda job, warehouse, _: ingest.start_ingest(job, warehouse),
-    "analytics": lambda job, _, topics: analytics.start_analytics(job, topics),
-    "export": lambda job, warehouse, _: export.start_export(job, Database.configured(job.spark), warehouse),
-    "events-per-minute": lambda job, warehouse, _: windows.start_events_per_minute(job, warehouse),
-    "active-sessions": lambda job, warehouse, _: windows.start_active_sessions(job, warehouse),
-    "session-windows": lambda job, warehouse, _: sessions.start_session_windows(job, warehouse),
-    "metrics-upsert": lambda job, warehouse, _: upserts.start_metrics_upsert(job, warehouse),
-    "deduplicated-counts": lambda job, warehouse, _: deduplication.start_deduplicated_counts(job, warehouse),
-    "signup-conversions": lambda job, warehouse, _: signups.start_signup_conversions(job, warehouse),
-    "baseline-alerts": lambda job, warehouse, _: alerts.start_baseline_alerts(job, warehouse),
+
+@dataclass(frozen=True)
+class _Wiring:
+    """What the streaming jobs of one command are connected to."""
+
+    job: StreamJob
+    warehouse: Warehouse
+    topics: TopicSink
+    click_drift: timedelta | None
+
+
+STREAMS: dict[str, Callable[[_Wiring], None]] = {
+    "ingest": lambda to: ingest.start_ingest(to.job, to.warehouse, click_drift=to.click_drift),
+    "analytics": lambda to: analytics.start_analytics(to.job, to.topics),
+    "export": lambda to: export.start_export(to.job, Database.configured(to.job.spark), to.warehouse),
+    "events-per-minute": lambda to: windows.start_events_per_minute(to.job, to.warehouse),
+    "active-sessions": lambda to: windows.start_active_sessions(to.job, to.warehouse),
+    "session-windows": lambda to: sessions.start_session_windows(to.job, to.warehouse),
+    "metrics-upsert": lambda to: upserts.start_metrics_upsert(to.job, to.warehouse),
+    "deduplicated-counts": lambda to: deduplication.start_deduplicated_counts(to.job, to.warehouse),
+    "signup-conversions": lambda to: signups.start_signup_conversions(to.job, to.warehouse),
+    "baseline-alerts": lambda to: alerts.start_baseline_alerts(to.job, to.warehouse),
 }
 
 
@@ -54,6 +66,14 @@ def _moment(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
 
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=int(text))
+
+
+def _days(text: str) -> timedelta:
+    return timedelta(days=int(text))
+
+
 def _session(arguments: argparse.Namespace, defaults: dict[str, str] | None = None) -> SparkSession:
     return build_session(arguments.master, {**(defaults or {}), **dict(pair.split("=", 1) for pair in arguments.conf)})
 
@@ -97,12 +117,12 @@ def _stream(arguments: argparse.Namespace) -> None:
     spark = warehouse.spark
     topics = KafkaTopics(spark, arguments.kafka) if arguments.kafka else FolderTopics(spark, arguments.topics)
     source = Dataset(spark, arguments.replay) if arguments.replay else topics
-    job = StreamJob(spark, source, arguments.checkpoints, arguments.every and timedelta(seconds=arguments.every))
+    job = StreamJob(spark, source, arguments.checkpoints, arguments.every)
 
     def run() -> None:
         with job:
             for name in arguments.jobs:
-                STREAMS[name](job, warehouse, topics)
+                STREAMS[name](_Wiring(job, warehouse, topics, arguments.click_drift))
 
     run()
     if arguments.close:
@@ -121,9 +141,8 @@ def _expire(arguments: argparse.Namespace) -> None:
     """Take old clicks out of the warehouse, and print the folders that its tables no longer read."""
     warehouse, as_of = _warehouse(arguments), arguments.as_of or datetime.now(timezone.utc)
     maintenance.apply_retention(warehouse, EVENTS[CLICKS], as_of, arguments.days)
-    for table in CORE_TABLES:
-        for folder in warehouse.retired_folders(table):
-            print(folder)
+    for folder in warehouse.retired_folders():
+        print(folder)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -157,11 +176,12 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("jobs", nargs="+", choices=STREAMS)
     stream.add_argument("--checkpoints", required=True, metavar="DIR", help="where the jobs keep their progress")
     stream.add_argument("--replay", metavar="DIR", help="read the archived topics of an export instead")
+    stream.add_argument("--click-drift", type=_days, metavar="DAYS", help="how far a resent click's time can move")
     topics = stream.add_mutually_exclusive_group(required=True)
     topics.add_argument("--kafka", metavar="SERVERS", help="the brokers that hold the topics")
     topics.add_argument("--topics", metavar="DIR", help="a folder that holds the topics")
     pace = stream.add_mutually_exclusive_group()
-    pace.add_argument("--every", type=int, metavar="SECONDS", help="keep running, with a micro-batch this often")
+    pace.add_argument("--every", type=_seconds, metavar="SECONDS", help="keep running, with a micro-batch this often")
     pace.add_argument("--close", action="store_true", help="the topics have ended for good: close all windows")
 
     command("refresh", _refresh, stored, timed).add_argument("targets", nargs="+", choices=REFRESHES)

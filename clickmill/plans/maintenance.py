@@ -100,7 +100,7 @@ def apply_retention(warehouse: Warehouse, table: Table, as_of: datetime, days: i
     """Take the rows older than ``days`` out of a partitioned table.
 
     Expired partitions are emptied, and only the one that the cutoff falls into is rewritten. Their
-    former files are then among the table's :meth:`~Warehouse.retired_folders`.
+    former files are then among the :meth:`~Warehouse.retired_folders`.
     """
     cutoff = as_of - days * DAY
     stored = warehouse.read(table)

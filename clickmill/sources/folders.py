@@ -15,9 +15,11 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path.rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        # Made absolute, because the catalog would take a relative path from its own folder.
+        self._path = self._files.makeQualified(given)
+        self.path: str = self._path.toString()
 
     def child(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from clickmill.model import CLICKS, EVENT_KINDS, MESSAGE_SCHEMA, SITE_SCHEMA
 
 RAW, PROCESSED, ANALYTICS = "raw_data", "processed_data", "analytics"
+NAMESPACES = (RAW, PROCESSED, ANALYTICS)
 
 
 @dataclass(frozen=True)

@@ -20,7 +20,7 @@ from clickmill.operators.joins import absent_from, merge_rows
 from clickmill.session import cached, default_settings, local_rows
 from clickmill.sources.dataset import EventTables
 from clickmill.sources.folders import Folder, work_folder
-from clickmill.sources.tables import ANALYTICS, EVENTS, SITES, Table
+from clickmill.sources.tables import ANALYTICS, EVENTS, NAMESPACES, SITES, Table
 
 _PARTITION_TYPES = {"event_date": "date", "event_month": "string"}
 _PARTITION_VALUES = {"event_date": utc_date, "event_month": utc_month}
@@ -154,18 +154,25 @@ class Warehouse(EventTables):
         self.replace(table, rows)
         return self.read(table)
 
-    def retired_folders(self, table: Table) -> list[str]:
-        """The folders whose files the table no longer reads. Ask while nothing writes to the table.
+    def retired_folders(self) -> list[str]:
+        """The folders whose files no table reads any more. Ask while no table is being replaced.
 
         The warehouse deletes none of them: only whoever runs it knows when their last reader is done.
         """
-        depth = 2 if table.partition else 1
-        live = {"/".join(path.split("/")[-1 - depth : -1]) for path in self.read(table).inputFiles()}
-        home = self._folder(table)
-        folders = home.names()
-        if table.partition:
-            folders = [f"{version}/{name}" for version in folders for name in home.child(version).names()]
-        return [f"{home.path}/{folder}" for folder in folders if folder not in live and home.child(folder).names()]
+        namespaces = (namespace for namespace in NAMESPACES if self.root.child(namespace).exists())
+        tables = [(namespace, name) for namespace in namespaces for name in self.root.child(namespace).names()]
+        return [folder for namespace, name in tables for folder in self._retired_from(namespace, name)]
+
+    def _retired_from(self, namespace: str, name: str) -> list[str]:
+        home, sql_name = self.root.child(f"{namespace}/{name}"), f"{self.prefix}{namespace}.{name}"
+        filled = []
+        for version in home.names():
+            partitions = [f"{version}/{entry}" for entry in home.child(version).names() if "=" in entry]
+            filled += [folder for folder in partitions or [version] if home.child(folder).names()]
+        self.spark.catalog.refreshTable(sql_name)
+        files = self.spark.table(sql_name).inputFiles()
+        live = {file.rpartition(f"/{namespace}/{name}/")[2].rpartition("/")[0] for file in files}
+        return [f"{home.path}/{folder}" for folder in filled if folder not in live]
 
 
 def partitions_of(table: Table, rows: DataFrame) -> list[object]:

@@ -44,4 +44,5 @@ def test_a_warehouse_is_set_up_fed_refreshed_and_expired(spark, configure, tmp_p
     assert tuples_of(spark.table("cli_raw_data.clickstream_events").select("ts")) == [(at(),)]
     assert tuples_of(spark.table("cli_analytics.realtime_metrics").select("metric_value")) == [(1.0,)]
     assert tuples_of(spark.table("cli_analytics.conversion_funnel").select("visitors", "registrations")) == [(1, 1)]
-    assert capsys.readouterr().out.endswith("clickstream_events/initial/event_date=2025-01-05\n")
+    (retired,) = capsys.readouterr().out.splitlines()
+    assert retired.endswith("clickstream_events/initial/event_date=2025-01-05")

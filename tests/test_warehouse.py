@@ -1,3 +1,4 @@
+import os
 from dataclasses import replace
 from pathlib import Path
 
@@ -62,6 +63,15 @@ def test_stored_data_that_the_catalog_has_lost_is_not_taken_for_empty(spark, tmp
         Warehouse(spark, str(tmp_path), "after_").read(READINGS)
 
 
+def test_the_root_may_be_relative_and_oddly_named(spark, tmp_path):
+    warehouse = Warehouse(spark, os.path.relpath(tmp_path / "it's 100% odd"), "relative_")
+    for table in (READINGS, replace(READINGS, name="plain", partition=None)):
+        warehouse.replace(table, frame(spark, [(NOW, "x", 1, 1)], table.schema))
+        warehouse.append(table, frame(spark, [(NOW, "y", 2, 2)], table.schema))
+        assert contents(warehouse, table) == [(NOW, "x", 1, 1), (NOW, "y", 2, 2)]
+        assert warehouse.retired_folders() == []
+
+
 def test_a_failed_refresh_leaves_the_old_snapshot(spark, warehouse):
     warehouse.snapshot("report", spark.range(3))
     with pytest.raises(Exception, match="went wrong"):
@@ -89,7 +99,7 @@ def test_retention_keeps_the_cutoff_and_retires_only_expired_files(spark, tmp_pa
 
     assert tuples_of(warehouse.clicks.select("ts")) == [(at(days=-90),), (NOW,)]
     assert warehouse.clicks.inputFiles() == files
-    retired = [Path(folder) for folder in warehouse.retired_folders(table)]
+    retired = [Path(folder.removeprefix("file:")) for folder in warehouse.retired_folders()]
     assert [folder.parts[-2:] for folder in retired] == [("initial", f"event_date=2025-01-{day}") for day in (10, 15)]
     assert all(folder.exists() for folder in retired)
 
