@@ -16,27 +16,28 @@ from clickmill.sources.folders import materialize
 PIECE_ROWS_SETTING = "spark.clickmill.minPieceRows"
 DEFAULT_PIECE_ROWS = 20_000
 
-_PIECES_PER_TASK = 32
-_MAX_CUTS = 50_000
+_DRAWS_PER_PIECE = 100
+_MAX_DRAWS = 100_000
 
 
 def _cut_points(rows: DataFrame) -> list[str]:
-    """Up to ``_MAX_CUTS`` positions, as JSON and in order, that cut the rows into pieces of similar size.
+    """Positions, as JSON and in order, that cut the rows into even pieces, at most one per shuffle partition.
 
-    They are drawn at random, like the bounds of a range partitioning. They decide where work is done,
-    never what the result is.
+    Like the bounds of a range partitioning, they are picked from a bounded random draw. They decide
+    where work is done, never what the result is.
     """
     settings = rows.sparkSession.conf
     size = rows.count()
-    wanted = min(
+    pieces = min(
         size // int(settings.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS))),
-        _PIECES_PER_TASK * int(settings.get("spark.sql.shuffle.partitions")),
-        _MAX_CUTS // 2,
+        int(settings.get("spark.sql.shuffle.partitions")),
     )
-    if not wanted:
+    if pieces < 2:
         return []
-    drawn = rows.select("_position").sample(wanted / size, seed=1).orderBy("_position").limit(_MAX_CUTS)
-    return [cut for (cut,) in drawn.select(F.to_json("_position", LOSSLESS)).collect()]
+    share = min(pieces * _DRAWS_PER_PIECE, _MAX_DRAWS, size) / size
+    drawn = rows.select("_position").sample(share, seed=1).orderBy("_position").limit(2 * _MAX_DRAWS)
+    positions = [position for (position,) in drawn.select(F.to_json("_position", LOSSLESS)).collect()]
+    return [positions[len(positions) * piece // pieces] for piece in range(1, pieces)]
 
 
 def _positions(rows: DataFrame, cuts: Sequence[str]) -> Column:
@@ -81,9 +82,9 @@ def running_totals(
     cuts = _cut_points(placed)
     pieces = _with_piece(placed, cuts).drop("_position")
     so_far = Window.partitionBy(*keys, "_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = pieces.withColumns({name: total(value).over(so_far) for name, total, value in totals})
+    within_piece = {name: total(value).over(so_far) for name, total, value in totals}
     if not cuts:
-        return local.select(columns)
+        return pieces.withColumns(within_piece).select(columns)
 
     # As a struct, the key joins on nulls too, and the constant gives it a field when there are no keys.
     key = F.struct(F.lit(0).alias("_any"), *keys).alias("_key")
@@ -97,7 +98,9 @@ def running_totals(
         .select("_key", "_piece", *(total(name).over(earlier).alias(f"_{name}") for name, total, _ in totals))
     )
     return (
-        local.select("*", key)
+        pieces.repartitionById(len(cuts) + 1, "_piece")
+        .withColumns(within_piece)
+        .select("*", key)
         .join(F.broadcast(carries), ["_key", "_piece"], "left")
         .withColumns({name: F.col(name) + or_zero(f"_{name}") for name in sums})
         .withColumns({name: F.least(name, f"_{name}") for name in minima})

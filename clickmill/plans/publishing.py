@@ -10,7 +10,7 @@ from clickmill.model import CLICKS, CONVERSIONS, EVENT_KINDS, REGISTRATIONS, Eve
 from clickmill.operators.joins import union_all
 from clickmill.plans.quality import for_each_topic
 from clickmill.sources.dataset import Dataset, EventTables
-from clickmill.sources.messages import parse, well_formed
+from clickmill.sources.messages import well_formed
 from clickmill.sources.topics import FolderTopics, TopicSink
 
 TOPIC_PARTITIONS = {CLICKS: 12, REGISTRATIONS: 6, CONVERSIONS: 6}
@@ -56,17 +56,10 @@ def run_publish_keyed_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _default_text(field: Field) -> str | None:
-    return _MESSAGE_DEFAULTS.get(field.key, field.default)
-
-
-def _upgraded_member(field: Field) -> str:
-    """``"key":value`` with the value as sent, or else the default."""
-    value = f"to_json(sent.{field.key})"
-    if field.is_fractional:
-        # Spark prints the number 2.0 as 2, so its point is put back.
-        value += f" || IF(schema_of_variant(sent.{field.key}) LIKE 'DECIMAL%,0)', '.0', '')"
-    return f"""'"{field.key}":' || coalesce({value}, '{_default_text(field) or "null"}')"""
+def _number_member(key: str) -> str:
+    """``"key":number,`` as sent. Spark prints the number 2.0 as 2, so its point is put back."""
+    number = f"to_json(sent.{key}) || IF(schema_of_variant(sent.{key}) LIKE 'DECIMAL%,0)', '.0', '')"
+    return f"""'"{key}":' || coalesce({number}, 'null') || ','"""
 
 
 def upgrade_messages(messages: DataFrame, kind: EventKind) -> DataFrame:
@@ -74,15 +67,19 @@ def upgrade_messages(messages: DataFrame, kind: EventKind) -> DataFrame:
 
     Absent keys take their default or null. Sent values stay, explicit nulls too; unknown keys go.
     """
-    defaults = {field.key: _default_text(field) for field in kind.message_fields}
-    added = (f"int(sent.{key} IS NULL)" for key in defaults)
-    defaulted = (f"IF(sent.{key} IS NULL, '{key}', NULL)" for key in sorted(defaults) if defaults[key])
-    return parse(well_formed(messages, kind).select("log_offset", "payload"), defaults).selectExpr(
+    fields = kind.message_fields
+    defaults = {field.key: text for field in fields if (text := _MESSAGE_DEFAULTS.get(field.key, field.default))}
+    values = {field.key: f"sent.{field.key}" for field in fields if not field.is_fractional}
+    values |= {key: f"coalesce(sent.{key}, parse_json('{text}'))" for key, text in defaults.items()}
+    numbers = (F.expr(_number_member(field.key)) for field in fields if field.is_fractional)
+    others = json_record(*(F.expr(f"{value} AS {key}") for key, value in values.items()))
+    added = F.array_except(F.lit([field.key for field in fields]), F.json_object_keys("payload"))
+    return well_formed(messages, kind).withColumn("added", added).select(
         "log_offset",
-        f"string(coalesce(sent.schema_version, parse_json('{defaults['schema_version']}'))) AS schema_version",
-        f"{' + '.join(added)} AS added_keys",
-        f"concat_ws(',', {', '.join(defaulted)}) AS defaulted_keys",
-        f"'{{' || concat_ws(',', {', '.join(map(_upgraded_member, kind.message_fields))}) || '}}' AS payload",
+        F.expr(values["schema_version"]).cast("string").alias("schema_version"),
+        F.size("added").alias("added_keys"),
+        F.array_join(F.array_intersect(F.lit(sorted(defaults)), "added"), ",").alias("defaulted_keys"),
+        F.concat(F.lit("{"), *numbers, F.substr(others, F.lit(2))).alias("payload"),
     )
 
 

@@ -1,17 +1,19 @@
 """The warehouse: external Parquet tables in Spark's catalog.
 
 Files are only ever added. To change rows, the new state of a table or partition is written to a new
-folder and the catalog is then pointed at it. Readers therefore never see half a change, and a job that
-stops at any point loses nothing. Each table takes one writer at a time.
+folder and the catalog is then pointed at it. Readers therefore never see one half rewritten, and a job
+that stops at any point loses nothing. Partitions switch one by one, and each table takes one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import atexit
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from threading import Lock
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.functions.times import utc_date, utc_month
@@ -38,8 +40,17 @@ class Warehouse(EventTables):
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse whose files last as long as this run."""
-        return cls(spark, work_folder(spark, "warehouse").path, prefix=f"tmp_{uuid4().hex[:12]}_")
+        """An empty warehouse that lasts as long as this run."""
+        prefix, context = f"tmp_{uuid4().hex[:12]}_", spark.sparkContext
+
+        def leave_the_metastore() -> None:
+            if context._jsc is not None:
+                for namespace in NAMESPACES:
+                    spark.sql(f"DROP NAMESPACE IF EXISTS {prefix}{namespace} CASCADE")
+
+        if spark.conf.get("spark.sql.catalogImplementation") == "hive":
+            atexit.register(leave_the_metastore)
+        return cls(spark, work_folder(spark, "warehouse").path, prefix)
 
     def name_of(self, table: Table) -> str:
         """The table's name in SQL."""
@@ -87,9 +98,8 @@ class Warehouse(EventTables):
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows. Columns that they lack are null, and columns that the table lacks are left out."""
-        # An attempt number of its own keeps this write from committing the task files of one that crashed.
-        with default_settings(rows.sparkSession, {"mapreduce.job.application.attempt.id": str(uuid4().int % 2**31)}):
-            _laid_out(table, _conformed(table, rows)).write.insertInto(self.create(table))
+        with _writer(table, rows) as writer:
+            writer.insertInto(self.create(table))
 
     def insert_new(self, table: Table, rows: DataFrame) -> None:
         """Add those rows, one per key, whose key is not stored yet. Doing so again changes nothing."""
@@ -125,13 +135,12 @@ class Warehouse(EventTables):
         """Make ``rows`` the content of the table, or of just the given partitions."""
         name = self.create(table)
         version = self._folder(table).child(f"version-{uuid4().hex}")
-        writer = _laid_out(table, _conformed(table, rows)).write
+        with _writer(table, rows) as writer:
+            writer.parquet(version.path, partitionBy=table.partition)
         if not table.partition:
-            writer.parquet(version.path)
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(version)}")
             return
 
-        writer.partitionBy(table.partition).parquet(version.path)
         known = set(self.partitions(table))
         written = {folder.removeprefix(f"{table.partition}=") for folder in version.names()}
         emptied = (known if partitions is None else known & set(map(str, partitions))) - written
@@ -205,3 +214,14 @@ def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
         return rows
     by_day = rows.withColumn("_day", utc_date(table.time)).hint("rebalance", "_day").drop("_day")
     return by_day.sortWithinPartitions(table.partition, table.time)
+
+
+@contextmanager
+def _writer(table: Table, rows: DataFrame) -> Iterator[DataFrameWriter]:
+    # An attempt number of its own keeps this write from committing the task files of one that crashed.
+    settings = {"mapreduce.job.application.attempt.id": str(uuid4().int % 2**31)}
+    if table.partition:
+        # Opening a file per day takes its time however few the rows, so small days are not all left to one task.
+        settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "32KB"
+    with default_settings(rows.sparkSession, settings):
+        yield _laid_out(table, _conformed(table, rows)).write

@@ -24,7 +24,7 @@ def start_analytics(job: StreamJob, topics: TopicSink) -> None:
 
 def records_per_site(topics: FolderTopics) -> DataFrame:
     """How many records each output topic holds per site. Those that name none count under site 0."""
-    site = or_zero(F.from_json("payload", "site_id bigint")["site_id"]).alias("site_id")
+    site = or_zero(F.col("message_key").cast("bigint")).alias("site_id")
     return topics.read(*OUTPUT_TOPICS).groupBy("topic", site).agg(F.count("*").alias("records"))
 
 

@@ -23,7 +23,8 @@ DROPPED_CLICKS = Table(
     ANALYTICS, "dropped_clicks", "delivery string, late bigint, repeated bigint, kept bigint", ("delivery",)
 )
 
-_SEEN_EVENTS = Table(PROCESSED, "seen_events", "event_id string", ("event_id",))
+# Nothing limits the length of an id here, so events are known by its SHA-256 digest.
+_SEEN_EVENTS = Table(PROCESSED, "seen_events", "digest binary", ("digest",))
 _COUNT_INCREMENTS = Table(
     ANALYTICS,
     "click_count_increments",
@@ -43,7 +44,7 @@ def count_batch(warehouse: Warehouse, clicks: DataFrame, delivery: str) -> None:
     with cached(clicks):
         size, late = clicks.agg(F.count("*"), F.count_if("late")).first()
         seen = warehouse.read(_SEEN_EVENTS)
-        with cached(absent_from(clicks.where("NOT late"), seen, ["event_id"], size, ["log_offset"])) as new:
+        with cached(absent_from(clicks.where("NOT late"), seen, ["digest"], size, first_by=["log_offset"])) as new:
             kept = new.count()
             drops = {"delivery": delivery, "late": late, "repeated": size - late - kept, "kept": kept}
             increments = new.groupBy(F.lit(delivery).alias("delivery"), "window_start", "site_id").agg(
@@ -65,7 +66,7 @@ def start_deduplicated_counts(
     clicks = decoded.where("event_id != '' AND site_id IS NOT NULL AND ts IS NOT NULL").select(
         "log_offset",
         "site_id",
-        ascii_lower(F.col("event_id")).alias("event_id"),
+        F.unhex(F.sha2(ascii_lower(F.col("event_id")), 256)).alias("digest"),
         period_start("ts", window).alias("window_start"),
         is_page_view().alias("viewed"),
         is_late(lateness).alias("late"),

@@ -47,14 +47,14 @@ _DERIVED_FIELDS = {CLICKS: _click_fields, REGISTRATIONS: _registration_fields, C
 
 
 def enriched_records(messages: DataFrame, kind: EventKind) -> DataFrame:
-    """One record per message of a table or stream: for the processed topic, or else the rejected one."""
+    """One record per message of a table or stream, keyed by site, for the processed or the rejected topic."""
     decoded = decode(messages, kind).withColumn("reason", rejection(kind))
     usable = F.col("reason").isNull()
     enriched = with_members(F.col("payload"), {**_DERIVED_FIELDS[kind](), "processed_at": F.current_timestamp()})
     return decoded.select(
         F.when(usable, PROCESSED_TOPICS[kind]).otherwise(rejected_topic(kind.topic)).alias("topic"),
         "log_offset",
-        "message_key",
+        F.col("site_id").cast("string").alias("message_key"),
         F.when(usable, enriched).otherwise(json_record("log_offset", "reason", "payload")).alias("payload"),
     )
 

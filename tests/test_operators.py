@@ -27,7 +27,7 @@ def largest_share(rows):
 
 @pytest.mark.parametrize("piece_rows", [1, 25, 10_000])
 def test_running_totals_do_not_depend_on_the_cuts(spark, configure, piece_rows):
-    configure({PIECE_ROWS_SETTING: str(piece_rows)})
+    configure({PIECE_ROWS_SETTING: str(piece_rows), "spark.sql.shuffle.partitions": "100"})
     random = Random(2)
     keys = ["hot"] * 6 + [None, None, "", '"\\', "\U0001f600", "ｚ"]
     rows = [

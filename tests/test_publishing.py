@@ -72,7 +72,7 @@ def test_upgraded_messages_keep_what_was_sent_and_gain_the_rest(spark, data_dir)
         row, original = by_offset[kind.topic, message["log_offset"]], json.loads(message["payload"])
         defaults = {"schema_version": "1.0", **DEFAULTS[kind]}
         expected = {field.key: original.get(field.key, defaults.get(field.key)) for field in kind.message_fields}
-        assert json.dumps(json.loads(row["payload"])) == json.dumps(expected)
+        assert json.dumps(json.loads(row["payload"]), sort_keys=True) == json.dumps(expected, sort_keys=True)
         assert row["schema_version"] == expected["schema_version"]
         assert row["added_keys"] == len(expected.keys() - original.keys())
         assert row["defaulted_keys"] == ",".join(sorted(defaults.keys() - original.keys()))

@@ -1,39 +1,57 @@
-"""Every query that has a SQL statement gives the same rows as DuckDB does with it."""
+"""Every query that has a SQL statement gives the same rows as DuckDB does with it.
+
+On tables this small a query mostly waits, so the selected ones are run side by side and then checked one by one.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from clickmill.catalog import ready_made_queries
 from clickmill.operators.ordering import PIECE_ROWS_SETTING
-from clickmill.statements import has_statement
-from tests.support import assert_matches_statement
+from clickmill.statements import has_statement, statement
+from tests.support import assert_same_table, connect
 
 QUERIES = ready_made_queries()
-STATED = [name for name in QUERIES if has_statement(name)]
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert_matches_statement(QUERIES[name](spark, sample_dir), name, sample_dir)
-
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows_in_an_unusual_session(spark, configure, awkward_dir, name):
-    configure({
+SETTINGS = {
+    "sample_dir": {},
+    "awkward_dir": {
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.shuffle.partitions": "5",
         PIECE_ROWS_SETTING: "20",
-    })
-    assert_matches_statement(QUERIES[name](spark, awkward_dir), name, awkward_dir)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, configure, empty_dir, name):
-    configure({"spark.sql.shuffle.partitions": "2"})
-    result = QUERIES[name](spark, empty_dir)
-    if has_statement(name):
-        assert_matches_statement(result, name, empty_dir)
-    elif name == "refresh_dashboards":
-        assert result.where("value != 0").isEmpty()
-    else:
-        assert result.isEmpty()
+    },
+    "empty_dir": {"spark.sql.shuffle.partitions": "2"},
+}
+
+
+@pytest.fixture(scope="module")
+def results(spark, request):
+    def run(folder, settings, name):
+        session = spark.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        return QUERIES[name](session, folder).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (tables, name): pool.submit(run, request.getfixturevalue(tables), SETTINGS[tables], name)
+        for tables, name in ((case["tables"], case["name"]) for case in cases)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", list(filter(has_statement, QUERIES)))
+@pytest.mark.parametrize("tables", SETTINGS)
+def test_query_matches_its_statement(request, results, tables, name):
+    with connect(request.getfixturevalue(tables)) as connection:
+        assert_same_table(results[tables, name].result(), connection.sql(statement(name)).to_arrow_table())
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if not has_statement(name)])
+@pytest.mark.parametrize("tables", ["empty_dir"])
+def test_other_queries_find_nothing_in_empty_tables(results, tables, name):
+    result = results[tables, name].result()
+    assert not (any(result["value"].to_pylist()) if name == "refresh_dashboards" else result.num_rows)
