@@ -57,8 +57,11 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in the executors' cache for the length of the block."""
+    # Otherwise a few cached rows would stay spread over all shuffle partitions.
+    with default_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 

@@ -24,6 +24,7 @@ from clickmill.sources.dataset import EventTables
 from clickmill.sources.folders import Folder, work_folder
 from clickmill.sources.tables import ANALYTICS, EVENTS, NAMESPACES, SITES, Table
 
+_ROWS_PER_FILE = 100_000
 _PARTITION_TYPES = {"event_date": "date", "event_month": "string"}
 _PARTITION_VALUES = {"event_date": utc_date, "event_month": utc_month}
 
@@ -109,7 +110,8 @@ class Warehouse(EventTables):
             count, touched = offered.agg(F.count("*"), F.collect_set(table.partition if prunable else F.lit(0))).first()
             if count:
                 stored = self.read(table).where(F.col(table.partition).isin(touched)) if prunable else self.read(table)
-                self.append(table, absent_from(offered, stored, table.key, count))
+                new = absent_from(offered, stored, table.key, count)
+                self.append(table, new.coalesce(1 + count // _ROWS_PER_FILE))
 
     def insert_row(self, table: Table, row: Mapping[str, object]) -> None:
         """Add one entry to a log table, unless the table has a key and holds the entry's already."""
