@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import signal
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
@@ -118,6 +119,8 @@ def _stream(arguments: argparse.Namespace) -> None:
     topics = KafkaTopics(spark, arguments.kafka) if arguments.kafka else FolderTopics(spark, arguments.topics)
     source = Dataset(spark, arguments.replay) if arguments.replay else topics
     job = StreamJob(spark, source, arguments.checkpoints, arguments.every)
+    if arguments.every:
+        signal.signal(signal.SIGTERM, lambda *_: job.request_stop())
 
     def run() -> None:
         with job:

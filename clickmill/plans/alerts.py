@@ -33,21 +33,25 @@ def run_trailing_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return trailing_event_counts(Dataset(spark, data_dir).clicks)
 
 
-def above_baseline(counts: DataFrame, minutes: int, sigmas: int) -> DataFrame:
-    """The rows whose ``events`` exceed their baseline's mean by more than ``sigmas`` sample deviations.
+def _spread(minutes: int) -> Column:
+    """The sample variance times ``minutes * (minutes - 1)``, which is a whole number."""
+    return wide("squares") * minutes - wide("total") * F.col("total")
 
-    A baseline of ``minutes`` counts is given by their sum, ``total``, and their sum of ``squares``.
-    """
-    spread = wide("squares") * minutes - wide("total") * F.col("total")
-    excess = wide("events") * minutes - F.col("total")
-    unusual = (excess > 0) & (excess * excess * (minutes - 1) > spread * (sigmas**2 * minutes))
-    return counts.where((F.col("total") > 0) & unusual).select(
-        "site_id",
-        "minute_start",
-        "events",
+
+def baseline_statistics(minutes: int) -> list[Column]:
+    """Mean and sample deviation of ``minutes`` counts, from their sum, ``total``, and their sum of ``squares``."""
+    return [
         (F.col("total") / minutes).alias("baseline_mean"),
-        F.sqrt(spread.cast("double") / (minutes * (minutes - 1))).alias("baseline_std"),
-    )
+        F.sqrt(_spread(minutes).cast("double") / (minutes * (minutes - 1))).alias("baseline_std"),
+    ]
+
+
+def above_baseline(counts: DataFrame, minutes: int, sigmas: int) -> DataFrame:
+    """The rows whose ``events`` exceed their baseline's mean by more than ``sigmas`` deviations."""
+    excess = wide("events") * minutes - F.col("total")
+    unusual = (excess > 0) & (excess * excess * (minutes - 1) > _spread(minutes) * (sigmas**2 * minutes))
+    alerts = counts.where((F.col("total") > 0) & unusual)
+    return alerts.select("site_id", "minute_start", "events", *baseline_statistics(minutes))
 
 
 def sigma_anomalies(clicks: DataFrame, minutes: int = BASELINE_MINUTES, sigmas: int = 3) -> DataFrame:

@@ -103,14 +103,13 @@ class Warehouse(EventTables):
             writer.insertInto(self.create(table))
 
     def insert_new(self, table: Table, rows: DataFrame) -> None:
-        """Add those rows, one per key, whose key is not stored yet. Doing so again changes nothing."""
+        """Add those rows, one per non-null key, whose key is not stored yet. Doing so again changes nothing."""
+        # Where the key fixes the partition, only the partitions of the offered rows can hold it.
+        scope = F.col(table.partition) if table.partition and table.time in table.key else F.lit("everywhere")
         with cached(_conformed(table, rows)) as offered:
-            # Where the key fixes the partition, only the partitions of the offered rows can hold it.
-            prunable = table.partition and table.time in table.key
-            count, touched = offered.agg(F.count("*"), F.collect_set(table.partition if prunable else F.lit(0))).first()
+            count, touched = offered.agg(F.count("*"), F.collect_set(scope)).first()
             if count:
-                stored = self.read(table).where(F.col(table.partition).isin(touched)) if prunable else self.read(table)
-                new = absent_from(offered, stored, table.key, count)
+                new = absent_from(offered, self.read(table).where(scope.isin(touched)), table.key, count)
                 self.append(table, new.coalesce(1 + count // _ROWS_PER_FILE))
 
     def insert_row(self, table: Table, row: Mapping[str, object]) -> None:

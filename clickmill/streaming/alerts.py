@@ -15,7 +15,7 @@ from clickmill.functions.times import MINUTE, micros
 from clickmill.model import CLICKS
 from clickmill.operators.filters import before, since
 from clickmill.operators.timelines import trailing_counts
-from clickmill.plans.alerts import BASELINE_MINUTES, SPIKE_WINDOW, above_baseline
+from clickmill.plans.alerts import BASELINE_MINUTES, SPIKE_WINDOW, above_baseline, baseline_statistics
 from clickmill.plans.windows import counts_per_minute
 from clickmill.session import cached
 from clickmill.sources.dataset import EXPORT_TIME, Dataset
@@ -31,7 +31,12 @@ ANOMALY_TOPIC = "anomalies"
 ALERT_RECORD = """log_offset bigint, alert_time timestamp, alert_type string, site_id bigint, event_count bigint,
     window_minutes double, severity string"""
 
-BASELINES = Table(ANALYTICS, "traffic_baselines", "site_id bigint, total bigint, squares decimal(38,0)", ("site_id",))
+BASELINES = Table(
+    ANALYTICS,
+    "traffic_baselines",
+    "site_id bigint, total bigint, squares decimal(38,0), baseline_mean double, baseline_std double",
+    ("site_id",),
+)
 BASELINE_ALERTS = Table(
     ANALYTICS,
     "baseline_alerts",
@@ -136,13 +141,13 @@ def run_stream_traffic_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_baselines(warehouse: Warehouse, clicks: DataFrame, as_of: datetime) -> None:
-    """Store each site's traffic in the 24 hours of whole minutes before ``as_of``, as sums and squares."""
+    """Store each site's usual clicks per minute, from the 24 hours of whole minutes before ``as_of``."""
     end = as_of.replace(second=0, microsecond=0)
     counts = counts_per_minute(before(since(clicks, end - BASELINE_MINUTES * MINUTE), end), "ts")
     baselines = counts.groupBy("site_id").agg(
         F.sum("events").alias("total"), F.sum(wide("events") * F.col("events")).alias("squares")
     )
-    warehouse.replace(BASELINES, baselines)
+    warehouse.replace(BASELINES, baselines.select("*", *baseline_statistics(BASELINE_MINUTES)))
 
 
 def start_baseline_alerts(job: StreamJob, warehouse: Warehouse, sigmas: int = 3) -> None:

@@ -34,7 +34,7 @@ _STATE_SETTINGS = {
 class StreamJob:
     """Start queries inside a ``with`` block; leaving the block waits for them.
 
-    With an ``interval`` the queries run until they are interrupted. Without one they take what has arrived
+    With an ``interval`` the queries run until :meth:`request_stop`. Without one they take what has arrived
     and stop. Either way, a new job on the same ``checkpoints`` folder carries on where this one ended.
 
     Windows run on the time of arrival. ``delay`` is how far the topic's partitions may be out of step.
@@ -54,6 +54,7 @@ class StreamJob:
         self.interval = interval
         self.delay = delay
         self.queries: list[StreamingQuery] = []
+        self._stop_requested = False
         identity = self.checkpoints.child("id").create()
         if not identity.names():
             identity.child(uuid4().hex[:12]).create()
@@ -114,6 +115,10 @@ class StreamJob:
 
         self.start(name, rows, write)
 
+    def request_stop(self) -> None:
+        """End the wait of the ``with`` block in good order. Safe to call from a signal handler or another thread."""
+        self._stop_requested = True
+
     def stop(self, patience: timedelta = MINUTE) -> None:
         """Let running micro-batches write their rows, then stop. One that takes too long is redone later."""
         deadline = time.monotonic() + patience.total_seconds()
@@ -128,8 +133,9 @@ class StreamJob:
 
     def __exit__(self, failure: type[BaseException] | None, *_: object) -> None:
         try:
-            # Every query is asked each time, so that the failure of any of them is raised promptly.
-            while failure is None and not all([query.awaitTermination(1) for query in self.queries]):
-                pass
+            while failure is None and not self._stop_requested:
+                # Every query is asked each time, so that the failure of any of them is raised promptly.
+                if all([query.awaitTermination(1) for query in self.queries]):
+                    break
         finally:
             self.stop()

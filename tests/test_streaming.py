@@ -226,6 +226,23 @@ def test_a_running_job_closes_an_idle_minute_when_the_clock_moves_on(feed, wareh
     assert not job.queries[0].isActive
 
 
+def test_a_job_asked_to_stop_first_writes_its_pending_rows(feed):
+    feed.send(CLICKS, message(1, "{}"))
+    written = []
+
+    def write(batch, _):
+        job.request_stop()
+        time.sleep(2)
+        written.append(batch.count())
+
+    with feed.job(interval=SECOND) as job:
+        job.start("counting", job.messages(CLICKS), write)
+    assert written == [1]
+    with feed.job() as job:
+        job.start("counting", job.messages(CLICKS), write)
+    assert written == [1]
+
+
 def test_published_records_keep_unknown_keys_and_hold_distributions_as_objects(feed):
     sent = payload(click(1, user_agent="ExampleBot", country="Aland"), extra='{"deep": [1.50, null]}')
     feed.send(CLICKS, message(1, sent), message(2, "[]"))
