@@ -64,8 +64,6 @@ def with_members(text: Column, members: Mapping[str, Column]) -> Column:
         joined = F.concat(F.left(original, F.length(original) - 1), F.lit(","), F.substr(added, F.lit(2)))
         return F.when(original.contains('"'), joined).otherwise(added)
 
-    return (
-        F.when(may_clash, extend(F.to_json(others)))
-        .when(text.endswith("}"), extend(text))
-        .otherwise(extend(F.btrim(text, F.lit(" \t\r\n"))))
-    )
+    trimmed = F.when(text.endswith("}"), text).otherwise(F.btrim(text, F.lit(" \t\r\n")))
+    # Spark cannot take apart an object with repeated keys deep inside. Coming last, the new members still win.
+    return F.when(may_clash, extend(F.coalesce(F.to_json(others), trimmed))).otherwise(extend(trimmed))

@@ -107,7 +107,7 @@ class Warehouse(EventTables):
         # Where the key fixes the partition, only the partitions of the offered rows can hold it.
         scope = F.col(table.partition) if table.partition and table.time in table.key else F.lit("everywhere")
         with cached(_conformed(table, rows)) as offered:
-            count, touched = offered.agg(F.count("*"), F.collect_set(scope)).first()
+            count, touched = offered.agg(F.count("*"), F.collect_set(scope.cast("string"))).first()
             if count:
                 new = absent_from(offered, self.read(table).where(scope.isin(touched)), table.key, count)
                 self.append(table, new.coalesce(1 + count // _ROWS_PER_FILE))
@@ -132,7 +132,7 @@ class Warehouse(EventTables):
                 stored = self.read(table).where(F.col(table.partition).isin(touched))
                 self.replace(table, merge_rows(stored, changes, table.key, update), touched)
 
-    def replace(self, table: Table, rows: DataFrame, partitions: Sequence[object] | None = None) -> None:
+    def replace(self, table: Table, rows: DataFrame, partitions: Sequence[str] | None = None) -> None:
         """Make ``rows`` the content of the table, or of just the given partitions."""
         name = self.create(table)
         version = self._folder(table).child(f"version-{uuid4().hex}")
@@ -144,7 +144,7 @@ class Warehouse(EventTables):
 
         known = set(self.partitions(table))
         written = {folder.removeprefix(f"{table.partition}=") for folder in version.names()}
-        emptied = (known if partitions is None else known & set(map(str, partitions))) - written
+        emptied = (known if partitions is None else known & set(partitions)) - written
         # An emptied partition is kept. Were it dropped, a late row would bring back its former folder.
         for value in emptied:
             version.child(f"{table.partition}={value}").create()
@@ -185,9 +185,9 @@ class Warehouse(EventTables):
         return [f"{home.path}/{folder}" for folder in filled if folder not in live]
 
 
-def partitions_of(table: Table, rows: DataFrame) -> list[object]:
-    """The days or months of the table that ``rows`` fall into."""
-    return [value for (value,) in rows.select(_partition_value(table)).distinct().collect()]
+def partitions_of(table: Table, rows: DataFrame) -> list[str]:
+    """The days or months of the table that ``rows`` fall into; as text, since Python's dates end with 9999."""
+    return [value for (value,) in rows.select(_partition_value(table).cast("string")).distinct().collect()]
 
 
 def _partition_value(table: Table) -> Column:

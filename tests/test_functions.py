@@ -131,3 +131,9 @@ def test_added_members_replace_their_namesakes_and_leave_the_rest(evaluate):
     for text, extended in evaluate(with_members(F.col("x"), {"flag": F.lit(True)}), texts).items():
         assert json.loads(extended) == {**json.loads(text), "flag": True}
         assert [key for key, _ in json.loads(extended, object_pairs_hook=list)].count("flag") == 1
+
+
+def test_added_members_lose_nothing_of_an_object_with_repeated_keys(evaluate):
+    text = '{"flag": 1, "deep": {"a": 1, "a": 2}, "last": 3}'
+    extended = evaluate(with_members(F.col("x"), {"flag": F.lit(True)}), [text])[text]
+    assert json.loads(extended) == {"flag": True, "deep": {"a": 2}, "last": 3}

@@ -180,6 +180,17 @@ def test_a_fast_clock_makes_no_other_click_late_and_drops_are_reported(feed, war
     assert tuples_of(warehouse.read(deduplication.DROPPED_CLICKS).drop("delivery")) == [(0, 1, 1), (1, 0, 1)]
 
 
+def test_clocks_at_the_ends_of_the_calendar_block_no_stream(feed, warehouse):
+    times = ['"0001-01-01T00:00:00+09:00"', '"9999-12-31T23:59:59-09:00"', f'"{NOW.isoformat()}"']
+    feed.send(CLICKS, *(message(number, payload(click(number), timestamp=text)) for number, text in enumerate(times)))
+    with feed.job() as job:
+        ingest.start_ingest(job, warehouse, [CLICKS], click_drift=DAY)
+        upserts.start_metrics_upsert(job, warehouse)
+        deduplication.start_deduplicated_counts(job, warehouse)
+    written = (warehouse.clicks, upserts.click_metrics(warehouse), deduplication.deduplicated_counts(warehouse))
+    assert [rows.count() for rows in written] == [3, 2, 2]
+
+
 def test_a_conversion_waits_for_a_signup_that_arrives_a_year_later(feed, warehouse):
     feed.send(CONVERSIONS, message(1, payload(conversion(1, "a", ts=at(seconds=600)))))
     feed.run(signups.start_signup_conversions, warehouse)
