@@ -57,7 +57,10 @@ def above_baseline(counts: DataFrame, minutes: int, sigmas: int) -> DataFrame:
 def sigma_anomalies(clicks: DataFrame, minutes: int = BASELINE_MINUTES, sigmas: int = 3) -> DataFrame:
     """The minutes in which a site stood out from its ``minutes`` before, empty ones counting as 0."""
     counts = clicks.groupBy("site_id", period_number("ts", MINUTE).alias("minute")).agg(F.count("*").alias("events"))
-    timeline = Window.partitionBy("site_id").orderBy("minute")
+    # A site's timeline is judged in blocks. Each minute is also lent to the next block, as history.
+    own_block = F.floor(F.col("minute") / minutes)
+    blocks = counts.withColumn("block", F.explode(F.array(own_block, own_block + 1)))
+    timeline = Window.partitionBy("site_id", "block").orderBy("minute")
 
     def over_history(value: Column) -> Column:
         # A difference of two running sums, as Spark would add up a sliding frame anew for every row.
@@ -65,12 +68,12 @@ def sigma_anomalies(clicks: DataFrame, minutes: int = BASELINE_MINUTES, sigmas:
         too_old = F.sum(value).over(timeline.rangeBetween(Window.unboundedPreceding, -minutes - 1))
         return until_now - or_zero(too_old)
 
-    with_history = counts.withColumns({
+    with_history = blocks.withColumns({
         "minute_start": F.timestamp_seconds(F.col("minute") * 60),
         "total": over_history(F.col("events")),
         "squares": over_history(wide("events") * F.col("events")),
     })
-    return above_baseline(with_history, minutes, sigmas)
+    return above_baseline(with_history.where(F.col("block") == own_block), minutes, sigmas)
 
 
 def run_sigma_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

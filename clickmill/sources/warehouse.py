@@ -24,7 +24,7 @@ from clickmill.sources.dataset import EventTables
 from clickmill.sources.folders import Folder, work_folder
 from clickmill.sources.tables import ANALYTICS, EVENTS, NAMESPACES, SITES, Table
 
-_ROWS_PER_FILE = 100_000
+_MIN_TASK_ROWS = 10_000
 _PARTITION_TYPES = {"event_date": "date", "event_month": "string"}
 _PARTITION_VALUES = {"event_date": utc_date, "event_month": utc_month}
 
@@ -97,9 +97,15 @@ class Warehouse(EventTables):
         listed = self.spark.sql(f"SHOW PARTITIONS {self.create(table)}").collect()
         return [row.partition.removeprefix(f"{table.partition}=") for row in listed]
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows. Columns that they lack are null, and columns that the table lacks are left out."""
-        with _writer(table, rows) as writer:
+    def append(self, table: Table, rows: DataFrame, batch_size: int | None = None) -> None:
+        """Add rows. Columns that they lack are null, and columns that the table lacks are left out.
+
+        History is first gathered by day. A micro-batch, of ``batch_size`` rows, falls on a day or two and
+        would only pile up, so it is written by the tasks that hold it.
+        """
+        rows = _conformed(table, rows)
+        placed = _by_day(table, rows) if batch_size is None else rows.coalesce(1 + batch_size // _MIN_TASK_ROWS)
+        with _writer(table, placed) as writer:
             writer.insertInto(self.create(table))
 
     def insert_new(self, table: Table, rows: DataFrame) -> None:
@@ -110,7 +116,7 @@ class Warehouse(EventTables):
             count, touched = offered.agg(F.count("*"), F.collect_set(scope.cast("string"))).first()
             if count:
                 new = absent_from(offered, self.read(table).where(scope.isin(touched)), table.key, count)
-                self.append(table, new.coalesce(1 + count // _ROWS_PER_FILE))
+                self.append(table, new, batch_size=count)
 
     def insert_row(self, table: Table, row: Mapping[str, object]) -> None:
         """Add one entry to a log table, unless the table has a key and holds the entry's already."""
@@ -136,7 +142,7 @@ class Warehouse(EventTables):
         """Make ``rows`` the content of the table, or of just the given partitions."""
         name = self.create(table)
         version = self._folder(table).child(f"version-{uuid4().hex}")
-        with _writer(table, rows) as writer:
+        with _writer(table, _by_day(table, _conformed(table, rows))) as writer:
             writer.parquet(version.path, partitionBy=table.partition)
         if not table.partition:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(version)}")
@@ -209,12 +215,11 @@ def _conformed(table: Table, rows: DataFrame) -> DataFrame:
     return rows.select("*", _partition_value(table)) if table.partition else rows
 
 
-def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
-    """Gather each day's rows into few files, in time order. Spark splits a large day over several tasks."""
+def _by_day(table: Table, rows: DataFrame) -> DataFrame:
+    """Gather each day's rows, so that they make few files. Spark splits a large day over several tasks."""
     if not table.partition:
         return rows
-    by_day = rows.withColumn("_day", utc_date(table.time)).hint("rebalance", "_day").drop("_day")
-    return by_day.sortWithinPartitions(table.partition, table.time)
+    return rows.withColumn("_day", utc_date(table.time)).hint("rebalance", "_day").drop("_day")
 
 
 @contextmanager
@@ -224,5 +229,6 @@ def _writer(table: Table, rows: DataFrame) -> Iterator[DataFrameWriter]:
     if table.partition:
         # Opening a file per day takes its time however few the rows, so small days are not all left to one task.
         settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "32KB"
+        rows = rows.sortWithinPartitions(table.partition, table.time)
     with default_settings(rows.sparkSession, settings):
-        yield _laid_out(table, _conformed(table, rows)).write
+        yield rows.write

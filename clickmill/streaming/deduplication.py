@@ -54,7 +54,7 @@ def count_batch(warehouse: Warehouse, clicks: DataFrame, delivery: str) -> None:
                 partial(warehouse.insert_new, _COUNT_INCREMENTS, increments),
                 partial(warehouse.insert_row, DROPPED_CLICKS, drops),
             ])
-            warehouse.append(_SEEN_EVENTS, new)
+            warehouse.append(_SEEN_EVENTS, new, batch_size=kept)
 
 
 def start_deduplicated_counts(
