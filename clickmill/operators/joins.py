@@ -26,18 +26,26 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
-def lookup(facts: DataFrame, details: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def _is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a key is one of those, at most ``1 / HOT_SHARE``, that a sketch finds frequent among ``rows``."""
+    # Hashes stand in for the keys, which may be personal data and would be printed in the query plan.
+    digest, most = f"xxhash64({', '.join(keys)})", round(1 / HOT_SHARE)
+    size, commonest = rows.selectExpr("count(*)", f"approx_top_k({digest}, {most}, {20 * most})").first()
+    frequent = [str(key) for key, count in commonest if count >= max(HOT_SHARE * size, SALTS)]
+    return F.expr(f"{digest} IN ({', '.join(frequent)})") if frequent else F.lit(False)
+
+
+def lookup(facts: DataFrame, details: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join many ``facts`` to at most one row of ``details`` each, as an inner, left or semi join.
 
-    One pass over the key finds its frequent values, of which there are at most ``1 / HOT_SHARE``.
-    Their facts are salted and their details repeated for every salt. Other keys join as they are.
+    One pass over the key finds its frequent values. Their facts are salted and their details repeated
+    for every salt. Other keys join as they are.
     """
-    # Hashes stand in for the keys, which may be personal data and would be printed in the query plan.
-    (frequent,) = facts.select(F.xxhash64(key).alias("hash")).freqItems(["hash"], HOT_SHARE).first()
-    is_hot = F.expr(f"xxhash64({key}) IN ({', '.join(map(str, frequent))})") if frequent else F.lit(False)
+    keys = [key] if isinstance(key, str) else list(key)
+    is_hot = _is_hot(facts, keys)
     salted = facts.withColumn("_salt", F.when(is_hot, salt(*facts.columns)).otherwise(0))
     repeated = details.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))))
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def with_group_minimum(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:

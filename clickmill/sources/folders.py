@@ -40,6 +40,16 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def write(self, name: str, content: bytes) -> str:
+        """Add a small file that does not exist yet, and give its path."""
+        file = self.child(name)
+        stream = self._files.create(file._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return file.path
+
     def move_to(self, target: Folder) -> None:
         self._files.mkdirs(target._path.getParent())
         if not self._files.rename(self._path, target._path):
@@ -79,7 +89,8 @@ def work_folder(spark: SparkSession, label: str) -> WorkFolder:
     return WorkFolder(spark, shared, label)
 
 
-def _stored_in(folder: Folder, rows: DataFrame) -> DataFrame:
+def stored_in(folder: Folder, rows: DataFrame) -> DataFrame:
+    """Write ``rows`` below the folder and read them from there."""
     path = f"{folder.path}/data"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -87,7 +98,7 @@ def _stored_in(folder: Folder, rows: DataFrame) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, which cuts their lineage and outlives lost executors."""
-    return _stored_in(work_folder(rows.sparkSession, "rows"), rows)
+    return stored_in(work_folder(rows.sparkSession, "rows"), rows)
 
 
 @contextmanager
@@ -95,6 +106,6 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """:func:`materialize` for the length of the block, as a job that runs for months needs it."""
     folder = work_folder(rows.sparkSession, "rows")
     try:
-        yield _stored_in(folder, rows)
+        yield stored_in(folder, rows)
     finally:
         folder.discard()
