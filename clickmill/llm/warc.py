@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from clickmill.llm import corpus
 from clickmill.llm.arrays import as_columns, rows_of
 from clickmill.llm.files import create_file, new_folder, open_file
-from clickmill.llm.runtime import map_batches, partitions_for, store
+from clickmill.llm.runtime import Scratch, map_batches, partitions_for, store
 from clickmill.llm.warc_format import (
     Damaged,
     Segment,
@@ -87,7 +87,7 @@ def _page_records(page: tuple, date: str, layout: Layout) -> Iterator[bytes]:
         "Content-Type": "application/http; msgtype=response",
         "Page-ID": page_id,
     }
-    if original not in (None, record):
+    if original:
         revisit = {"WARC-Type": "revisit", "WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": _urn(original)}
         yield format_record(fields | revisit, _HTTP_HEAD)
         return
@@ -105,6 +105,15 @@ def _page_records(page: tuple, date: str, layout: Layout) -> Iterator[bytes]:
         yield format_record(continuation, block[start : start + size])
 
 
+def _revisits(records: DataFrame) -> DataFrame:
+    """``(record, original)`` for each of the records whose payload another one of them will hold."""
+    with Scratch() as scratch:
+        digests = scratch.store(records.select("record", "page_id", "digest").distinct())
+        original = F.max(F.struct("page_id", "record"))["record"].alias("original")
+        shared = digests.groupBy("digest").agg(original, F.count("*").alias("copies")).where("copies > 1")
+        return store(lookup(digests, shared, "digest").where("record != original").select("record", "original"))
+
+
 def write_archives(
     pages: DataFrame, folder: str, captured_at: datetime, revisit_from_bytes: int = 1000, layout: Layout = Layout()
 ) -> DataFrame:
@@ -126,16 +135,10 @@ def write_archives(
         .withColumn("digest", F.sha1("payload"))
         .withColumn("record", F.md5(F.to_json(F.struct("page_id", "url", "digest"))))
     )
-    originals = (
-        records.where(F.length("payload") >= revisit_from_bytes)
-        .groupBy("digest")
-        .agg(F.max(F.struct("page_id", "record"))["record"].alias("original"), F.count("*").alias("copies"))
-        .where("copies > 1")
-    )
+    revisits = _revisits(records.where(F.length("payload") >= revisit_from_bytes))
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        distinct = (page for page, _ in groupby(rows_of(batches)))
-        plain = chain.from_iterable(_page_records(page, date, layout) for page in distinct)
+        plain = chain.from_iterable(_page_records(page, date, layout) for page in rows_of(batches))
         members = (zlib.compress(record, layout.level, wbits=31) for record in plain)
         for number, first in zip(count(), members):
             path = f"{folder}/pages-{TaskContext.get().partitionId():06d}-{number:04d}.warc.gz"
@@ -145,7 +148,7 @@ def write_archives(
                     size += stream.write(member)
             yield [[path], [size]]
 
-    ordered = lookup(records, originals, "digest", "left").sortWithinPartitions("page_id", "record")
+    ordered = records.dropDuplicates(["record"]).join(revisits, "record", "left").sortWithinPartitions("record")
     columns = ordered.select("record", "original", "page_id", "url", "digest", "payload")
     return store(map_batches(columns, write_files, "path string, n_bytes long"))
 
