@@ -13,15 +13,19 @@ from pyspark.sql import SparkSession
 
 from clickmill.catalog import ready_made_queries
 from clickmill.model import CLICKS
-from clickmill.plans import dashboards, maintenance, rollups, scores, users
+from clickmill.plans import dashboards, erasure, maintenance, rollups, schemas, scores, users
+from clickmill.plans.sessions import backfill_session_windows
+from clickmill.plans.windows import backfill_events_per_minute
 from clickmill.session import build_session
 from clickmill.sources.database import Database
-from clickmill.sources.dataset import Dataset
+from clickmill.sources.dataset import Dataset, EventTables
+from clickmill.sources.folders import Folder
+from clickmill.sources.replay import Replay
 from clickmill.sources.tables import EVENTS, SITES
 from clickmill.sources.topics import FolderTopics, KafkaTopics, TopicSink
 from clickmill.sources.warehouse import Warehouse
 from clickmill.streaming import alerts, analytics, deduplication, export, ingest, sessions, signups, upserts, windows
-from clickmill.streaming.job import END_OF_TIME, StreamJob
+from clickmill.streaming.job import StreamJob
 
 
 @dataclass(frozen=True)
@@ -31,13 +35,18 @@ class _Wiring:
     job: StreamJob
     warehouse: Warehouse
     topics: TopicSink
-    click_drift: timedelta | None
+
+    @property
+    def database(self) -> Database:
+        return Database.configured(self.job.spark)
 
 
 STREAMS: dict[str, Callable[[_Wiring], None]] = {
-    "ingest": lambda to: ingest.start_ingest(to.job, to.warehouse, click_drift=to.click_drift),
+    "ingest": lambda to: ingest.start_ingest(to.job, to.warehouse),
     "analytics": lambda to: analytics.start_analytics(to.job, to.topics),
-    "export": lambda to: export.start_export(to.job, Database.configured(to.job.spark), to.warehouse),
+    "export": lambda to: export.start_export(to.job, to.database, to.warehouse),
+    "database-ingest": lambda to: export.start_database_loader(to.job, to.database, to.warehouse),
+    "database-metrics": lambda to: export.start_database_metrics(to.job, to.database, to.warehouse),
     "events-per-minute": lambda to: windows.start_events_per_minute(to.job, to.warehouse),
     "active-sessions": lambda to: windows.start_active_sessions(to.job, to.warehouse),
     "session-windows": lambda to: sessions.start_session_windows(to.job, to.warehouse),
@@ -48,17 +57,19 @@ STREAMS: dict[str, Callable[[_Wiring], None]] = {
 }
 
 
-def _refresh_profiles(warehouse: Warehouse, as_of: datetime) -> None:
-    users.store_profiles(warehouse, users.user_profiles(warehouse, scores.user_risk_score(warehouse)), as_of)
+def _refresh_profiles(tables: EventTables, warehouse: Warehouse, as_of: datetime) -> None:
+    users.store_profiles(warehouse, users.user_profiles(tables, scores.user_risk_score(tables)), as_of)
 
 
-REFRESHES: dict[str, Callable[[Warehouse, datetime], object]] = {
-    "views": lambda warehouse, as_of: dashboards.refresh_views(warehouse, warehouse, as_of),
-    "dashboards": lambda warehouse, as_of: dashboards.refresh_dashboards(warehouse, warehouse, as_of),
-    "metrics": lambda warehouse, _: rollups.refresh_metrics(warehouse, warehouse),
-    "summaries": lambda warehouse, _: maintenance.write_summaries(warehouse, warehouse),
+REFRESHES: dict[str, Callable[[EventTables, Warehouse, datetime], object]] = {
+    "views": dashboards.refresh_views,
+    "dashboards": dashboards.refresh_dashboards,
+    "metrics": lambda tables, warehouse, _: rollups.refresh_metrics(tables, warehouse),
+    "summaries": lambda tables, warehouse, _: maintenance.write_summaries(tables, warehouse),
     "profiles": _refresh_profiles,
-    "baselines": lambda warehouse, as_of: alerts.store_baselines(warehouse, warehouse.clicks, as_of),
+    "baselines": lambda tables, warehouse, as_of: alerts.store_baselines(warehouse, tables.clicks, as_of),
+    "past-minutes": lambda tables, warehouse, _: backfill_events_per_minute(tables.clicks, warehouse),
+    "past-sessions": lambda tables, warehouse, _: backfill_session_windows(tables.clicks, warehouse),
 }
 
 
@@ -71,12 +82,13 @@ def _seconds(text: str) -> timedelta:
     return timedelta(seconds=int(text))
 
 
-def _days(text: str) -> timedelta:
-    return timedelta(days=int(text))
+def _pair(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
 
 
 def _session(arguments: argparse.Namespace, defaults: dict[str, str] | None = None) -> SparkSession:
-    return build_session(arguments.master, {**(defaults or {}), **dict(pair.split("=", 1) for pair in arguments.conf)})
+    return build_session(arguments.master, {**(defaults or {}), **dict(arguments.conf)})
 
 
 def _warehouse(arguments: argparse.Namespace) -> Warehouse:
@@ -110,48 +122,69 @@ def _init(arguments: argparse.Namespace) -> None:
         warehouse.insert_new(SITES, data.sites)
         maintenance.load_sites(warehouse, data.site_feed)
         maintenance.import_history(data, warehouse)
+    if arguments.database:
+        export.copy_to_database(warehouse, Database.configured(warehouse.spark))
+
+
+def _topics(spark: SparkSession, arguments: argparse.Namespace) -> KafkaTopics | FolderTopics:
+    options = dict(arguments.topic_option)
+    if arguments.kafka:
+        return KafkaTopics(spark, arguments.kafka, options, arguments.start_offsets or "latest", arguments.batch_limit)
+    if arguments.start_offsets or arguments.batch_limit and not arguments.replay:
+        raise SystemExit("folder topics are read from their start; bound them with --topic-option maxFilesPerTrigger=N")
+    return FolderTopics(spark, arguments.topics, options)
 
 
 def _stream(arguments: argparse.Namespace) -> None:
     """Run streaming jobs, continuously or until they have caught up."""
     warehouse = _warehouse(arguments)
     spark = warehouse.spark
-    topics = KafkaTopics(spark, arguments.kafka) if arguments.kafka else FolderTopics(spark, arguments.topics)
-    source = Dataset(spark, arguments.replay) if arguments.replay else topics
-    job = StreamJob(spark, source, arguments.checkpoints, arguments.every)
-    if arguments.every:
-        signal.signal(signal.SIGTERM, lambda *_: job.request_stop())
-
-    def run() -> None:
-        with job:
-            for name in arguments.jobs:
-                STREAMS[name](_Wiring(job, warehouse, topics, arguments.click_drift))
-
-    run()
-    if arguments.close:
-        job.advance_clock(END_OF_TIME)
-        run()
+    source = topics = _topics(spark, arguments)
+    if arguments.replay:
+        source = Replay(Dataset(spark, arguments.replay), f"{arguments.checkpoints}/replay", arguments.batch_limit)
+    with StreamJob(spark, source, arguments.checkpoints, arguments.every, arguments.delay, arguments.close) as job:
+        if arguments.every:
+            signal.signal(signal.SIGTERM, lambda *_: job.request_stop())
+        for name in arguments.jobs:
+            STREAMS[name](_Wiring(job, warehouse, topics))
 
 
 def _refresh(arguments: argparse.Namespace) -> None:
-    """Recompute derived tables from the warehouse's events."""
+    """Recompute derived tables from the events in the warehouse or the database."""
     warehouse, as_of = _warehouse(arguments), arguments.as_of or datetime.now(timezone.utc)
+    tables = Database.configured(warehouse.spark) if arguments.database else warehouse
     for name in arguments.targets:
-        REFRESHES[name](warehouse, as_of)
+        REFRESHES[name](tables, warehouse, as_of)
+
+
+def _print_retired(warehouse: Warehouse) -> None:
+    for folder in warehouse.retired_folders():
+        print(folder)
 
 
 def _expire(arguments: argparse.Namespace) -> None:
     """Take old clicks out of the warehouse, and print the folders that its tables no longer read."""
     warehouse, as_of = _warehouse(arguments), arguments.as_of or datetime.now(timezone.utc)
     maintenance.apply_retention(warehouse, EVENTS[CLICKS], as_of, arguments.days)
-    for folder in warehouse.retired_folders():
-        print(folder)
+    _print_retired(warehouse)
+
+
+def _erase(arguments: argparse.Namespace) -> None:
+    """Take users who refused data processing out of the event tables, and print the folders no longer read."""
+    warehouse = _warehouse(arguments)
+    erasure.erase_unconsented_users(warehouse)
+    _print_retired(warehouse)
+
+
+def _schemas(arguments: argparse.Namespace) -> None:
+    """Publish the Avro schema documents of the three topics."""
+    schemas.publish_schemas(Folder(_session(arguments), arguments.registry))
 
 
 def _parser() -> argparse.ArgumentParser:
     spark = argparse.ArgumentParser(add_help=False)
     spark.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-    spark.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+    spark.add_argument("--conf", action="append", type=_pair, default=[], metavar="KEY=VALUE", help="a Spark setting")
     stored = argparse.ArgumentParser(add_help=False, parents=[spark])
     stored.add_argument("--warehouse", required=True, metavar="DIR", help="where the tables are kept")
     stored.add_argument("--prefix", default="", help="a prefix for the warehouse's namespaces")
@@ -173,13 +206,20 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--data", required=True, metavar="DIR", help="the export to read")
     query.add_argument("--output", metavar="DIR", help="write the result to this new folder instead of showing it")
 
-    command("init", _init, stored).add_argument("--data", metavar="DIR", help="the export to start from")
+    init = command("init", _init, stored)
+    init.add_argument("--data", metavar="DIR", help="the export to start from")
+    init.add_argument("--database", action="store_true", help="also copy the sites and events to the database")
 
     stream = command("stream", _stream, stored)
     stream.add_argument("jobs", nargs="+", choices=STREAMS)
     stream.add_argument("--checkpoints", required=True, metavar="DIR", help="where the jobs keep their progress")
     stream.add_argument("--replay", metavar="DIR", help="read the archived topics of an export instead")
-    stream.add_argument("--click-drift", type=_days, metavar="DAYS", help="how far a resent click's time can move")
+    stream.add_argument("--start-offsets", metavar="WHERE", help="earliest, latest or JSON: where a new job begins")
+    stream.add_argument("--batch-limit", type=int, metavar="MESSAGES", help="the most that a micro-batch takes")
+    stream.add_argument("--delay", type=_seconds, default="60", metavar="SECONDS", help="how long a window waits")
+    stream.add_argument(
+        "--topic-option", action="append", type=_pair, default=[], metavar="KEY=VALUE", help="an option of the source"
+    )
     topics = stream.add_mutually_exclusive_group(required=True)
     topics.add_argument("--kafka", metavar="SERVERS", help="the brokers that hold the topics")
     topics.add_argument("--topics", metavar="DIR", help="a folder that holds the topics")
@@ -187,7 +227,12 @@ def _parser() -> argparse.ArgumentParser:
     pace.add_argument("--every", type=_seconds, metavar="SECONDS", help="keep running, with a micro-batch this often")
     pace.add_argument("--close", action="store_true", help="the topics have ended for good: close all windows")
 
-    command("refresh", _refresh, stored, timed).add_argument("targets", nargs="+", choices=REFRESHES)
+    refresh = command("refresh", _refresh, stored, timed)
+    refresh.add_argument("targets", nargs="+", choices=REFRESHES)
+    refresh.add_argument("--database", action="store_true", help="read the events from the database")
+
+    command("erase", _erase, stored)
+    command("schemas", _schemas, spark).add_argument("--registry", required=True, metavar="DIR", help="where they go")
 
     expire = command("expire", _expire, stored, timed)
     expire.add_argument("--days", type=int, default=maintenance.RETENTION_DAYS, help="how long clicks are kept")

@@ -95,7 +95,7 @@ def misfits(fields: Sequence[AvroField]) -> Column:
             problems.append(f"IF(`{name}` NOT IN {symbols!r}, '{name}:symbol', NULL)")
         if data_type == "map":
             problems.append(f"IF(exists(map_values(`{name}`), value -> value IS NULL), '{name}:type', NULL)")
-    return F.expr(f"concat_ws(',', {', '.join(problems)})")
+    return F.concat_ws(",", *map(F.expr, problems))
 
 
 def encode_record(fields: Sequence[AvroField]) -> Column:

@@ -43,6 +43,16 @@ def parse_object(text: Column, members: Mapping[str, str] | None = None) -> Colu
     return F.transform(F.array(parsed), middle_item)[0]
 
 
+def parse_strings(text: Column) -> Column:
+    """If ``text`` is exactly one JSON object whose values are all strings, a map of them; else null."""
+
+    def if_all_strings(members: Column) -> Column:
+        is_string = F.forall(F.map_values(members), lambda value: F.schema_of_variant(value).eqNullSafe("STRING"))
+        return F.when(is_string, members.cast("map<string,string>"))
+
+    return F.transform(F.array(parse_object(text)), if_all_strings)[0]
+
+
 def json_record(*columns: Column | str) -> Column:
     """The columns as one JSON object, with explicit nulls and timestamps at full precision."""
     return F.to_json(F.struct(*columns), LOSSLESS)

@@ -28,11 +28,21 @@ def wide(count: Column | str) -> Column:
     return _column(count).cast("decimal(38,0)")
 
 
+def finite(value: Column | str) -> Column:
+    """The double, or null if it is NaN or infinite."""
+    return F.when(F.abs(value) < float("inf"), _column(value))
+
+
 def as_written(value: Column | str) -> Column:
     """A double as the decimal that it prints as. NaN, infinities and sizes from 10^15 give null."""
     return _column(value).try_cast("decimal(30,15)")
 
 
+def outsized(value: Column | str) -> Column:
+    """The finite doubles that are too large for :func:`as_written`, and null for all others."""
+    return F.when(F.abs(value) >= 1e15, finite(value))
+
+
 def percent(part: Column | str, whole: Column | str) -> Column:
     """``100 * part / whole``, or null where ``whole`` is 0."""
     return F.try_divide(_column(part).cast("double") * 100, _column(whole).cast("double"))
@@ -48,6 +58,12 @@ def rounded_ratio(total: Column | str, count: Column | str) -> Column:
     return F.round(thousandths * thousandth, 2).cast(MONEY)
 
 
+def rounded_mean(written: Column, large: Column, count: Column) -> Column:
+    """The mean to two places of ``count`` doubles, from the sums of their ``as_written`` and ``outsized`` parts."""
+    rounded = F.round(F.try_divide(or_zero(written).cast("double") + large, count), 2)
+    return F.when(large != 0, rounded).otherwise(rounded_ratio(or_zero(written), count).cast("double"))
+
+
 def rounded_percent(part: Column | str, whole: Column | str) -> Column:
     """``100 * part / whole`` to two places, halves up; null where ``whole`` is 0."""
     return rounded_ratio(_column(part) * 100, whole).cast("double")

@@ -26,7 +26,8 @@ class Field:
     """A message key, with the column that stores it and that column's constraints.
 
     ``format`` is ``uuid``, ``ip`` or ``object`` (a JSON object of strings, stored as text).
-    ``default`` is the JSON text that is stored when a message lacks the key.
+    ``default`` is the JSON text that is stored when a message lacks the key. ``message_default`` is one
+    that the message schema has and the table does not.
     """
 
     name: str
@@ -36,6 +37,7 @@ class Field:
     format: str | None = None
     symbols: tuple[str, ...] = ()
     default: str | None = None
+    message_default: str | None = None
 
     @property
     def key(self) -> str:
@@ -73,6 +75,11 @@ class EventKind:
     def message_fields(self) -> tuple[Field, ...]:
         return (*self.fields, SCHEMA_VERSION)
 
+    @property
+    def message_defaults(self) -> dict[str, str]:
+        """The JSON text that each absent key of a message stands for, where that is not null."""
+        return {field.key: text for field in self.message_fields if (text := field.message_default or field.default)}
+
     @property
     def columns(self) -> list[str]:
         return [*(field.name for field in self.fields), "created_at"]
@@ -159,7 +166,7 @@ CONVERSIONS = EventKind(
         Field("payment_method", max_length=20, symbols=PAYMENT_METHODS),
         Field("funnel_stage", max_length=50, symbols=FUNNEL_STAGES),
         Field("time_to_convert", "int"),
-        Field("previous_visits", "int"),
+        Field("previous_visits", "int", message_default="0"),
         Field("transaction_hash"),
         Field("discount_code"),
         Field("referrer_user_id"),
@@ -181,3 +188,4 @@ SITE_SCHEMA = ", ".join(f"{field.name} {field.type}" for field in SITE_FIELDS)
 
 MESSAGE_SCHEMA = "log_offset bigint, received_at timestamp, message_key string, payload string"
 FRAME_SCHEMA = "log_offset bigint, received_at timestamp, message_key string, frame binary"
+FRAUD_CASE_SCHEMA = "case_id bigint, user_id string, opened_at timestamp, reported_by string, outcome string"

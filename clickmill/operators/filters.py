@@ -5,6 +5,8 @@ Spark cannot know that a partition column follows from the event time, so it is
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -33,3 +35,17 @@ def before(rows: DataFrame, end: datetime, time: str = "ts") -> DataFrame:
     for column, value in _partitions_at(rows, end).items():
         wanted &= F.col(column) <= F.lit(value)
     return rows.where(wanted)
+
+
+def newest_partitions(rows: DataFrame, suffice: Callable[[DataFrame], bool]) -> DataFrame:
+    """The rows of a stored table's latest 2, 8, 32 ... days or months, as soon as these ``suffice``; else all."""
+    for column in ("event_date", "event_month"):
+        if column in rows.columns:
+            folders = (re.search(rf"/{column}=([-+\w]+)/", file) for file in rows.inputFiles())
+            values = sorted({folder[1] for folder in folders if folder}, key=lambda value: (len(value), value))
+            count = 2
+            while count < len(values):
+                if suffice(recent := rows.where(F.col(column) >= values[-count])):
+                    return recent
+                count *= 4
+    return rows

@@ -10,7 +10,6 @@ from pyspark.sql.types import ArrayType
 
 from clickmill.functions.json_text import LOSSLESS
 from clickmill.functions.numbers import or_zero
-from clickmill.sources.folders import materialize
 
 # The setting for how many rows a piece of an ordered group holds at least, on average.
 PIECE_ROWS_SETTING = "spark.clickmill.minPieceRows"
@@ -109,9 +108,12 @@ def running_totals(
 
 
 def ranked(rows: DataFrame, measure: str, ties: Sequence[str]) -> DataFrame:
-    """All rows with a leading ``rank``, from 1 by ``measure`` descending and then ``ties`` ascending."""
-    stored = materialize(rows).withColumn("_descending", -F.col(measure))
-    numbered = running_totals(stored, [], ["_descending", *ties], {"rank": F.lit(1)})
+    """All rows with a leading ``rank``, from 1 by ``measure`` descending and then ``ties`` ascending.
+
+    Nothing is stored, so the result follows its sources like any other view.
+    """
+    ordered = rows.withColumn("_descending", -F.col(measure))
+    numbered = running_totals(ordered, [], ["_descending", *ties], {"rank": F.lit(1)})
     return numbered.select(F.col("rank").cast("int"), *rows.columns).orderBy("rank")
 
 

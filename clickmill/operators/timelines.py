@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmill.functions.times import HOUR, micros, micros_between, period_start
+from clickmill.operators.filters import newest_partitions
 from clickmill.operators.ordering import running_totals
 
 
@@ -21,16 +22,20 @@ def in_windows(rows: DataFrame, time: str, minutes: Sequence[int]) -> DataFrame:
     })
 
 
-def trailing_counts(events: DataFrame, key: str, time: str, tie: str, span: timedelta) -> DataFrame:
+def trailing_counts(
+    events: DataFrame, key: str, time: str, tie: str, span: timedelta, flags: Sequence[str] = ()
+) -> DataFrame:
     """Add ``event_count``: the key's events up to this one, by time and ``tie``, younger than ``span``.
 
     Each event counts +1 when it happens and -1 when it expires. That turns a sliding window into a
     running total, which splits over tasks even if a whole flood shares one instant.
+    For each of ``flags``, a boolean column, ``<flag>_count`` counts those of the events that have it.
     """
     steps = events.select("*", F.explode(F.lit([1, -1])).alias("_step")).withColumn(
         "_due", F.unix_micros(time) + F.when(F.col("_step") < 0, micros(span)).otherwise(0)
     )
-    counted = running_totals(steps, [key], ["_due", "_step", tie], {"event_count": F.col("_step")})
+    counts = {"event_count": F.col("_step"), **{f"{flag}_count": F.expr(f"IF({flag}, _step, 0)") for flag in flags}}
+    counted = running_totals(steps, [key], ["_due", "_step", tie], counts)
     return counted.where("_step > 0").drop("_step", "_due")
 
 
@@ -61,15 +66,21 @@ def with_previous_days(daily: DataFrame, keys: Sequence[str], counts: Sequence[s
 def latest_hours(events: DataFrame, hours: int) -> DataFrame:
     """The events of the latest ``hours`` clock hours that have any.
 
-    The first hour is found from ``ts`` alone and then handed to the scan, which skips everything older.
+    Only the newest partitions are read. In them, the first hour is found from ``ts`` alone and then handed
+    to the scan, which skips everything older.
     """
-    active = events.select(period_start("ts", HOUR).alias("hour")).distinct()
-    first = active.orderBy(F.desc("hour")).limit(hours).agg(F.min("hour"))
+
+    def newest_hours(rows: DataFrame) -> DataFrame:
+        return rows.select(period_start("ts", HOUR).alias("hour")).distinct().orderBy(F.desc("hour")).limit(hours)
+
+    events = newest_partitions(events, lambda recent: newest_hours(recent).count() == hours)
+    first = newest_hours(events).agg(F.min("hour"))
     return events.where(F.col("ts") >= first.scalar())
 
 
 def hours_of_newest(events: DataFrame, k: int) -> DataFrame:
     """The events of the fewest clock hours that are sure to hold the newest ``k``, which spares a top-k the rest."""
+    events = newest_partitions(events, lambda recent: recent.count() >= k)
     hourly = events.groupBy(period_start("ts", HOUR).alias("hour")).count().orderBy(F.desc("hour")).limit(k)
     newer = F.sum("count").over(Window.orderBy(F.desc("hour"))) - F.col("count")
     first = hourly.withColumn("newer", newer).where(F.col("newer") < k).agg(F.min("hour"))

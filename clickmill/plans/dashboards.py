@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.functions.times import DAY
+from clickmill.model import CLICKS, EventKind
+from clickmill.operators.filters import since
 from clickmill.operators.joins import union_all
 from clickmill.plans import funnels, revenue, traffic
-from clickmill.session import in_parallel
+from clickmill.session import cached, in_parallel
 from clickmill.sources.dataset import EXPORT_TIME, Dataset, EventTables
 from clickmill.sources.warehouse import Warehouse
 
@@ -57,12 +59,16 @@ def run_refresh_analytics_views(spark: SparkSession, data_dir: str, as_of: datet
 
 @dataclass(frozen=True)
 class Feed:
-    """A report, the columns of it that each panel shows, and the expressions that give their axes."""
+    """A report, the columns of it that each panel shows, and the expressions that give their axes.
+
+    Unless it ``needs_history``, a report sees only the last 24 hours of clicks.
+    """
 
     dashboard: str
     report: Report
     panels: Mapping[str, Sequence[str]]
     axes: Sequence[str] = ()
+    needs_history: bool = False
 
     def points(self, tables: EventTables, as_of: datetime) -> DataFrame:
         entries = [f"'{panel}', '{name}', double({name})" for panel, names in self.panels.items() for name in names]
@@ -113,6 +119,7 @@ FEEDS = (
         lambda tables, as_of: funnels.funnel_top_sites(funnels.conversion_funnel(tables, as_of)),
         {"funnel": ["visitors", "registrations", "conversions", "registration_rate", "conversion_rate"]},
         _BY_SITE,
+        needs_history=True,
     ),
     Feed(
         "business",
@@ -151,16 +158,32 @@ FEEDS = (
 )
 
 
+@dataclass(frozen=True)
+class _WithClicks(EventTables):
+    tables: EventTables
+    substitute: DataFrame
+
+    def events(self, kind: EventKind) -> DataFrame:
+        return self.substitute if kind is CLICKS else self.tables.events(kind)
+
+    @property
+    def sites(self) -> DataFrame:
+        return self.tables.sites
+
+
 def refresh_dashboards(tables: EventTables, warehouse: Warehouse, as_of: datetime) -> DataFrame:
     """Replace the snapshot ``dashboard_panels``, so that all panels move to ``as_of`` together.
 
     It holds one value per row. A panel fills those of ``time``, ``rank``, ``site_id`` and ``label`` it uses.
+    The five reports on the last day of clicks share one scan of it.
     """
-    points = union_all(in_parallel(warehouse.spark, [partial(feed.points, tables, as_of) for feed in FEEDS]))
-    stamped = points.select(
-        "dashboard", "panel", "time", "rank", "site_id", "label", "metric", "value", F.lit(as_of).alias("last_updated")
-    )
-    return warehouse.snapshot("dashboard_panels", stamped.hint("rebalance"))
+    needed = ("ts", *traffic.SEGMENT, "session_id", "user_id", "event_type", "page_load_time")
+    with cached(since(tables.clicks, as_of - DAY).select(*needed)) as last_day:
+        recent = _WithClicks(tables, last_day)
+        feeds = [partial(feed.points, tables if feed.needs_history else recent, as_of) for feed in FEEDS]
+        points = union_all(in_parallel(warehouse.spark, feeds)).withColumn("last_updated", F.lit(as_of))
+        columns = ("dashboard", "panel", "time", "rank", "site_id", "label", "metric", "value", "last_updated")
+        return warehouse.snapshot("dashboard_panels", points.select(*columns).hint("rebalance"))
 
 
 def run_refresh_dashboards(spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME) -> DataFrame:

@@ -5,26 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmill.functions.avro import AvroField, decode_record, encode_record, misfits
+from clickmill.functions.avro import decode_record, encode_record, misfits
 from clickmill.functions.formats import blank_to_null
-from clickmill.functions.json_text import json_record, parse_object
-from clickmill.functions.times import iso_text
-from clickmill.model import CLICKS, CONVERSIONS, REGISTRATIONS, EventKind, Field
+from clickmill.functions.json_text import json_record
+from clickmill.model import CLICKS, CONVERSIONS, REGISTRATIONS, EventKind
+from clickmill.plans.schemas import SCHEMA_IDS, as_record_values, record_schema
+from clickmill.plans.scores import conversion_value_score
 from clickmill.sources.dataset import Dataset
 from clickmill.sources.folders import materialize
 from clickmill.sources.tables import DAMAGED_FRAMES
 from clickmill.sources.topics import FolderTopics, TopicSink, rejected_topic
 from clickmill.sources.warehouse import Warehouse
 
-SCHEMA_IDS = {CLICKS: 1, REGISTRATIONS: 2, CONVERSIONS: 3}
-
-# Fields that a table may leave empty but a record may not, besides those with a default.
-_ALWAYS_SENT = {
-    CLICKS: ("user_agent", "device_type", "page_load_time"),
-    REGISTRATIONS: ("country", "ip_address"),
-    CONVERSIONS: ("funnel_stage", "time_to_convert", "previous_visits"),
-}
-
 _MAGIC = b"\x00"
 
 
@@ -32,25 +24,6 @@ def _header(kind: EventKind) -> bytes:
     return _MAGIC + SCHEMA_IDS[kind].to_bytes(4, "big")
 
 
-def _avro_type(field: Field) -> str:
-    if field.format == "object":
-        return "map"
-    return "float" if field.is_fractional else {"timestamp": "string", "bigint": "long"}.get(field.type, field.type)
-
-
-def record_schema(kind: EventKind) -> list[AvroField]:
-    """The fields of the kind's Avro record. All fractions, amounts too, travel as 32-bit floats."""
-    return [
-        AvroField(
-            field.key,
-            _avro_type(field),
-            nullable=not (field.required or field.default or field.name in _ALWAYS_SENT[kind]),
-            symbols=field.symbols,
-        )
-        for field in kind.message_fields
-    ]
-
-
 def frame_topic(kind: EventKind) -> str:
     return f"{kind.topic}-avro"
 
@@ -58,10 +31,10 @@ def frame_topic(kind: EventKind) -> str:
 def encode_events(events: DataFrame, kind: EventKind) -> DataFrame:
     """Each event's id, of a table or a stream, with its ``frame`` or else the ``reason`` why it has none."""
     schema = record_schema(kind)
-    maps = {
-        field.name: parse_object(F.col(field.name)).cast(field.sql_type) for field in schema if field.type == "map"
-    }
-    fields = events.withColumns({**maps, "timestamp": iso_text("ts"), "schema_version": F.lit("1.0")})
+    absent = [field for field in schema if field.nullable and field.name not in events.columns]
+    fields = as_record_values(events, schema).withColumns({
+        "schema_version": F.lit("1.0"), **{field.name: F.lit(None).cast(field.sql_type) for field in absent}
+    })
     checked = fields.withColumn("reason", blank_to_null(misfits(schema)))
     frame = F.when(F.col("reason").isNull(), F.concat(F.lit(_header(kind)), encode_record(schema)))
     return checked.select(kind.id_column, "reason", frame.alias("frame"))
@@ -78,9 +51,9 @@ def publish_frames(events: DataFrame, kind: EventKind, topics: TopicSink, segmen
     topics.publish(records, segment)
 
 
-def _published(spark: SparkSession, data_dir: str, kind: EventKind) -> DataFrame:
-    topics, topic = FolderTopics.temporary(spark), frame_topic(kind)
-    publish_frames(Dataset(spark, data_dir, spread=True).events(kind), kind, topics, "history")
+def _published(events: DataFrame, kind: EventKind) -> DataFrame:
+    topics, topic = FolderTopics.temporary(events.sparkSession), frame_topic(kind)
+    publish_frames(events, kind, topics, "history")
     fitted = F.col("topic") == topic
     return topics.read(topic, rejected_topic(topic), payload_type="binary").select(
         F.col("message_key").alias(kind.id_column),
@@ -91,17 +64,19 @@ def _published(spark: SparkSession, data_dir: str, kind: EventKind) -> DataFrame
 
 def run_avro_encode_clickstream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored clicks as Avro frames, and return each one's status and frame in hex."""
-    return _published(spark, data_dir, CLICKS)
+    return _published(Dataset(spark, data_dir, spread=True).clicks, CLICKS)
 
 
 def run_avro_encode_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored registrations as Avro frames, and return each one's status and frame in hex."""
-    return _published(spark, data_dir, REGISTRATIONS)
+    return _published(Dataset(spark, data_dir, spread=True).registrations, REGISTRATIONS)
 
 
 def run_avro_encode_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the stored conversions as Avro frames, and return each one's status and frame in hex."""
-    return _published(spark, data_dir, CONVERSIONS)
+    """Publish the stored conversions and their value scores as Avro frames; return each one's status and frame."""
+    data = Dataset(spark, data_dir)
+    scores = conversion_value_score(data.conversions, data.registrations).select("conversion_id", "conversion_value_score")
+    return _published(data.conversions.join(scores, "conversion_id", "left"), CONVERSIONS)
 
 
 def decode_frames(frames: DataFrame, kind: EventKind) -> DataFrame:

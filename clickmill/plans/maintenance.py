@@ -37,6 +37,7 @@ def import_history(tables: EventTables, warehouse: Warehouse, kinds: Iterable[Ev
 
     def copy(kind: EventKind) -> None:
         events = tables.events(kind)
+        warehouse.take_over(EVENTS[kind], "import")
         if warehouse.partitions(EVENTS[kind]):
             events = events.join(warehouse.events(kind), kind.unique_key, "left_anti")
         warehouse.append(EVENTS[kind], events)

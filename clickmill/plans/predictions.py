@@ -1,4 +1,4 @@
-"""Learned scores: who will buy, and which sessions are robots."""
+"""Learned scores: who will buy, which sessions are robots, and which users are frauds."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ from clickmill.model import EVENT_TYPES, PAGE_TYPES
 from clickmill.operators.classifier import holdout_split, log_band, with_score
 from clickmill.operators.joins import lookup
 from clickmill.plans.revenue import with_early_purchase
+from clickmill.plans.scores import RISK_WEIGHTS, risk_signals
 from clickmill.sources.dataset import EXPORT_TIME, Dataset, EventTables
 from clickmill.sources.folders import materialize
 
@@ -99,3 +100,21 @@ def bot_session_model(clicks: DataFrame) -> DataFrame:
 def run_bot_session_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each session behaves like those whose user agent names a robot."""
     return bot_session_model(Dataset(spark, data_dir).clicks)
+
+
+def fraud_risk_model(tables: EventTables, cases: DataFrame) -> DataFrame:
+    """Each user's probability of having a ``confirmed`` fraud case, learned from their risk signals.
+
+    A user without any confirmed case counts as honest. A quarter of the users is held out.
+    """
+    frauds = cases.where("outcome = 'confirmed'").select("user_id", F.lit(True).alias("confirmed")).distinct()
+    examples = risk_signals(tables).join(frauds, "user_id", "left").fillna({"confirmed": False})
+    examples = materialize(examples.withColumn("split", holdout_split(F.col("registration_id"))))
+    scored = with_score(examples, ["verified", *RISK_WEIGHTS], "confirmed", penalty=2)
+    return scored.select("user_id", "split", "confirmed", "score")
+
+
+def run_fraud_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each registered user's fraud risk, with the weights of the signals learned from confirmed cases."""
+    data = Dataset(spark, data_dir)
+    return fraud_risk_model(data, data.fraud_cases)

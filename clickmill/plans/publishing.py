@@ -15,9 +15,6 @@ from clickmill.sources.topics import FolderTopics, TopicSink
 
 TOPIC_PARTITIONS = {CLICKS: 12, REGISTRATIONS: 6, CONVERSIONS: 6}
 
-# Defaults that the message schemas have and the tables do not, as JSON text.
-_MESSAGE_DEFAULTS = {"previous_visits": "0"}
-
 
 def keyed_records(events: DataFrame, kind: EventKind, key: str = "site_id") -> DataFrame:
     """Stored events as JSON records of their topic. Records of one ``key`` share a partition."""
@@ -57,9 +54,16 @@ def run_publish_keyed_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _number_member(key: str) -> str:
-    """``"key":number,`` as sent. Spark prints the number 2.0 as 2, so its point is put back."""
-    number = f"to_json(sent.{key}) || IF(schema_of_variant(sent.{key}) LIKE 'DECIMAL%,0)', '.0', '')"
-    return f"""'"{key}":' || coalesce({number}, 'null') || ','"""
+    """``"key":number,`` as sent.
+
+    Spark prints the number 2.0 as 2, so its point is put back. One that no decimal holds has become a double,
+    maybe an infinite one, so its own digits are looked up in the message.
+    """
+    kind, value = f"schema_of_variant(sent.{key})", f"CAST(sent.{key} AS double)"
+    spellings = rf"""regexp_extract_all(payload, r'"{key}"\s*:\s*(-?[0-9][-+.0-9eE]*)')"""
+    as_sent = f"try_element_at(filter({spellings}, text -> try_cast(text AS double) = {value}), -1)"
+    printed = f"""regexp_replace(to_json(sent.{key}), '"(-?)Infinity"', '$11e999') || IF({kind} LIKE '%,0)', '.0', '')"""
+    return f"""'"{key}":' || coalesce(IF({kind} = 'DOUBLE', {as_sent}, NULL), {printed}, 'null') || ','"""
 
 
 def upgrade_messages(messages: DataFrame, kind: EventKind) -> DataFrame:
@@ -67,8 +71,7 @@ def upgrade_messages(messages: DataFrame, kind: EventKind) -> DataFrame:
 
     Absent keys take their default or null. Sent values stay, explicit nulls too; unknown keys go.
     """
-    fields = kind.message_fields
-    defaults = {field.key: text for field in fields if (text := _MESSAGE_DEFAULTS.get(field.key, field.default))}
+    fields, defaults = kind.message_fields, kind.message_defaults
     values = {field.key: f"sent.{field.key}" for field in fields if not field.is_fractional}
     values |= {key: f"coalesce(sent.{key}, parse_json('{text}'))" for key, text in defaults.items()}
     numbers = (F.expr(_number_member(field.key)) for field in fields if field.is_fractional)

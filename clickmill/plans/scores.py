@@ -17,8 +17,8 @@ from clickmill.plans.users import identifiers
 from clickmill.sources.dataset import Dataset, EventTables
 from clickmill.sources.folders import materialize
 
-# No event says who was a fraud, so these are judgements, not fitted values. Each signal moves the
-# log-odds of fraud by its weight, starting from BASE_LOG_ODDS (about 8%).
+# Judgements, for where there are no closed fraud cases to learn from. Each signal moves the log-odds of
+# fraud by its weight, starting from BASE_LOG_ODDS (about 8%).
 BASE_LOG_ODDS = -2.5
 RISK_WEIGHTS = {
     "shared_wallet": 2.0,
@@ -55,8 +55,8 @@ def _sharing(registrations: DataFrame) -> DataFrame:
     )
 
 
-def user_risk_score(tables: EventTables) -> DataFrame:
-    """Each registered user's ``risk_score`` from 0 to 1, with the ``signals`` that raised it."""
+def risk_signals(tables: EventTables) -> DataFrame:
+    """For each registration, whether its user is ``verified`` and shows each of the signals in ``RISK_WEIGHTS``."""
     browsing = tables.clicks.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
         F.max(is_bot(F.col("user_agent"))).alias("robot"),
         F.count_distinct(blank_to_null(F.lower(F.trim("country")))).alias("countries"),
@@ -85,13 +85,18 @@ def user_risk_score(tables: EventTables) -> DataFrame:
         "refund": F.col("lowest_amount") < 0,
         "self_referral": F.col("referred_self"),
     }
-    log_odds = BASE_LOG_ODDS + F.when(verified, VERIFIED_IDENTITY_WEIGHT).otherwise(0.0)
-    for name, present in signals.items():
-        log_odds += F.when(present, RISK_WEIGHTS[name]).otherwise(0.0)
-    return users.select(
+    shown = (F.coalesce(present, F.lit(False)).alias(name) for name, present in signals.items())
+    return users.select("registration_id", "user_id", verified.alias("verified"), *shown)
+
+
+def user_risk_score(tables: EventTables) -> DataFrame:
+    """Each registered user's ``risk_score`` from 0 to 1, with the ``signals`` that raised it."""
+    weights = {"verified": VERIFIED_IDENTITY_WEIGHT, **RISK_WEIGHTS}
+    log_odds = sum((F.when(F.col(name), weight).otherwise(0.0) for name, weight in weights.items()), BASE_LOG_ODDS)
+    return risk_signals(tables).select(
         "user_id",
         (1 / (1 + F.exp(-log_odds))).alias("risk_score"),
-        F.concat_ws(",", *(F.when(present, name) for name, present in signals.items())).alias("signals"),
+        F.concat_ws(",", *(F.when(F.col(name), name) for name in RISK_WEIGHTS)).alias("signals"),
     )
 
 

@@ -14,6 +14,8 @@ from clickmill.operators.joins import salt
 from clickmill.operators.ordering import running_totals
 from clickmill.operators.timelines import with_burst_start
 from clickmill.sources.dataset import EXPORT_TIME, Dataset
+from clickmill.sources.tables import SESSION_WINDOWS
+from clickmill.sources.warehouse import Warehouse
 
 # A pause longer than this ends a visit.
 IDLE_GAP = 30 * MINUTE
@@ -73,16 +75,34 @@ def _merged_counts() -> list[Column]:
     return [F.sum("events").alias("events"), F.sum("page_views").alias("page_views")]
 
 
+def session_slots(clicks: DataFrame, gap: timedelta = IDLE_GAP) -> DataFrame:
+    """Each session's clicks as short stretches, within which no pause can exceed ``gap``."""
+    return _slots(clicks, ["session_id"], gap).drop("slot").withColumnsRenamed({"first_ts": "first_at", "last_ts": "last_at"})
+
+
+def merge_stretches(stretches: DataFrame, gap: timedelta = IDLE_GAP) -> DataFrame:
+    """Join a session's stretches wherever they overlap or lie at most ``gap`` apart."""
+    merged = with_burst_start(stretches, ["session_id"], "first_at", "last_at", gap).groupBy("session_id", "burst_start")
+    spans = merged.agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), *_merged_counts())
+    return spans.drop("burst_start").withColumn("duration_seconds", seconds_between("first_at", "last_at"))
+
+
 def session_windows(clicks: DataFrame, gap: timedelta = IDLE_GAP) -> DataFrame:
     """Each session id cut into stretches of activity, wherever it pauses for more than ``gap``."""
-    slots = with_burst_start(_slots(clicks, ["session_id"], gap), ["session_id"], "first_ts", "last_ts", gap)
-    stretches = slots.groupBy("session_id", "burst_start").agg(*_merged_span(), *_merged_counts())
-    return stretches.drop("burst_start").withColumn("duration_seconds", seconds_between("first_ts", "last_ts"))
+    return merge_stretches(session_slots(clicks, gap), gap)
+
+
+def backfill_session_windows(clicks: DataFrame, warehouse: Warehouse) -> None:
+    """Add the windows of the stored sessions to the live job's table. Sessions that it knows are left alone."""
+    unknown = session_windows(clicks).join(warehouse.read(SESSION_WINDOWS), "session_id", "left_anti")
+    warehouse.append(SESSION_WINDOWS, unknown)
 
 
 def run_session_windows_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored sessions cut into windows that close after 30 idle minutes."""
-    return session_windows(Dataset(spark, data_dir).clicks)
+    """Fill the session table from the stored clicks, in windows that close after 30 idle minutes; return it."""
+    warehouse = Warehouse.temporary(spark)
+    backfill_session_windows(Dataset(spark, data_dir).clicks, warehouse)
+    return warehouse.read(SESSION_WINDOWS).drop("event_date")
 
 
 def visitor_sessions(clicks: DataFrame, gap: timedelta = IDLE_GAP) -> DataFrame:

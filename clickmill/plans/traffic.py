@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickmill.functions import labels
-from clickmill.functions.numbers import as_written, or_zero, percent, rounded_percent, rounded_ratio
+from clickmill.functions.numbers import as_written, finite, or_zero, outsized, percent, rounded_mean, rounded_percent
 from clickmill.functions.times import DAY, HOUR, MINUTE, midnight, period_start, seconds_between, utc_hour
-from clickmill.operators.filters import since
+from clickmill.operators.filters import newest_partitions, since
 from clickmill.operators.ordering import ranked, top
 from clickmill.operators.timelines import latest_hours
 from clickmill.sources.dataset import EXPORT_TIME, Dataset
@@ -128,12 +128,12 @@ def top_sites(
     sites: DataFrame, clicks: DataFrame, as_of: datetime, lookback: timedelta = DAY, k: int = 10
 ) -> DataFrame:
     """The ``k`` listed sites with the most recent events. Idle sites take part with zeros."""
-    load_time = as_written("page_load_time")
+    load_times = (F.sum(part("page_load_time")) for part in (as_written, outsized))
     traffic = since(clicks, as_of - lookback).groupBy("site_id").agg(
         F.count("*").alias("events"),
         F.count_distinct("session_id").alias("sessions"),
         F.count_distinct("user_id").alias("users"),
-        rounded_ratio(F.sum(load_time), F.count(load_time)).cast("double").alias("avg_load_time"),
+        rounded_mean(*load_times, F.count(finite("page_load_time"))).alias("avg_load_time"),
     )
     listed = sites.select("site_id", "name", "token_symbol").join(traffic, "site_id", "left")
     counted = listed.withColumns({count: or_zero(count) for count in ("events", "sessions", "users")})
@@ -163,8 +163,9 @@ def run_traffic_by_country(spark: SparkSession, data_dir: str, as_of: datetime =
 
 def traffic_by_device(clicks: DataFrame, as_of: datetime, lookback: timedelta = DAY) -> DataFrame:
     """Recent events per reported device type, ranked and with their shares."""
-    devices = ranked(_events_by(since(clicks, as_of - lookback), "device_type"), "events", ["device_type"])
-    return devices.withColumn("share_pct", percent("events", devices.agg(F.sum("events")).scalar()))
+    devices = _events_by(since(clicks, as_of - lookback), "device_type")
+    share = percent("events", devices.agg(F.sum("events")).scalar())
+    return ranked(devices, "events", ["device_type"]).withColumn("share_pct", share)
 
 
 def run_traffic_by_device(spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME) -> DataFrame:
@@ -198,8 +199,9 @@ def run_hourly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_events(clicks: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` newest clicks by the clients' clocks."""
-    return top(clicks.select("event_id", "ts", "event_type", "site_name", "country"), k, "ts", ["event_id"])
+    """The ``k`` newest clicks by the clients' clocks. Of a stored table, only the latest days are read."""
+    recent = newest_partitions(clicks, lambda rows: rows.count() >= k)
+    return top(recent.select("event_id", "ts", "event_type", "site_name", "country"), k, "ts", ["event_id"])
 
 
 def run_latest_events(spark: SparkSession, data_dir: str) -> DataFrame:

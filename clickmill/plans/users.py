@@ -33,33 +33,30 @@ def run_latest_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _browsing(clicks: DataFrame) -> DataFrame:
-    sessions = clicks.groupBy("user_id", "session_id").agg(
+    """Each user's sessions, preferred sites and devices, from one scan that counts all three side by side."""
+    facets = ("session_id", "site_id", "device_type")
+    counted = clicks.groupingSets([["user_id", facet] for facet in facets], "user_id", *facets).agg(
+        F.count("*").alias("clicks"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
         F.count_if(is_page_view()).alias("views"),
         F.max("session_duration").alias("seconds"),
     )
-    return sessions.groupBy("user_id").agg(
+    # A user's sites compete for places. Each session and device is alone in its window.
+    rivals = Window.partitionBy("user_id", "session_id", "device_type").orderBy(F.desc("clicks"), "site_id")
+    placed = counted.dropna(how="all", subset=facets).withColumn("place", F.row_number().over(rivals))
+    sites = F.expr("collect_list(struct(place, site_id)) FILTER (WHERE site_id IS NOT NULL)")
+    return placed.where(F.col("place") <= PREFERRED_SITES).groupBy("user_id").agg(
         F.min("first_ts").alias("first_seen"),
         F.max("last_ts").alias("last_seen"),
-        F.count("*").alias("total_sessions"),
-        F.sum("views").alias("total_page_views"),
-        F.sum("seconds").alias("total_time_spent"),
+        F.count("session_id").alias("total_sessions"),
+        F.expr("sum(views) FILTER (WHERE session_id IS NOT NULL) AS total_page_views"),
+        F.expr("sum(seconds) FILTER (WHERE session_id IS NOT NULL) AS total_time_spent"),
+        F.sort_array(sites)["site_id"].alias("preferred_sites"),
+        F.expr("sort_array(collect_list(nullif(device_type, ''))) AS device_types"),
     )
 
 
-def _preferred_sites(clicks: DataFrame) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("count"), "site_id"))
-    placed = clicks.groupBy("user_id", "site_id").count().withColumn("place", place)
-    in_order = F.sort_array(F.collect_list(F.struct("place", "site_id")))["site_id"]
-    return placed.where(F.col("place") <= PREFERRED_SITES).groupBy("user_id").agg(in_order.alias("preferred_sites"))
-
-
-def _devices(clicks: DataFrame) -> DataFrame:
-    used = clicks.where("device_type != ''").select("user_id", "device_type").distinct()
-    return used.groupBy("user_id").agg(F.sort_array(F.collect_list("device_type")).alias("device_types"))
-
-
 def user_profiles(tables: EventTables, risk: DataFrame | None = None) -> DataFrame:
     """One profile per registered user, from their sign-up, clicks and conversions on all sites.
 
@@ -70,7 +67,7 @@ def user_profiles(tables: EventTables, risk: DataFrame | None = None) -> DataFra
         F.count("*").alias("conversion_count"), F.sum("amount_usd").alias("spent")
     )
     users = tables.registrations
-    for details in (_browsing(clicks), _preferred_sites(clicks), _devices(clicks), spending):
+    for details in (_browsing(clicks), spending):
         users = users.join(details, "user_id", "left")
     risk_score = F.lit(UNASSESSED_RISK)
     if risk is not None:

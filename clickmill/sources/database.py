@@ -1,24 +1,43 @@
-"""A relational database, reached over JDBC."""
+"""A relational database, reached over JDBC.
+
+Executors fill a staging table, and the database then moves its rows over in slices of bounded size, a
+transaction each. A task that runs twice is noticed by the staging table's row count, and costs only a retry.
+"""
 
 from __future__ import annotations
 
 import logging
+import math
 import time
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
+from typing import TypeVar
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from clickmill.functions.json_text import json_record
+from clickmill.functions.numbers import finite
+from clickmill.model import EventKind
+from clickmill.session import cached
+from clickmill.sources.dataset import EventTables
 from clickmill.sources.folders import work_folder
+from clickmill.sources.tables import EVENTS, SITES, Table, TableStore
 
 URL_SETTING = "spark.clickmill.jdbc.url"
 
+Result = TypeVar("Result")
+
+_FAILURES = (Py4JJavaError, PySparkException)
+_KEY_TYPE = {"createTableColumnTypes": "row_key VARCHAR(64)"}
+
 _log = logging.getLogger(__name__)
 
 
@@ -26,14 +45,27 @@ class IncompleteDelivery(Exception):
     """The database received another number of rows than were sent, as when a task ran twice."""
 
 
+def fits_calendar(time: str) -> Column:
+    """Whether a timestamp lies in the years 1 to 9999 of SQL, with a day to spare for any time zone."""
+    return F.expr(f"{time} BETWEEN TIMESTAMP '0001-01-02 00:00:00Z' AND TIMESTAMP '9999-12-30 23:59:59Z'")
+
+
 @dataclass(frozen=True)
-class Database:
-    """A database at a JDBC ``url``. ``properties`` hold the user, the password and other JDBC options."""
+class Database(EventTables, TableStore):
+    """A database at a JDBC ``url``. ``properties`` hold the user, the password and other JDBC options.
+
+    A keyed table is named ``<namespace>_<name>``. Its unique ``row_key`` is the SHA-256 of the key's values,
+    so that nulls match and case and trailing spaces matter under any collation. A number that is not finite
+    is stored as null. A connection is tried ``connection_attempts`` times, a failed write ``retries`` times more.
+    """
 
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    parallel_slices: int = 4
+    slice_rows: int = 100_000
+    connection_attempts: int = 5
     retries: int = 3
     retry_seconds: float = 1.0
 
@@ -49,18 +81,38 @@ class Database:
             raise ValueError(f"set {URL_SETTING}: executors in other processes cannot reach an embedded database")
         home = work_folder(spark, "database").path.removeprefix("file:")
         spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{home}/derby.log")
-        database = cls(spark, f"jdbc:derby:{home}/events;create=true")
+        # Derby cannot compare the type that Spark gives its text columns, and its writers lock one another out.
+        database = cls(spark, f"jdbc:derby:{home}/events;create=true", {"pushDownPredicate": "false"}, parallel_slices=1)
         with database._transaction():
             return database
 
-    @contextmanager
-    def _transaction(self) -> Iterator[JavaObject]:
-        """A statement whose work is committed if the block ends normally, and undone otherwise."""
+    @classmethod
+    def configured_or_embedded(cls, spark: SparkSession) -> Database:
+        return cls.configured(spark) if spark.conf.get(URL_SETTING, None) else cls.embedded(spark)
+
+    def _persist(self, attempts: int, what: str, action: Callable[[], Result]) -> Result:
+        for attempt in range(attempts - 1):
+            try:
+                return action()
+            except (IncompleteDelivery, *_FAILURES):
+                _log.warning("%s failed and is tried again", what, exc_info=True)
+                time.sleep(self.retry_seconds * 2**attempt)
+        return action()
+
+    def _connect(self) -> JavaObject:
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for key, value in self.properties.items():
             properties.setProperty(key, value)
-        connection = java.sql.DriverManager.getConnection(self.url, properties)
+        return java.sql.DriverManager.getConnection(self.url, properties)
+
+    @contextmanager
+    def _transaction(self) -> Iterator[JavaObject]:
+        """A statement whose work is committed if the block ends normally, and undone otherwise."""
+        try:
+            connection = self._persist(self.connection_attempts, "connecting", self._connect)
+        except _FAILURES as failure:
+            raise ConnectionError(f"no connection to the database in {self.connection_attempts} attempts") from failure
         try:
             connection.setAutoCommit(False)
             yield connection.createStatement()
@@ -75,6 +127,7 @@ class Database:
         return self.spark.read.format("jdbc").options(url=self.url, dbtable=table, fetchsize=10_000, **self.properties)
 
     def _write(self, rows: DataFrame, table: str, mode: str, **options: object) -> None:
+        options |= _KEY_TYPE if "row_key" in rows.columns else {}
         writer = rows.write.format("jdbc").options(url=self.url, dbtable=table, **self.properties)
         writer.options(numPartitions=self.connections, **options).mode(mode).save()
 
@@ -86,43 +139,107 @@ class Database:
         ranges = {"partitionColumn": split_by, "lowerBound": low, "upperBound": high, "numPartitions": self.connections}
         return self._reader(table).options(**ranges).load()
 
+    def rows_of(self, table: Table) -> DataFrame:
+        """A keyed table, which is created if it is absent."""
+        split_by = table.time if table.time in table.columns else table.key[0]
+        return self.read(self._create_keyed(table), split_by).select(*table.columns)
+
+    def events(self, kind: EventKind) -> DataFrame:
+        return self.rows_of(EVENTS[kind])
+
+    @property
+    def sites(self) -> DataFrame:
+        return self.rows_of(SITES)
+
     def create(self, table: str, schema: str) -> None:
-        """Create a table and the list of its deliveries, where they are absent."""
+        """Create a table without a key and the list of its deliveries, where they are absent."""
         nothing = self.spark.read.schema(schema).parquet()
-        self._write(nothing, table, "ignore")
+        with self._transaction():
+            self._write(nothing, table, "ignore")
         deliveries = nothing.select(F.lit("").alias("delivery"))
         self._write(deliveries, f"{table}_deliveries", "ignore", createTableColumnTypes="delivery VARCHAR(255)")
+        self._make_unique(f"{table}_deliveries", "delivery")
+
+    def _create_keyed(self, table: Table) -> str:
+        name = f"{table.namespace}_{table.name}"
+        with self._transaction():
+            self._write(self.spark.read.schema(f"{table.schema}, row_key string").parquet(), name, "ignore")
+        self._make_unique(name, "row_key")
+        return name
+
+    def _make_unique(self, table: str, column: str) -> None:
+        with self._transaction() as statement:
+            about = statement.getConnection().getMetaData()
+            stored_name = table.upper() if about.storesUpperCaseIdentifiers() else table
+            if not about.getIndexInfo(None, None, stored_name, True, True).next():
+                _execute(statement, f"CREATE UNIQUE INDEX {table}_key ON {table} (`{column}`)")
 
     def append_once(self, rows: DataFrame, table: str, delivery: str, batch_size: int) -> None:
-        """Append ``rows`` to a table from :meth:`create`, all or none, unless ``delivery`` has been made.
+        """Append ``rows`` to a table from :meth:`create`. Slices of ``delivery`` that are there already are skipped."""
+
+        def move(statement: JavaObject, source: str, number: int) -> None:
+            note = "'" + f"{delivery}/{number}".replace("'", "''") + "'"
+            if not _execute(statement, f"UPDATE {table}_deliveries SET `delivery` = {note} WHERE `delivery` = {note}"):
+                _execute(statement, f"INSERT INTO {table} ({_listed(rows.columns)}) SELECT {_listed(rows.columns)} {source}")
+                _execute(statement, f"INSERT INTO {table}_deliveries VALUES ({note})")
+
+        self._send(rows, table, rows.columns, batch_size, move)
+
+    def insert_new(self, table: Table, rows: DataFrame, batch_size: int = 1000) -> None:
+        self.upsert(table, rows, [], batch_size)
+
+    def upsert(self, table: Table, rows: DataFrame, update: Sequence[str], batch_size: int = 1000) -> None:
+        name = self._create_keyed(table)
+        keyed = table.conform(rows).withColumn("row_key", F.sha2(json_record(*table.key), 256))
+
+        def move(statement: JavaObject, source: str, _: int) -> None:
+            same_key = f"sent.`row_key` = {name}.`row_key`"
+            if update:
+                values = ", ".join(f"`{column}` = (SELECT sent.`{column}` {source} AND {same_key})" for column in update)
+                _execute(statement, f"UPDATE {name} SET {values} WHERE `row_key` IN (SELECT sent.`row_key` {source})")
+            absent = f"{source} AND NOT EXISTS (SELECT 1 FROM {name} WHERE {same_key})"
+            _execute(statement, f"INSERT INTO {name} ({_listed(keyed.columns)}) SELECT {_listed(keyed.columns)} {absent}")
+
+        self._send(keyed, name, ["row_key"], batch_size, move)
+
+    def _send(self, rows: DataFrame, table: str, sliced_by: Sequence[str], batch_size: int, move: Callable) -> None:
+        storable = rows.withColumns({name: finite(name) for name, data_type in rows.dtypes if data_type == "double"})
+        with cached(storable):
+            if size := storable.count():
+                slices = math.ceil(size / self.slice_rows)
+                sliced = storable.withColumn("slice_no", F.pmod(F.hash(*sliced_by), F.lit(slices)))
+                deliver = partial(self._deliver, sliced, size, slices, batch_size, move)
+                self._persist(self.retries + 1, f"writing to {table}", deliver)
+
+    def _deliver(self, rows: DataFrame, size: int, slices: int, batch_size: int, move: Callable) -> None:
+        staging = f"staging_{uuid4().hex[:16]}"
+
+        def move_slice(number: int) -> None:
+            with self._transaction() as statement:
+                move(statement, f"FROM {staging} sent WHERE sent.`slice_no` = {number}", number)
 
-        Executors fill a staging table in batches of ``batch_size``. One transaction then moves the rows
-        over and notes the delivery. ``rows`` is read more than once.
-        """
-        for retries_left in reversed(range(self.retries + 1)):
-            try:
-                return self._deliver(rows, table, delivery, batch_size)
-            except (IncompleteDelivery, Py4JJavaError, PySparkException):
-                if not retries_left:
-                    raise
-                _log.warning("delivery %s to %s failed and is tried again", delivery, table, exc_info=True)
-                time.sleep(self.retry_seconds * 2 ** (self.retries - retries_left))
-
-    def _deliver(self, rows: DataFrame, table: str, delivery: str, batch_size: int) -> None:
-        if not self._reader(f"{table}_deliveries").load().where(F.col("delivery") == delivery).isEmpty():
-            return
-        staging = f"{table}_{uuid4().hex[:12]}"
         self._write(rows.limit(0), staging, "error")
         try:
             self._write(rows, staging, "append", batchsize=batch_size)
-            sent = rows.count()
             with self._transaction() as statement:
-                received = statement.executeLargeUpdate(f"INSERT INTO {table} SELECT * FROM {staging}")
-                if received != sent:
-                    raise IncompleteDelivery(f"{sent} rows were sent to {table}, but {received} arrived")
-                note = statement.getConnection().prepareStatement(f"INSERT INTO {table}_deliveries VALUES (?)")
-                note.setString(1, delivery)
-                note.executeUpdate()
+                counted = statement.executeQuery(f"SELECT count(*) FROM {staging}")
+                counted.next()
+                if (received := counted.getLong(1)) != size:
+                    raise IncompleteDelivery(f"{size} rows were sent, but {received} arrived")
+                indexed = _listed([column for column in ("slice_no", "row_key") if column in rows.columns])
+                _execute(statement, f"CREATE INDEX {staging}_slices ON {staging} ({indexed})")
+            with ThreadPoolExecutor(self.parallel_slices) as pool:
+                list(pool.map(move_slice, range(slices)))
         finally:
             with self._transaction() as statement:
-                statement.execute(f"DROP TABLE {staging}")
+                _execute(statement, f"DROP TABLE {staging}")
+
+
+def _listed(columns: Sequence[str]) -> str:
+    return ", ".join(f"`{column}`" for column in columns)
+
+
+def _execute(statement: JavaObject, sql: str) -> int:
+    """Run SQL whose names stand in backticks, with the database's own quotes. Gives the number of rows changed."""
+    quote = statement.getConnection().getMetaData().getIdentifierQuoteString()
+    return statement.executeLargeUpdate(sql.replace("`", quote))

@@ -12,6 +12,7 @@ from clickmill.model import (
     CLICKS,
     CONVERSIONS,
     FRAME_SCHEMA,
+    FRAUD_CASE_SCHEMA,
     MESSAGE_SCHEMA,
     REGISTRATIONS,
     SITE_SCHEMA,
@@ -83,11 +84,18 @@ class Dataset(EventTables):
     def click_frames(self) -> DataFrame:
         return self._read("clickstream_avro", FRAME_SCHEMA)
 
+    @property
+    def fraud_cases(self) -> DataFrame:
+        return self._read("fraud_cases", FRAUD_CASE_SCHEMA)
+
     def messages(self, kind: EventKind) -> DataFrame:
         return self._dealt_out(self._read(kind.archive, MESSAGE_SCHEMA), kind.archive)
 
+    def count_messages(self, kind: EventKind) -> int:
+        return self._read(kind.archive, MESSAGE_SCHEMA).count()
+
     def stream(self, kind: EventKind) -> DataFrame:
-        """The topic's archive as a stream. Its files are in no order, so they form one micro-batch."""
+        """The topic's archive as a stream of one micro-batch. ``Replay`` cuts a large one into several."""
         # A file stream takes a folder or a pattern, but not a single file; the braces make a pattern.
         pattern = f"{self.folder}/{{{kind.archive}.parquet}}"
         return self._dealt_out(self.spark.readStream.schema(MESSAGE_SCHEMA).parquet(pattern), kind.archive)

@@ -50,6 +50,9 @@ class Folder:
             stream.close()
         return file.path
 
+    def set_modified(self, milliseconds: int) -> None:
+        self._files.setTimes(self._path, milliseconds, -1)
+
     def move_to(self, target: Folder) -> None:
         self._files.mkdirs(target._path.getParent())
         if not self._files.rename(self._path, target._path):

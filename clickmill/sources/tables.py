@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Protocol
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from clickmill.model import CLICKS, EVENT_KINDS, MESSAGE_SCHEMA, SITE_SCHEMA
@@ -32,6 +35,26 @@ class Table:
         """The type of every column but the partition's."""
         return {field.name: field.dataType.simpleString() for field in StructType.fromDDL(self.schema)}
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with exactly these columns. Absent ones are null, but the key and the time must be there."""
+        given = set(rows.columns)
+        if absent := {*self.key, *([self.time] if self.partition else [])} - given:
+            raise ValueError(f"rows for {self.name} lack {', '.join(sorted(absent))}")
+        return rows.selectExpr(*(
+            f"CAST({name if name in given else 'NULL'} AS {data_type}) AS {name}"
+            for name, data_type in self.columns.items()
+        ))
+
+
+class TableStore(Protocol):
+    """Where a stream keeps a table current: the warehouse or a relational database."""
+
+    def insert_new(self, table: Table, rows: DataFrame) -> None:
+        """Add those rows, one per key, whose key is not stored yet."""
+
+    def upsert(self, table: Table, rows: DataFrame, update: Sequence[str]) -> None:
+        """Insert new keys and replace the ``update`` columns of stored ones."""
+
 
 EVENTS = {
     kind: Table(RAW, kind.table, kind.schema, (kind.unique_key,), "event_date" if kind is CLICKS else "event_month")
@@ -77,6 +100,16 @@ REALTIME_METRICS = Table(
     "event_date",
 )
 
+SESSION_WINDOWS = Table(
+    ANALYTICS,
+    "session_windows",
+    """session_id string, first_at timestamp, last_at timestamp, events bigint, page_views bigint,
+    duration_seconds double""",
+    key=("session_id", "last_at"),
+    partition="event_date",
+    time="last_at",
+)
+
 _METRICS_SCHEMA = """window_start timestamp, window_end timestamp, site_id bigint, country string,
     device_type string, total_events bigint, unique_sessions bigint, unique_users bigint, page_views bigint,
     registrations bigint, conversions bigint, total_revenue_usd decimal(25,2), avg_session_duration double,

@@ -7,6 +7,7 @@ the message it came from.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -25,6 +26,10 @@ class TopicSource(Protocol):
     def stream(self, kind: EventKind) -> DataFrame:
         """The messages of the kind's topic, as a stream."""
 
+    def is_one_batch(self, kind: EventKind) -> bool:
+        """Whether the stream is known to end after its first micro-batch."""
+        return False
+
 
 class TopicSink(Protocol):
     def publish(self, records: DataFrame, segment: str) -> None:
@@ -37,15 +42,17 @@ def rejected_topic(topic: str) -> str:
 
 
 @dataclass(frozen=True)
-class FolderTopics:
+class FolderTopics(TopicSource):
     """Topics as Parquet folders, ``<root>/<topic>/<segment>/[partition=<n>/]``.
 
     A segment appears whole, by a rename, and at most once, so a retried micro-batch repeats nothing.
-    That takes a file system which renames folders atomically.
+    That takes a file system which renames folders atomically. ``options`` go to Spark's file stream, where
+    ``maxFilesPerTrigger`` or ``maxBytesPerTrigger`` bounds a micro-batch.
     """
 
     spark: SparkSession
     root: str
+    options: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> FolderTopics:
@@ -56,7 +63,7 @@ class FolderTopics:
         return Folder(self.spark, f"{self.root}/{topic}").create()
 
     def stream(self, kind: EventKind) -> DataFrame:
-        reader = self.spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True)
+        reader = self.spark.readStream.schema(MESSAGE_SCHEMA).options(recursiveFileLookup=True, **self.options)
         return reader.parquet(self._folder(kind.topic).path)
 
     def read(self, *topics: str, payload_type: str = "string") -> DataFrame:
@@ -99,23 +106,41 @@ def to_kafka(records: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class KafkaTopics:
+class KafkaTopics(TopicSource):
     """Topics on Kafka brokers, through the ``spark-sql-kafka`` package. Publishing is at least once.
 
-    ``options`` go to the connector: credentials, ``startingOffsets``, ``maxOffsetsPerTrigger`` and so on.
+    ``options``, such as credentials, go to the connector. A job without a checkpoint begins at ``start_offsets``:
+    ``earliest``, ``latest`` or the connector's JSON. A micro-batch takes at most ``batch_limit`` messages.
     """
 
     spark: SparkSession
     servers: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    start_offsets: str = "latest"
+    batch_limit: int | None = None
 
     def _options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
+    def reader_options(self, kind: EventKind) -> dict[str, str]:
+        return {
+            "subscribe": kind.topic,
+            "startingOffsets": self._start_of(kind.topic),
+            # Topics are keyed by site. Cutting their partitions into ranges spreads a busy site over all cores.
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+            **({"maxOffsetsPerTrigger": str(self.batch_limit)} if self.batch_limit else {}),
+            **self._options(),
+        }
+
+    def _start_of(self, topic: str) -> str:
+        """The connector refuses offsets of topics that a reader has not subscribed to."""
+        if not self.start_offsets.lstrip().startswith("{"):
+            return self.start_offsets
+        offsets = json.loads(self.start_offsets)
+        return json.dumps({topic: offsets[topic]}) if topic in offsets else "latest"
+
     def stream(self, kind: EventKind) -> DataFrame:
-        # Topics are keyed by site. Cutting their partitions into ranges spreads a busy site over all cores.
-        reader = self.spark.readStream.option("minPartitions", self.spark.sparkContext.defaultParallelism)
-        return from_kafka(reader.format("kafka").options(subscribe=kind.topic, **self._options()).load())
+        return from_kafka(self.spark.readStream.format("kafka").options(**self.reader_options(kind)).load())
 
     def publish(self, records: DataFrame, segment: str) -> None:
         to_kafka(records).write.format("kafka").options(**self._options()).save()

@@ -1,16 +1,19 @@
 """The warehouse: external Parquet tables in Spark's catalog.
 
-Files are only ever added. To change rows, the new state of a table or partition is written to a new
-folder and the catalog is then pointed at it. Readers therefore never see one half rewritten, and a job
-that stops at any point loses nothing. Partitions switch one by one, and each table takes one writer at a time.
+To change rows, the new state of a table or partition is written to a new folder and the catalog is then
+pointed at it. Readers therefore never see one half rewritten, and a job that stops at any point loses
+nothing. Partitions switch one by one, and each table takes one writer at a time. The only folders that a
+run removes are versions that it wrote itself and has since replaced.
 """
 
 from __future__ import annotations
 
 import atexit
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from threading import Lock
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -21,15 +24,23 @@ from clickmill.model import EventKind
 from clickmill.operators.joins import absent_from, merge_rows
 from clickmill.session import cached, default_settings, local_rows
 from clickmill.sources.dataset import EventTables
-from clickmill.sources.folders import Folder, work_folder
-from clickmill.sources.tables import ANALYTICS, EVENTS, NAMESPACES, SITES, Table
+from clickmill.sources.folders import Folder, WorkFolder, work_folder
+from clickmill.sources.tables import ANALYTICS, EVENTS, NAMESPACES, SITES, Table, TableStore
 
+# A folder with this many files that are small on average is rewritten; a stream looks after as many appends.
+COMPACT_FROM_FILES = 64
+_SMALL_FILE_BYTES = 8 * 1024**2
+
+# Replaced versions that are spared, for readers that are still at work on them.
+_SPARED_VERSIONS = 2
+
+_WRITER_PROPERTY = "clickmill.writer"
 _MIN_TASK_ROWS = 10_000
 _PARTITION_TYPES = {"event_date": "date", "event_month": "string"}
 _PARTITION_VALUES = {"event_date": utc_date, "event_month": utc_month}
 
 
-class Warehouse(EventTables):
+class Warehouse(EventTables, TableStore):
     """Tables stored below ``root``. A ``prefix`` for its namespaces lets warehouses share a catalog."""
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
@@ -38,6 +49,8 @@ class Warehouse(EventTables):
         self.prefix = prefix
         self._created: set[Table] = set()
         self._creating = Lock()
+        self._appends: Counter[Table] = Counter()
+        self._own_versions: dict[Table, dict[WorkFolder, set[str]]] = defaultdict(dict)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -97,26 +110,65 @@ class Warehouse(EventTables):
         listed = self.spark.sql(f"SHOW PARTITIONS {self.create(table)}").collect()
         return [row.partition.removeprefix(f"{table.partition}=") for row in listed]
 
+    def take_over(self, table: Table, writer: str) -> str:
+        """Note who adds keys to the table from now on. The result changes if anyone else has in between."""
+        name = self.create(table)
+        tenure = dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_WRITER_PROPERTY, "")
+        if not tenure.startswith(f"{writer}-"):
+            tenure = f"{writer}-{uuid4().hex}"
+            self.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_WRITER_PROPERTY}' = '{tenure}')")
+        return tenure
+
     def append(self, table: Table, rows: DataFrame, batch_size: int | None = None) -> None:
-        """Add rows. Columns that they lack are null, and columns that the table lacks are left out.
+        """Add rows. They need the table's key and time; other columns that they lack are null.
 
-        History is first gathered by day. A micro-batch, of ``batch_size`` rows, falls on a day or two and
-        would only pile up, so it is written by the tasks that hold it.
+        History is first gathered by day. A micro-batch falls on a day or two and would only pile up, so it
+        is written by the tasks that read it: as many as ``batch_size``, the rows to be read, calls for.
         """
+        if batch_size == 0:
+            return
         rows = _conformed(table, rows)
         placed = _by_day(table, rows) if batch_size is None else rows.coalesce(1 + batch_size // _MIN_TASK_ROWS)
         with _writer(table, placed) as writer:
             writer.insertInto(self.create(table))
+        self._appends[table] += 1
+        if self._appends[table] % COMPACT_FROM_FILES == 0:
+            self.compact(table)
+
+    def compact(self, table: Table, from_files: int = COMPACT_FROM_FILES) -> None:
+        """Rewrite the table, or those of its partitions, that micro-batches have filled with small files.
+
+        The larger a folder has grown, the more small files it takes to lower their mean, so rewrites get rarer.
+        """
+        files = Counter(unquote(file).rpartition("/")[0] for file in self.read(table).inputFiles())
+        crowded = [
+            folder
+            for folder, count in files.items()
+            if count >= from_files and Folder(self.spark, folder).size() < count * _SMALL_FILE_BYTES
+        ]
+        if crowded and table.partition:
+            values = [folder.rpartition("=")[2] for folder in crowded]
+            self.replace(table, self.read(table).where(F.col(table.partition).isin(values)), values)
+        elif crowded:
+            self.replace(table, self.read(table).orderBy(next(iter(table.columns))))
 
     def insert_new(self, table: Table, rows: DataFrame) -> None:
         """Add those rows, one per non-null key, whose key is not stored yet. Doing so again changes nothing."""
-        # Where the key fixes the partition, only the partitions of the offered rows can hold it.
+        # Only the offered rows' partitions can hold their keys, and only files that overlap their offsets or times.
         scope = F.col(table.partition) if table.partition and table.time in table.key else F.lit("everywhere")
+        leading, leading_type = F.col(table.key[0]), table.columns[table.key[0]]
+        position = {"bigint": leading, "timestamp": F.unix_micros(leading)}.get(leading_type, F.lit(None))
         with cached(_conformed(table, rows)) as offered:
-            count, touched = offered.agg(F.count("*"), F.collect_set(scope.cast("string"))).first()
-            if count:
-                new = absent_from(offered, self.read(table).where(scope.isin(touched)), table.key, count)
-                self.append(table, new, batch_size=count)
+            count, touched, *ends = offered.agg(
+                F.count("*"), F.collect_set(scope.cast("string")), F.min(position), F.max(position)
+            ).first()
+            if not count:
+                return
+            stored = self.read(table).where(scope.isin(touched))
+            if None not in ends:
+                ends = [F.timestamp_micros(F.lit(end)) if leading_type == "timestamp" else end for end in ends]
+                stored = stored.where(leading.between(*ends))
+            self.append(table, absent_from(offered, stored, table.key, count), batch_size=count)
 
     def insert_row(self, table: Table, row: Mapping[str, object]) -> None:
         """Add one entry to a log table, unless the table has a key and holds the entry's already."""
@@ -141,11 +193,13 @@ class Warehouse(EventTables):
     def replace(self, table: Table, rows: DataFrame, partitions: Sequence[str] | None = None) -> None:
         """Make ``rows`` the content of the table, or of just the given partitions."""
         name = self.create(table)
-        version = self._folder(table).child(f"version-{uuid4().hex}")
+        version = WorkFolder(self.spark, self._folder(table).path, "draft")
         with _writer(table, _by_day(table, _conformed(table, rows))) as writer:
-            writer.parquet(version.path, partitionBy=table.partition)
+            writer.parquet(version.path, mode="append", partitionBy=table.partition)
+        version.keep_as(self._folder(table).child(f"version-{uuid4().hex}"))
         if not table.partition:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(version)}")
+            self._supersede(table, version, {"all"})
             return
 
         known = set(self.partitions(table))
@@ -162,6 +216,17 @@ class Warehouse(EventTables):
             self.spark.sql(f"ALTER TABLE {name} {clause(value, 'SET LOCATION')}")
         if added := sorted(written - known):
             self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(clause(value, 'LOCATION') for value in added)}")
+        self._supersede(table, version, written | emptied)
+
+    def _supersede(self, table: Table, version: WorkFolder, partitions: set[str]) -> None:
+        """Note which partitions a new version serves, and remove this run's older ones that serve none."""
+        own = self._own_versions[table]
+        for served in own.values():
+            served -= partitions
+        own[version] = partitions
+        for replaced in [folder for folder, served in own.items() if not served][:-_SPARED_VERSIONS]:
+            replaced.discard()
+            del own[replaced]
 
     def snapshot(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a report as ``analytics.<name>`` in place of its last snapshot, and read it back."""
@@ -173,7 +238,7 @@ class Warehouse(EventTables):
     def retired_folders(self) -> list[str]:
         """The folders whose files no table reads any more. Ask while no table is being replaced.
 
-        The warehouse deletes none of them: only whoever runs it knows when their last reader is done.
+        They are left to whoever runs the warehouse, who alone knows when their last reader is done.
         """
         namespaces = (namespace for namespace in NAMESPACES if self.root.child(namespace).exists())
         tables = [(namespace, name) for namespace in namespaces for name in self.root.child(namespace).names()]
@@ -206,12 +271,7 @@ def _quoted(folder: Folder, *below: str) -> str:
 
 
 def _conformed(table: Table, rows: DataFrame) -> DataFrame:
-    """``rows`` with exactly the table's columns."""
-    given = set(rows.columns)
-    rows = rows.selectExpr(*(
-        f"CAST({name if name in given else 'NULL'} AS {data_type}) AS {name}"
-        for name, data_type in table.columns.items()
-    ))
+    rows = table.conform(rows)
     return rows.select("*", _partition_value(table)) if table.partition else rows
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import deque
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -14,22 +13,24 @@ from clickmill.functions.numbers import wide
 from clickmill.functions.times import MINUTE, micros
 from clickmill.model import CLICKS
 from clickmill.operators.filters import before, since
+from clickmill.operators.joins import first_per_key
 from clickmill.operators.timelines import trailing_counts
 from clickmill.plans.alerts import BASELINE_MINUTES, SPIKE_WINDOW, above_baseline, baseline_statistics
 from clickmill.plans.windows import counts_per_minute
-from clickmill.session import cached
 from clickmill.sources.dataset import EXPORT_TIME, Dataset
-from clickmill.sources.folders import Folder, WorkFolder
 from clickmill.sources.messages import accepted
 from clickmill.sources.tables import ANALYTICS, Table
 from clickmill.sources.topics import FolderTopics, TopicSink
 from clickmill.sources.warehouse import Warehouse
-from clickmill.streaming.job import StreamJob
-from clickmill.streaming.windows import site_arrivals
+from clickmill.streaming.job import BatchWriter, StreamJob
+from clickmill.streaming.settling import ARRIVAL, Turn, settling
+from clickmill.streaming.windows import start_minute_counts
 
 ANOMALY_TOPIC = "anomalies"
 ALERT_RECORD = """log_offset bigint, alert_time timestamp, alert_type string, site_id bigint, event_count bigint,
-    window_minutes double, severity string"""
+    window_minutes double, severity string, revision bigint"""
+
+_MAX_LISTED_SITES = 1000
 
 BASELINES = Table(
     ANALYTICS,
@@ -54,9 +55,12 @@ class SpikeRule:
     high: int = 2000
 
     def alerts(self, arrivals: DataFrame) -> DataFrame:
-        """The arrivals that came during a spike of their site, with the fields of their alert added."""
+        """The arrivals that came during a spike of their site, with the fields of their alert added.
+
+        ``late_count`` says how many of the clicks that an alert counts are marked ``late``.
+        """
         count = F.col("event_count")
-        counted = trailing_counts(arrivals, "site_id", "received_at", "log_offset", self.window)
+        counted = trailing_counts(arrivals, "site_id", "received_at", "log_offset", self.window, flags=["late"])
         return counted.where(count > self.medium).withColumns({
             "alert_time": F.col("received_at"),
             "alert_type": F.lit("high_traffic_spike"),
@@ -65,71 +69,46 @@ class SpikeRule:
         })
 
 
-class _RecentArrivals:
-    """The arrivals that still matter for a trailing count, as one table per micro-batch.
-
-    A stateful function per site would push a whole flood through one task. A table can be counted by all.
-    An arrival is judged once the stream has moved ``delay`` past it, so that none before it is missing.
-    """
-
-    def __init__(self, folder: Folder, window: timedelta, delay: timedelta):
-        self.folder, self.window, self.delay = folder, window, delay
-        self._written: deque[WorkFolder] = deque()
-
-    def _read(self, batch_id: int, like: DataFrame) -> DataFrame:
-        return like.sparkSession.read.schema(like.schema).parquet(f"{self.folder.path}/{batch_id}/data")
-
-    def _write(self, batch_id: int, arrivals: DataFrame) -> None:
-        """A batch that is redone finds its table whole. Only the latest two tables are ever read again."""
-        target = self.folder.child(str(batch_id))
-        if not target.exists():
-            table = WorkFolder(self.folder.spark, self.folder.path, "_staging")
-            arrivals.write.parquet(f"{table.path}/data")
-            table.keep_as(target)
-            self._written.append(table)
-        if len(self._written) > 2:
-            self._written.popleft().discard()
-
-    def _settled_until(self, arrivals: DataFrame) -> int:
-        (newest,) = arrivals.agg(F.unix_micros(F.max("received_at"))).first()
-        return (newest or 0) - micros(self.delay)
-
-    def with_batch(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The recent arrivals and the batch's, with ``due`` on those to judge now."""
-        time = F.unix_micros("received_at")
-        arrivals = batch.withColumn("judged", F.lit(False))
-        if batch_id:
-            earlier = self._read(batch_id - 1, arrivals)
-            settled = self._settled_until(earlier)
-            kept = earlier.where(time > settled - micros(self.window)).withColumn("judged", time <= settled)
-            arrivals = arrivals.unionByName(kept)
-        self._write(batch_id, arrivals)
-        stored = self._read(batch_id, arrivals)
-        return stored.where("tick IS NULL").withColumn("due", ~F.col("judged") & (time <= self._settled_until(stored)))
-
-
-def start_traffic_spikes(job: StreamJob, topics: TopicSink, rule: SpikeRule = SpikeRule()) -> None:
-    """Publish an alert for every click that arrives during a spike of its site."""
-    name = "traffic-spikes"
-    recent = _RecentArrivals(job.checkpoints.child(f"tables/{name}"), rule.window, job.delay)
+def spike_writer(job: StreamJob, name: str, topics: TopicSink, rule: SpikeRule = SpikeRule()) -> BatchWriter:
+    """Publishes the alerts of accepted clicks. One whose count a late click raises gets a higher ``revision``."""
     members = [member.split()[0] for member in ALERT_RECORD.split(",")]
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        records = rule.alerts(recent.with_batch(batch, batch_id)).where("due").select(
+    def settle(turn: Turn) -> None:
+        spans = [(turn.before - micros(rule.window), turn.now + 1)] if turn.now > turn.before else []
+        if turn.entry.oldest <= turn.before:
+            spans += turn.journal.spans_around(turn.entry.rows.where(turn.is_past(ARRIVAL)), MINUTE, rule.window)
+        arrivals = turn.history(spans)
+        # A site that stays under the threshold with all these arrivals together needs no counting.
+        busy = arrivals.groupBy("site_id").count().where(F.col("count") > rule.medium).take(_MAX_LISTED_SITES)
+        if not busy:
+            return
+        if len(busy) < _MAX_LISTED_SITES:
+            arrivals = arrivals.where(F.col("site_id").isin([site for site, _ in busy]))
+        alerts = rule.alerts(arrivals.withColumn("late", (F.col("batch") == turn.number) & turn.is_past(ARRIVAL)))
+        due = alerts.where(turn.is_due(ARRIVAL) | turn.is_past(ARRIVAL) & (F.col("late_count") > 0))
+        records = due.withColumn("revision", F.lit(turn.number)).select(
             F.lit(ANOMALY_TOPIC).alias("topic"),
             "log_offset",
             F.col("site_id").cast("string").alias("message_key"),
             json_record(*members).alias("payload"),
         )
-        topics.publish(records, job.delivery(name, batch_id))
+        topics.publish(records, job.delivery(name, turn.number))
+
+    write = settling(job, name, lambda clicks: clicks.select("log_offset", ARRIVAL, "site_id", "batch"), settle)
+    return lambda clicks, batch_id: write(clicks.withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
+
 
-    clicks = accepted(job.messages(CLICKS), CLICKS).select("log_offset", "received_at", "site_id")
-    job.start(name, job.with_clock(clicks), write)
+def start_traffic_spikes(job: StreamJob, topics: TopicSink, rule: SpikeRule = SpikeRule()) -> None:
+    """Publish an alert for every click that arrives during a spike of its site."""
+    name = "traffic-spikes"
+    clicks = accepted(job.messages(CLICKS), CLICKS).select("log_offset", ARRIVAL, "site_id")
+    job.start_clocked(name, clicks, spike_writer(job, name, topics, rule))
 
 
 def read_alerts(topics: FolderTopics) -> DataFrame:
-    """The published spike alerts."""
-    return topics.read(ANOMALY_TOPIC).select(F.from_json("payload", ALERT_RECORD, LOSSLESS).alias("it")).select("it.*")
+    """The latest revision of each published spike alert."""
+    records = topics.read(ANOMALY_TOPIC).select(F.from_json("payload", ALERT_RECORD, LOSSLESS).alias("it"))
+    return first_per_key(records.select("it.*"), ["log_offset"], [F.desc("revision")]).drop("revision")
 
 
 def run_stream_traffic_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,14 +132,10 @@ def store_baselines(warehouse: Warehouse, clicks: DataFrame, as_of: datetime) ->
 def start_baseline_alerts(job: StreamJob, warehouse: Warehouse, sigmas: int = 3) -> None:
     """Store every finished minute in which a site was ``sigmas`` deviations above its stored baseline."""
 
-    def write(batch: DataFrame, _: int) -> None:
-        # State is only saved if the batch is read in full, and a join with no baselines would skip it.
-        with cached(batch.withColumn("minute_start", F.col("window.start"))) as minutes:
-            if minutes.count():
-                compared = minutes.join(warehouse.read(BASELINES), "site_id")
-                warehouse.insert_new(BASELINE_ALERTS, above_baseline(compared, BASELINE_MINUTES, sigmas))
+    def alerts(minutes: DataFrame) -> DataFrame:
+        return above_baseline(minutes.join(warehouse.read(BASELINES), "site_id"), BASELINE_MINUTES, sigmas)
 
-    job.start("baseline-alerts", counts_per_minute(site_arrivals(job), "received_at"), write)
+    start_minute_counts(job, "baseline-alerts", warehouse, BASELINE_ALERTS, alerts)
 
 
 def run_stream_baseline_alerts(spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME) -> DataFrame:

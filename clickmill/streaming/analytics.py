@@ -2,30 +2,54 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.functions.numbers import or_zero
+from clickmill.model import CLICKS, CONVERSIONS, REGISTRATIONS
+from clickmill.operators.joins import union_all
+from clickmill.session import in_parallel
+from clickmill.sources.folders import staged
 from clickmill.sources.topics import FolderTopics, TopicSink
-from clickmill.streaming.alerts import ANOMALY_TOPIC, start_traffic_spikes
-from clickmill.streaming.enrich import PROCESSED_TOPICS, start_enrichment
+from clickmill.streaming.alerts import ANOMALY_TOPIC, read_alerts, spike_writer
+from clickmill.streaming.enrich import PROCESSED_TOPICS, enriched_records, start_enrichment
 from clickmill.streaming.job import StreamJob
-from clickmill.streaming.windows import METRICS_TOPICS, start_window_metrics
-
-OUTPUT_TOPICS = (*PROCESSED_TOPICS.values(), *METRICS_TOPICS.values(), ANOMALY_TOPIC)
+from clickmill.streaming.windows import SUMMARIZED, metrics_topic, read_summaries, summary_writer
 
 
 def start_analytics(job: StreamJob, topics: TopicSink) -> None:
-    """Publish the window summaries, the spike alerts and the enriched messages of all three topics."""
-    start_window_metrics(job, topics)
-    start_traffic_spikes(job, topics)
-    start_enrichment(job, topics)
+    """Publish the enriched messages of all three topics, and the clicks' window summaries and spike alerts.
+
+    Each click is decoded once for all three uses.
+    """
+    name = "click-analytics"
+    writers = summary_writer(job, f"{name}-summaries", topics), spike_writer(job, f"{name}-spikes", topics)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with staged(batch) as records:
+            clicks = records.where(F.col("topic") == PROCESSED_TOPICS[CLICKS]).withColumn("site_id", or_zero("site_id"))
+            in_parallel(job.spark, [
+                partial(topics.publish, records.drop(*SUMMARIZED), job.delivery(name, batch_id)),
+                *(partial(writer, clicks, batch_id) for writer in writers),
+            ])
+
+    job.start_clocked(name, enriched_records(job.messages(CLICKS), CLICKS, keep=SUMMARIZED), write)
+    start_enrichment(job, topics, [REGISTRATIONS, CONVERSIONS])
 
 
 def records_per_site(topics: FolderTopics) -> DataFrame:
-    """How many records each output topic holds per site. Those that name none count under site 0."""
-    site = or_zero(F.col("message_key").cast("bigint")).alias("site_id")
-    return topics.read(*OUTPUT_TOPICS).groupBy("topic", site).agg(F.count("*").alias("records"))
+    """How many records each output topic holds per site, not counting those that a correction has replaced.
+
+    Records that name no site count under site 0.
+    """
+    records = union_all([
+        topics.read(*PROCESSED_TOPICS.values()).selectExpr("topic", "coalesce(bigint(message_key), 0) AS site_id"),
+        read_summaries(topics).select(metrics_topic(), "site_id"),
+        read_alerts(topics).select(F.lit(ANOMALY_TOPIC).alias("topic"), "site_id"),
+    ])
+    return records.groupBy("topic", "site_id").agg(F.count("*").alias("records"))
 
 
 def run_stream_analytics_job(spark: SparkSession, data_dir: str) -> DataFrame:

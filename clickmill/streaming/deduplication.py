@@ -12,12 +12,13 @@ from clickmill.functions.formats import ascii_lower
 from clickmill.functions.labels import is_page_view
 from clickmill.functions.times import MINUTE, period_start
 from clickmill.model import CLICKS
-from clickmill.operators.joins import absent_from
+from clickmill.operators.joins import named_by
 from clickmill.session import cached, in_parallel
 from clickmill.sources.messages import MAX_LATENESS, is_late, well_formed
 from clickmill.sources.tables import ANALYTICS, PROCESSED, Table
 from clickmill.sources.warehouse import Warehouse
 from clickmill.streaming.job import StreamJob
+from clickmill.streaming.key_index import Arrivals, KeyIndex
 
 DROPPED_CLICKS = Table(
     ANALYTICS, "dropped_clicks", "delivery string, late bigint, repeated bigint, kept bigint", ("delivery",)
@@ -35,26 +36,25 @@ _COUNT_INCREMENTS = Table(
 )
 
 
-def count_batch(warehouse: Warehouse, clicks: DataFrame, delivery: str) -> None:
+def count_batch(warehouse: Warehouse, arrivals: Arrivals, delivery: str, redone: bool) -> None:
     """Count the timely clicks whose event has not been seen, and note how many were dropped and why.
 
     A watermark would not do here: one fast clock would make all other clicks late, and a repeat may come
     any time later. Events are marked as seen last, so a batch that is redone counts the same ones.
     """
-    with cached(clicks):
-        size, late = clicks.agg(F.count("*"), F.count_if("late")).first()
-        seen = warehouse.read(_SEEN_EVENTS)
-        with cached(absent_from(clicks.where("NOT late"), seen, ["digest"], size, first_by=["log_offset"])) as new:
-            kept = new.count()
-            drops = {"delivery": delivery, "late": late, "repeated": size - late - kept, "kept": kept}
-            increments = new.groupBy(F.lit(delivery).alias("delivery"), "window_start", "site_id").agg(
-                F.count("*").alias("events"), F.count_if("viewed").alias("page_views")
-            )
-            in_parallel(warehouse.spark, [
-                partial(warehouse.insert_new, _COUNT_INCREMENTS, increments),
-                partial(warehouse.insert_row, DROPPED_CLICKS, drops),
-            ])
-            warehouse.append(_SEEN_EVENTS, new, batch_size=kept)
+    size, late = arrivals.messages.agg(F.count("*"), F.count_if("late")).first()
+    with cached(named_by(arrivals.messages, arrivals.first_offsets(size), ["log_offset"], size)) as new:
+        kept = new.count()
+        drops = {"delivery": delivery, "late": late, "repeated": size - late - kept, "kept": kept}
+        increments = new.groupBy(F.lit(delivery).alias("delivery"), "window_start", "site_id").agg(
+            F.count("*").alias("events"), F.count_if("viewed").alias("page_views")
+        )
+        add = warehouse.insert_new if redone else partial(warehouse.append, batch_size=kept)
+        in_parallel(warehouse.spark, [
+            partial(add, _COUNT_INCREMENTS, increments),
+            partial(warehouse.insert_row, DROPPED_CLICKS, drops),
+        ])
+        warehouse.append(_SEEN_EVENTS, new, batch_size=kept)
 
 
 def start_deduplicated_counts(
@@ -71,7 +71,11 @@ def start_deduplicated_counts(
         is_page_view().alias("viewed"),
         is_late(lateness).alias("late"),
     )
-    job.start(name, clicks, lambda batch, batch_id: count_batch(warehouse, batch, job.delivery(name, batch_id)))
+
+    def write(arrivals: Arrivals) -> None:
+        count_batch(warehouse, arrivals, job.delivery(name, arrivals.batch_id), job.is_redone(name, arrivals.batch_id))
+
+    KeyIndex(job, warehouse, _SEEN_EVENTS, claim=~F.col("late")).start(name, CLICKS, clicks, write)
 
 
 def deduplicated_counts(warehouse: Warehouse) -> DataFrame:
@@ -83,6 +87,6 @@ def deduplicated_counts(warehouse: Warehouse) -> DataFrame:
 def run_stream_deduplicated_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count live clicks in five-minute windows after dropping late and repeated ones; return the counts."""
     warehouse = Warehouse.temporary(spark)
-    with StreamJob.replay(spark, data_dir, close=False) as job:
+    with StreamJob.replay(spark, data_dir) as job:
         start_deduplicated_counts(job, warehouse)
     return deduplicated_counts(warehouse)

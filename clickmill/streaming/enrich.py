@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,8 +46,11 @@ def _conversion_fields() -> dict[str, Column]:
 _DERIVED_FIELDS = {CLICKS: _click_fields, REGISTRATIONS: _registration_fields, CONVERSIONS: _conversion_fields}
 
 
-def enriched_records(messages: DataFrame, kind: EventKind) -> DataFrame:
-    """One record per message of a table or stream, keyed by site, for the processed or the rejected topic."""
+def enriched_records(messages: DataFrame, kind: EventKind, keep: Sequence[str] = ()) -> DataFrame:
+    """One record per message of a table or stream, keyed by site, for the processed or the rejected topic.
+
+    ``keep`` names decoded columns to pass on beside the record.
+    """
     decoded = decode(messages, kind).withColumn("reason", rejection(kind))
     usable = F.col("reason").isNull()
     enriched = with_members(F.col("payload"), {**_DERIVED_FIELDS[kind](), "processed_at": F.current_timestamp()})
@@ -56,6 +59,7 @@ def enriched_records(messages: DataFrame, kind: EventKind) -> DataFrame:
         "log_offset",
         F.col("site_id").cast("string").alias("message_key"),
         F.when(usable, enriched).otherwise(json_record("log_offset", "reason", "payload")).alias("payload"),
+        *keep,
     )
 
 
@@ -67,7 +71,7 @@ def start_enrichment(job: StreamJob, topics: TopicSink, kinds: Iterable[EventKin
 
 def _published(spark: SparkSession, data_dir: str, kind: EventKind, schema: str) -> DataFrame:
     topics = FolderTopics.temporary(spark)
-    with StreamJob.replay(spark, data_dir, close=False) as job:
+    with StreamJob.replay(spark, data_dir) as job:
         start_enrichment(job, topics, [kind])
     records = topics.read(PROCESSED_TOPICS[kind])
     return records.withColumn("record", F.from_json("payload", schema)).select("log_offset", "record.*")

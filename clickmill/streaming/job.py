@@ -11,23 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickmill.functions.times import MINUTE, duration
-from clickmill.model import EventKind
+from clickmill.functions.times import EPOCH, MINUTE, duration, micros
+from clickmill.model import CLICKS, EventKind
 from clickmill.session import default_settings
 from clickmill.sources.dataset import Dataset
 from clickmill.sources.folders import Folder, work_folder
+from clickmill.sources.replay import Replay
 from clickmill.sources.topics import TopicSink, TopicSource
 
 END_OF_TIME = datetime(9999, 1, 1, tzinfo=timezone.utc)
 
+# Takes a micro-batch and its number. After a crash it gets the last one again.
+BatchWriter = Callable[[DataFrame, int], None]
+
 _STATE_SETTINGS = {
-    # Open windows hold a row per session and user, which is too much for the heap.
+    # State holds every key ever seen, which is too much for the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # A very busy session then crosses the shuffle as one row per task rather than one per click.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -37,7 +40,8 @@ class StreamJob:
     With an ``interval`` the queries run until :meth:`request_stop`. Without one they take what has arrived
     and stop. Either way, a new job on the same ``checkpoints`` folder carries on where this one ended.
 
-    Windows run on the time of arrival. ``delay`` is how far the topic's partitions may be out of step.
+    Windows run on the time of arrival and are given ``delay`` after their end. A message that comes later
+    still corrects them. ``close`` says that the topics end for good, so the last windows are given as well.
     """
 
     def __init__(
@@ -47,73 +51,85 @@ class StreamJob:
         checkpoints: str,
         interval: timedelta | None = None,
         delay: timedelta = MINUTE,
+        close: bool = False,
     ):
         self.spark = spark
         self.source = source
         self.checkpoints = Folder(spark, checkpoints)
         self.interval = interval
         self.delay = delay
+        self.close = close
         self.queries: list[StreamingQuery] = []
         self._stop_requested = False
+        self._interrupted: set[tuple[str, str]] = set()
+        self._closers: list[Callable[[], None]] = []
+        self._finishers: list[Callable[[], None]] = []
         identity = self.checkpoints.child("id").create()
         if not identity.names():
             identity.child(uuid4().hex[:12]).create()
-        self._id = identity.names()[0]
+        self.id = identity.names()[0]
 
     @classmethod
-    def replay(cls, spark: SparkSession, data_dir: str, close: bool = True) -> StreamJob:
-        """A job that runs once over archived topics. With ``close``, it finishes the last windows too."""
-        job = cls(spark, Dataset(spark, data_dir), work_folder(spark, "checkpoints").path)
-        if close:
-            job.advance_clock(END_OF_TIME)
-        return job
+    def replay(cls, spark: SparkSession, data_dir: str) -> StreamJob:
+        """A job that runs once over archived topics, to their end."""
+        checkpoints = work_folder(spark, "checkpoints").path
+        return cls(spark, Replay(Dataset(spark, data_dir), f"{checkpoints}/replay"), checkpoints, close=True)
 
     def messages(self, kind: EventKind) -> DataFrame:
         return self.source.stream(kind)
 
     def advance_clock(self, to: datetime) -> None:
-        """Declare that all messages up to ``to`` have arrived, which closes the windows of an idle topic.
-
-        It takes effect with the next micro-batch, so any backlog must fit into that one.
-        """
-        tick = self.spark.range(1, numPartitions=1).select(F.lit(to).alias("tick"))
-        tick.write.mode("append").parquet(self.checkpoints.child("clock").path)
-
-    def with_clock(self, rows: DataFrame) -> DataFrame:
-        """``rows`` and, among them, the ticks of :meth:`advance_clock`, on which ``tick`` is not null."""
-        ticks = self.spark.readStream.schema("tick timestamp").parquet(self.checkpoints.child("clock").create().path)
-        # Ticks bring nulls. The state's schema must allow them also in micro-batches that have no tick.
-        nullable = rows.selectExpr(*(f"IF(received_at IS NULL, NULL, {name}) AS {name}" for name in rows.columns))
-        return nullable.unionByName(ticks.withColumn("received_at", F.col("tick")), allowMissingColumns=True)
-
-    def watermarked(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with a watermark on ``received_at`` that both messages and the clock move on."""
-        marked = self.with_clock(rows).withWatermark("received_at", duration(self.delay))
-        # The filter names the watermark's column, or Spark would drop the ticks before they move it.
-        return marked.where("received_at IS DISTINCT FROM tick").drop("tick")
+        """Declare that the messages up to ``to`` have arrived, which closes the windows of an idle topic."""
+        tick = self.spark.range(1, numPartitions=1).select(F.lit(True).alias("tick"))
+        tick.write.mode("append").parquet(self.checkpoints.child(f"ticks/{micros(to - EPOCH)}").path)
+
+    def declared_times(self) -> list[int]:
+        """What :meth:`advance_clock` has been told, in microseconds."""
+        return [int(name) for name in self.checkpoints.child("ticks").create().names()]
 
     def delivery(self, name: str, batch_id: int) -> str:
         """A name for a query's micro-batch that stays the same when the batch is redone after a stop."""
-        return f"{name}-{self._id}-{batch_id:010d}"
-
-    def start(self, name: str, rows: DataFrame, write: Callable[[DataFrame, int], None]) -> None:
-        """Hand each micro-batch of ``rows`` and its number to ``write``, which must tolerate a repeat."""
-        trigger = {"processingTime": duration(self.interval)} if self.interval else {"availableNow": True}
-        writer = rows.writeStream.queryName(f"{name}-{self._id}").foreachBatch(write).trigger(**trigger)
-        # State is not coalesced like other shuffles, and every micro-batch pays for each of its partitions.
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        with default_settings(self.spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": cores}):
-            self.queries.append(writer.start(checkpointLocation=self.checkpoints.child(f"queries/{name}").path))
+        return f"{name}-{self.id}-{batch_id:010d}"
 
-    def publish(
-        self, name: str, rows: DataFrame, topics: TopicSink, to_records: Callable[[DataFrame], DataFrame] | None = None
-    ) -> None:
-        """Publish a stream of records, or the records that ``to_records`` makes of each micro-batch."""
+    def is_redone(self, name: str, batch_id: int) -> bool:
+        """Whether an earlier run began this micro-batch, and so may have written some of it."""
+        return (name, str(batch_id)) in self._interrupted
 
-        def write(batch: DataFrame, batch_id: int) -> None:
-            topics.publish(to_records(batch) if to_records else batch, self.delivery(name, batch_id))
+    def start(self, name: str, rows: DataFrame, write: BatchWriter) -> None:
+        """Hand each micro-batch of ``rows`` to ``write``. Of an aggregate, it holds the groups that changed."""
+        progress = self.checkpoints.child(f"queries/{name}")
+        begun, done = (log.names() if log.exists() else [] for log in map(progress.child, ("offsets", "commits")))
+        self._interrupted |= {(name, batch) for batch in begun if batch not in done}
 
-        self.start(name, rows, write)
+        trigger = {"processingTime": duration(self.interval)} if self.interval else {"availableNow": True}
+        writer = rows.writeStream.queryName(f"{name}-{self.id}").outputMode("update").foreachBatch(write)
+        # Every micro-batch pays for each partition of the state. One machine, which cannot grow, needs few.
+        context = self.spark.sparkContext
+        few = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+        with default_settings(self.spark, _STATE_SETTINGS | (few if context.master.startswith("local") else {})):
+            self.queries.append(writer.trigger(**trigger).start(checkpointLocation=progress.path))
+
+    def start_clocked(self, name: str, clicks: DataFrame, write: BatchWriter) -> None:
+        """:meth:`start` on clicks, with one more micro-batch, maybe empty, whenever the clock is advanced."""
+        reader = self.spark.readStream.schema("tick boolean").option("recursiveFileLookup", True)
+        rows = clicks.unionByName(reader.parquet(self.checkpoints.child("ticks").create().path), True)
+
+        def start() -> None:
+            self.start(name, rows, lambda batch, batch_id: write(batch.where("tick IS NULL").drop("tick"), batch_id))
+
+        if self.close and self.source.is_one_batch(CLICKS):
+            self.advance_clock(END_OF_TIME)
+        elif self.close:
+            self._closers.append(start)
+        start()
+
+    def publish(self, name: str, records: DataFrame, topics: TopicSink) -> None:
+        """Publish a stream of records."""
+        self.start(name, records, lambda batch, batch_id: topics.publish(batch, self.delivery(name, batch_id)))
+
+    def at_end(self, finish: Callable[[], None]) -> None:
+        """Call ``finish`` when the ``with`` block has ended in good order."""
+        self._finishers.append(finish)
 
     def request_stop(self) -> None:
         """End the wait of the ``with`` block in good order. Safe to call from a signal handler or another thread."""
@@ -127,15 +143,26 @@ class StreamJob:
                 time.sleep(0.1)
             query.stop()
 
+    def _wait(self) -> None:
+        # Every query is asked each time, so that the failure of any of them is raised promptly.
+        while not self._stop_requested and not all([query.awaitTermination(1) for query in self.queries]):
+            pass
+
     def __enter__(self) -> StreamJob:
-        self.queries = []
+        self.queries, self._closers, self._finishers = [], [], []
         return self
 
     def __exit__(self, failure: type[BaseException] | None, *_: object) -> None:
         try:
-            while failure is None and not self._stop_requested:
-                # Every query is asked each time, so that the failure of any of them is raised promptly.
-                if all([query.awaitTermination(1) for query in self.queries]):
-                    break
+            if failure is not None:
+                return
+            self._wait()
+            if self._closers and not self._stop_requested:
+                self.advance_clock(END_OF_TIME)
+                for start in self._closers:
+                    start()
+                self._wait()
         finally:
             self.stop()
+        for finish in self._finishers:
+            finish()

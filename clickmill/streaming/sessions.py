@@ -1,4 +1,8 @@
-"""Cutting the live click stream into sessions."""
+"""Cutting the live click stream into sessions.
+
+Stretches of activity only ever grow and merge. So a micro-batch merges its clicks with the stretches that are
+still open and, if some clicks are late, with the stored ones that they may extend or join.
+"""
 
 from __future__ import annotations
 
@@ -7,42 +11,59 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmill.functions.labels import is_page_view
-from clickmill.functions.times import duration, seconds_between
+from clickmill.functions.times import DAY, micros
 from clickmill.model import CLICKS
-from clickmill.plans.sessions import IDLE_GAP
+from clickmill.operators.joins import named_by, union_all
+from clickmill.plans.sessions import IDLE_GAP, merge_stretches, session_slots
 from clickmill.sources.messages import accepted
-from clickmill.sources.tables import ANALYTICS, Table
-from clickmill.sources.warehouse import Warehouse
+from clickmill.sources.tables import SESSION_WINDOWS
+from clickmill.sources.warehouse import Warehouse, partitions_of
 from clickmill.streaming.job import StreamJob
+from clickmill.streaming.journal import Snapshots
+from clickmill.streaming.settling import ARRIVAL, Turn, settling
+
 
-SESSION_WINDOWS = Table(
-    ANALYTICS,
-    "session_windows",
-    """session_id string, first_at timestamp, last_at timestamp, events bigint, page_views bigint,
-    duration_seconds double""",
-    key=("session_id", "last_at"),
-    partition="event_date",
-    time="last_at",
-)
-
-
-def closed_sessions(clicks: DataFrame, gap: timedelta = IDLE_GAP) -> DataFrame:
-    """From watermarked clicks to one row per stretch of a session, once it has been idle for over ``gap``."""
-    stretches = clicks.groupBy("session_id", F.session_window("received_at", duration(gap))).agg(
-        F.min("received_at").alias("first_at"),
-        F.max("received_at").alias("last_at"),
-        F.count("*").alias("events"),
-        F.count_if(is_page_view()).alias("page_views"),
+def _reopened(warehouse: Warehouse, turn: Turn, gap: timedelta) -> DataFrame:
+    """The stored stretches of the sessions with late clicks, from the first that such a click could reach."""
+    earliest = turn.entry.oldest - 2 * micros(gap)
+    recent = warehouse.read(SESSION_WINDOWS).where(
+        f"event_date >= date_from_unix_date({earliest // micros(DAY)}) AND last_at >= timestamp_micros({earliest})"
     )
-    return stretches.drop("session_window").withColumn("duration_seconds", seconds_between("first_at", "last_at"))
+    return named_by(recent, turn.entry.rows.where(turn.is_past("first_at")), ["session_id"], turn.entry.size)
+
+
+def _correct(warehouse: Warehouse, changes: DataFrame) -> None:
+    """Take the withdrawn stretches out of the table and put the closed ones in. Doing so again changes nothing."""
+    if days := partitions_of(SESSION_WINDOWS, changes):
+        stored = warehouse.read(SESSION_WINDOWS).where(F.col("event_date").isin(days))
+        untouched = stored.join(changes, list(SESSION_WINDOWS.key), "left_anti")
+        warehouse.replace(SESSION_WINDOWS, union_all([untouched, changes.where("status = 'closed'")]), days)
 
 
 def start_session_windows(job: StreamJob, warehouse: Warehouse, gap: timedelta = IDLE_GAP) -> None:
-    """Store every session once, when it closes."""
-    clicks = job.watermarked(accepted(job.messages(CLICKS), CLICKS).select("received_at", "session_id", "event_type"))
-    sessions = closed_sessions(clicks, gap)
-    job.start("session-windows", sessions, lambda batch, _: warehouse.insert_new(SESSION_WINDOWS, batch))
+    """Store every stretch of a session once it has been idle for over ``gap``. Late clicks correct its row."""
+    name = "session-windows"
+    snapshots = Snapshots(job.checkpoints.child(f"snapshots/{name}"))
+
+    def settle(turn: Turn) -> None:
+        slots = turn.entry.rows.withColumnRenamed(ARRIVAL, "last_at")
+
+        def step(previous: DataFrame) -> DataFrame:
+            any_late = turn.number and not slots.where(turn.is_past("first_at")).isEmpty()
+            withdrawn = [_reopened(warehouse, turn, gap).withColumn("status", F.lit("withdrawn"))] if any_late else []
+            stretches = merge_stretches(union_all([slots, previous.where("status = 'open'"), *withdrawn]), gap)
+            status = F.when(F.unix_micros("last_at") + micros(gap) < turn.now, "closed").otherwise("open")
+            return union_all([stretches.withColumn("status", status), *withdrawn])
+
+        changes = snapshots.advance(turn.number, f"{SESSION_WINDOWS.schema}, status string", step)
+        if changes.where("status = 'withdrawn'").isEmpty():
+            warehouse.insert_new(SESSION_WINDOWS, changes.where("status = 'closed'"))
+        else:
+            _correct(warehouse, changes.where("status != 'open'"))
+
+    clicks = accepted(job.messages(CLICKS), CLICKS).select(F.col(ARRIVAL).alias("ts"), "session_id", "event_type")
+    write = settling(job, name, lambda batch: session_slots(batch, gap).withColumnRenamed("last_at", ARRIVAL), settle)
+    job.start_clocked(name, clicks, write)
 
 
 def run_stream_session_windows(spark: SparkSession, data_dir: str) -> DataFrame:

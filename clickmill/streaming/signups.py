@@ -1,19 +1,23 @@
-"""Joining the live registration and conversion streams, to follow how soon new users convert."""
+"""Joining the live registration and conversion streams, to follow how soon new users convert.
 
-from __future__ import annotations
+Either side may wait for the other without limit, and one user may own any share of the conversions. State
+therefore holds just one small row per user and conversion id, and conversions that came first wait in a table.
+"""
 
-from functools import partial
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickmill.model import CONVERSIONS, REGISTRATIONS
-from clickmill.operators.joins import first_per_key, named_by, union_all
+from clickmill.operators.joins import named_by, union_all
 from clickmill.plans.funnels import time_to_convert
-from clickmill.session import cached, in_parallel
+from clickmill.session import cached
 from clickmill.sources.messages import storable
 from clickmill.sources.tables import ANALYTICS, PROCESSED, Table
 from clickmill.sources.warehouse import Warehouse
 from clickmill.streaming.job import StreamJob
+from clickmill.streaming.key_index import start_with_state, stored_keys
 
 SIGNUP_CONVERSIONS = Table(
     ANALYTICS,
@@ -22,49 +26,76 @@ SIGNUP_CONVERSIONS = Table(
     ("conversion_id",),
 )
 
-_SEEN_SIGNUPS = Table(PROCESSED, "seen_signups", "user_id string, ts timestamp, site_id bigint", ("user_id",))
-_SEEN_CONVERSIONS = Table(
+_WAITING = Table(
     PROCESSED,
-    "seen_conversions",
-    "conversion_id string, user_id string, ts timestamp, conversion_type string",
-    ("conversion_id",),
+    "waiting_conversions",
+    "log_offset bigint, conversion_id string, user_id string, ts timestamp, conversion_type string",
 )
 
 
-def match_batch(warehouse: Warehouse, arrivals: DataFrame) -> None:
-    """Remember a batch's first sign-ups and conversions, and store the pairs that either side completes.
-
-    Either side may wait for the other without limit, and one user may own any share of the conversions.
-    Both therefore wait in tables rather than in the per-key state of a stream-stream join.
-    """
-    with cached(arrivals):
-        size = arrivals.count()
-        signups, conversions = arrivals.where("conversion_id IS NULL"), arrivals.where("conversion_id IS NOT NULL")
-        in_parallel(warehouse.spark, [
-            partial(warehouse.insert_new, table, first_per_key(rows, table.key, ["log_offset"]))
-            for table, rows in ((_SEEN_SIGNUPS, signups), (_SEEN_CONVERSIONS, conversions))
-        ])
-        seen_signups, seen_conversions = warehouse.read(_SEEN_SIGNUPS), warehouse.read(_SEEN_CONVERSIONS)
-        by_conversion = time_to_convert(
-            named_by(seen_conversions, conversions, ["conversion_id"], size),
-            named_by(seen_signups, conversions, ["user_id"], size),
-        )
-        by_signup = time_to_convert(seen_conversions, named_by(seen_signups, signups, ["user_id"], size))
-        warehouse.insert_new(SIGNUP_CONVERSIONS, by_conversion.unionByName(by_signup).distinct())
+def _remember(arrivals: DataFrame, matched: DataFrame) -> DataFrame:
+    """How often each conversion id has ``ever`` come; and per user, how often a sign-up has, and the first one."""
+    of_users = arrivals.selectExpr(
+        "user_id",
+        "IF(conversion_id IS NULL, struct(log_offset, ts, site_id), NULL) AS signup",
+        "IF(conversion_id IS NULL, NULL, log_offset) AS converted_from",
+    )
+    return union_all([of_users, arrivals.select("conversion_id"), matched]).groupBy("user_id", "conversion_id").agg(
+        F.expr("count(signup) + count(conversion_id) AS ever"),
+        F.min("signup").alias("signup"),
+        F.min("converted_from").alias("converted_from"),
+    )
+
+
+def _first_arrivals(arrivals: DataFrame, state: DataFrame) -> DataFrame:
+    """The sign-ups of users, and the conversions of ids, that no earlier micro-batch had."""
+    keyed = arrivals.selectExpr("IF(conversion_id IS NULL, user_id, NULL) AS user_id", "conversion_id", "struct(*) AS row")
+    firsts = union_all([keyed, state]).groupBy("user_id", "conversion_id").agg(
+        F.min("row").alias("row"), F.expr("count(row) = max(ever) AS is_new"), F.min("converted_from").alias("waits_from")
+    )
+    return firsts.where("is_new AND row IS NOT NULL").select("row.*", "waits_from")
+
+
+def match_batch(warehouse: Warehouse, arrivals: DataFrame, state: DataFrame, redone: bool) -> None:
+    """Store the pairs that a batch completes, given the ``state`` of the users and conversion ids in it."""
+    with cached(_first_arrivals(arrivals, state)) as firsts:
+        size, waits_from = firsts.agg(F.count("*"), F.min("waits_from")).first()
+        if not size:
+            return
+        conversions = firsts.where("conversion_id IS NOT NULL").select(*_WAITING.columns)
+        signups = state.where("signup IS NOT NULL").select("user_id", "signup.ts", "signup.site_id")
+        unregistered = named_by(state.where("signup IS NULL"), conversions, ["user_id"], size)
+        warehouse.append(_WAITING, named_by(conversions, unregistered, ["user_id"], size), batch_size=size)
+        if waits_from is not None:
+            waiting = warehouse.read(_WAITING).where(F.col("log_offset") >= waits_from)
+            released = named_by(waiting, firsts.where("conversion_id IS NULL"), ["user_id"], size)
+            conversions = conversions.unionByName(released.distinct())
+        with cached(time_to_convert(conversions, signups)) as pairs:
+            if redone:
+                warehouse.insert_new(SIGNUP_CONVERSIONS, pairs)
+            else:
+                warehouse.append(SIGNUP_CONVERSIONS, pairs, batch_size=pairs.count())
 
 
 def start_signup_conversions(job: StreamJob, warehouse: Warehouse) -> None:
     """Store every conversion that follows its user's streamed sign-up, whichever of the two arrives first."""
-    arrivals = union_all(
-        storable(job.messages(kind), kind).select("log_offset", *table.columns)
-        for kind, table in ((REGISTRATIONS, _SEEN_SIGNUPS), (CONVERSIONS, _SEEN_CONVERSIONS))
+    name = "signup-conversions"
+    arrivals = union_all([
+        storable(job.messages(REGISTRATIONS), REGISTRATIONS).select("log_offset", "user_id", "ts", "site_id"),
+        storable(job.messages(CONVERSIONS), CONVERSIONS).select(*_WAITING.columns),
+    ])
+    start_with_state(
+        job,
+        name,
+        arrivals,
+        lambda rows: _remember(rows, stored_keys(job, warehouse, SIGNUP_CONVERSIONS)),
+        lambda rows, state, batch_id: match_batch(warehouse, rows, state, job.is_redone(name, batch_id)),
     )
-    job.start("signup-conversions", arrivals, lambda batch, _: match_batch(warehouse, batch))
 
 
 def run_stream_signup_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the registration and conversion streams, and return each conversion's time since sign-up."""
     warehouse = Warehouse.temporary(spark)
-    with StreamJob.replay(spark, data_dir, close=False) as job:
+    with StreamJob.replay(spark, data_dir) as job:
         start_signup_conversions(job, warehouse)
     return warehouse.read(SIGNUP_CONVERSIONS)

@@ -1,3 +1,2 @@
 -- uses: clickstream_events=click_arrivals session_windows_backfill
-SELECT session_id, first_ts AS first_at, last_ts AS last_at, events, page_views, duration_seconds
-FROM session_windows_backfill
+SELECT * FROM session_windows_backfill
