@@ -70,7 +70,7 @@ class _Maker(Random):
             wallet_address=self.busy(None, wallets),
             social_handles=self.busy('{"x":"","twitter":"@é"}', [None, "{}", "{}", "[1]", "null", "{} x"]),
             consent_marketing=self.busy(True, [None, True, False]),
-            consent_data=True,
+            consent_data={"u2": False, "u5": False, "": False, "U1": False, "u3": None}.get(user_id, True),
             kyc_completed=self.busy(False, [None, True, False]),
             ip_address="192.0.2.1",
             verification_tier=self.choice([None, "basic", "premium", "gold"]),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from clickmill.model import EVENT_KINDS, FRAME_SCHEMA, MESSAGE_SCHEMA, SITE_SCHEMA
+from clickmill.model import EVENT_KINDS, FRAME_SCHEMA, FRAUD_CASE_SCHEMA, MESSAGE_SCHEMA, SITE_SCHEMA
 from clickmill.sources.dataset import EXPORT_TIME
 
 NOW = EXPORT_TIME
@@ -25,6 +25,7 @@ SCHEMAS = {
     "websites": SITE_SCHEMA,
     "website_feed": f"line_no bigint, {SITE_SCHEMA}",
     "clickstream_avro": FRAME_SCHEMA,
+    "fraud_cases": FRAUD_CASE_SCHEMA,
 }
 
 

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -10,6 +11,7 @@ from clickmill.session import build_session
 from clickmill.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_tables
 from tests.builders import write_tables
+from tests.feeds import Feed
 
 
 @pytest.fixture(scope="session")
@@ -50,6 +52,12 @@ def warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse.temporary(spark)
 
 
+@pytest.fixture
+def feed(spark: SparkSession, configure: Callable[[dict[str, str]], None], tmp_path: Path) -> Feed:
+    configure({"spark.sql.shuffle.partitions": "2"})
+    return Feed(spark, tmp_path)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -1,10 +1,13 @@
 from collections import Counter
+from datetime import datetime, time, timezone
 
 import pytest
 
-from clickmill.plans.dashboards import run_refresh_dashboards
+from clickmill.plans.dashboards import refresh_dashboards, run_refresh_dashboards
+from clickmill.sources.dataset import Dataset
 from clickmill.statements import statement
-from tests.support import connect, rows_of
+from tests.builders import NOW
+from tests.support import connect, plan_of, rows_of
 
 # The SQL statement that gives each panel's values.
 PANELS = {
@@ -22,6 +25,15 @@ PANELS = {
 }
 
 
+def axes_of(row):
+    """Where a report's row belongs in its panel: at which time, rank, site and label."""
+    moment = row.get("window_start") or row.get("hour_start")
+    if "day" in row:
+        moment = datetime.combine(row["day"], time(), timezone.utc)
+    label = next((row[name] for name in ("name", "country", "device_type", "size_class") if name in row), None)
+    return moment, row.get("rank"), row.get("site_id"), label
+
+
 def test_all_panels_hold_the_values_of_their_reports(spark, awkward_dir):
     points = rows_of(run_refresh_dashboards(spark, awkward_dir))
     panels = {point["panel"]: point["dashboard"] for point in points}
@@ -29,7 +41,15 @@ def test_all_panels_hold_the_values_of_their_reports(spark, awkward_dir):
     assert Counter(panels.values()) == {"realtime": 9, "business": 8}
 
     for panel, metric in {(point["panel"], point["metric"]) for point in points}:
-        shown = [point["value"] for point in points if (point["panel"], point["metric"]) == (panel, metric)]
-        expected = connect(awkward_dir).sql(statement(PANELS[panel])).to_arrow_table()[metric].to_pylist()
-        assert len(shown) == len(expected)
-        assert sorted(filter(None, shown)) == pytest.approx(sorted(map(float, filter(None, expected))))
+        shown = [point for point in points if (point["panel"], point["metric"]) == (panel, metric)]
+        report = connect(awkward_dir).sql(statement(PANELS[panel])).to_arrow_table().to_pylist()
+        expected = {axes_of(row): None if row[metric] is None else float(row[metric]) for row in report}
+        assert len(shown) == len(report)
+        assert {(p["time"], p["rank"], p["site_id"], p["label"]): p["value"] for p in shown} == pytest.approx(expected)
+
+
+def test_the_panels_share_two_scans_of_the_clicks(spark, warehouse, awkward_dir, monkeypatch):
+    monkeypatch.setattr(warehouse, "snapshot", lambda _, rows: plan_of(rows))
+    plan = refresh_dashboards(Dataset(spark, awkward_dir), warehouse, NOW)
+    assert len({line for line in plan.splitlines() if line.startswith("ReadSchema") and "session_id" in line}) == 2
+    assert sum(line.startswith("ReadSchema") and "device_type" in line for line in plan.splitlines()) == 1

@@ -4,10 +4,15 @@ from dataclasses import replace
 
 import pytest
 
-from clickmill.model import CONVERSIONS
+from clickmill.model import CLICKS, CONVERSIONS
+from clickmill.plans.funnels import conversion_funnel
 from clickmill.sources.database import URL_SETTING, Database, IncompleteDelivery
 from clickmill.sources.dataset import Dataset
-from tests.support import tuples_of
+from clickmill.sources.tables import ANALYTICS, Table
+from clickmill.streaming import export
+from clickmill.streaming.job import StreamJob
+from tests.builders import NOW, click, frame, message, payload
+from tests.support import assert_matches_statement, tuples_of
 
 
 @pytest.fixture
@@ -53,3 +58,52 @@ def test_a_delivery_that_keeps_failing_leaves_nothing(spark, database, monkeypat
     with pytest.raises(IncompleteDelivery):
         database.append_once(spark.range(3), "numbers", "first", batch_size=2)
     assert database.read("numbers", split_by="id").isEmpty()
+
+
+def test_a_large_delivery_moves_in_slices_and_still_once(spark, database):
+    sliced = replace(database, slice_rows=10)
+    sliced.create("numbers", "id bigint")
+    for _ in range(2):
+        sliced.append_once(spark.range(45), "numbers", "first", batch_size=7)
+    assert tuples_of(sliced.read("numbers", split_by="id")) == tuples_of(spark.range(45))
+    assert sliced._reader("numbers_deliveries").load().count() == 5
+
+
+def test_a_connection_is_tried_five_times(spark, monkeypatch):
+    connect, attempts = Database._connect, []
+    monkeypatch.setattr(Database, "_connect", lambda self: attempts.append(1) or connect(self))
+    with pytest.raises(ConnectionError):
+        Database(spark, "jdbc:nowhere:", retry_seconds=0).events(CLICKS)
+    assert len(attempts) == 5
+
+
+def test_upserts_match_nulls_tell_spaces_apart_and_leave_other_columns(spark, database):
+    table = Table(ANALYTICS, "readings", "id bigint, name string, a double, b int", ("id", "name"))
+    database.insert_new(table, frame(spark, [(1, None, 1.0, 1), (1, "x", 2.0, 2)], table.schema))
+    database.upsert(table, frame(spark, [(1, None, 8.0, 8), (1, "x ", float("nan"), 9)], table.schema), ["a"])
+    assert tuples_of(database.rows_of(table)) == [(1, None, 8.0, 1), (1, "x", 2.0, 2), (1, "x ", None, 9)]
+
+
+def test_the_loader_survives_a_crash_and_a_replay_and_feeds_the_funnel(spark, feed, database, warehouse, awkward_dir):
+    export.copy_to_database(Dataset(spark, awkward_dir), database)
+    assert_matches_statement(conversion_funnel(database, NOW), "conversion_funnel", awkward_dir)
+    feed.replay(awkward_dir, export.start_database_loader, database, warehouse)
+    with StreamJob.replay(spark, awkward_dir) as job:
+        export.start_database_loader(job, database, warehouse)
+    assert_matches_statement(export.stored_records(database), "ingest_to_database", awkward_dir)
+
+
+def test_metrics_survive_a_crash_and_late_messages(feed, database, warehouse, awkward_dir):
+    feed.replay(awkward_dir, export.start_database_metrics, database, warehouse)
+    assert_matches_statement(export.database_metrics(database), "stream_metrics_to_database", awkward_dir)
+
+
+def test_clicks_that_the_database_cannot_hold_are_set_aside(feed, database, warehouse):
+    sent = [payload(click(1, country="x" * 101)), payload(click(2), timestamp='"9999-12-31T23:59:59-09:00"')]
+    feed.send(CLICKS, *(message(offset, text) for offset, text in enumerate(sent)))
+    with feed.job() as job:
+        export.start_database_metrics(job, database, warehouse)
+        export.start_database_loader(job, database, warehouse)
+    expected = [(0, sent[0], '{"country":"length"}'), (1, sent[1], '{"timestamp":"range"}')]
+    for table in (export.NOT_MEASURED, export.NOT_LOADED[CLICKS]):
+        assert tuples_of(warehouse.read(table).select("log_offset", "payload", "reason")) == expected

@@ -8,7 +8,8 @@ from random import Random
 import pytest
 
 from clickmill.model import CLICKS, CONVERSIONS, FRAME_SCHEMA, REGISTRATIONS
-from clickmill.plans import frames
+from clickmill.plans import frames, schemas
+from clickmill.plans.scores import run_conversion_value_score
 from clickmill.sources.dataset import Dataset
 from clickmill.sources.tables import DAMAGED_FRAMES
 from tests.builders import at, click, frame, registration
@@ -27,7 +28,7 @@ def library_frame(spark):
     def encode(record, kind=CLICKS):
         buffer = new_buffer()
         encoder = encoders.directBinaryEncoder(buffer, None)
-        for field in frames.record_schema(kind):
+        for field in schemas.record_schema(kind):
             value = record.get(field.name)
             if field.nullable:
                 encoder.writeIndex(int(value is not None))
@@ -42,7 +43,7 @@ def library_frame(spark):
                 encoder.writeMapEnd()
             else:
                 getattr(encoder, f"write{field.type.title()}")(float(value) if field.type == "float" else value)
-        return bytes([0, 0, 0, 0, frames.SCHEMA_IDS[kind]]) + bytes(buffer.toByteArray())
+        return bytes([0, 0, 0, 0, schemas.SCHEMA_IDS[kind]]) + bytes(buffer.toByteArray())
 
     return encode
 
@@ -89,9 +90,11 @@ def test_stored_events_are_published_or_rejected_and_decode_again(spark, awkward
         return field.nullable if value is None else not field.symbols or value in field.symbols
 
     expected = {}
+    scores = dict(tuples_of(run_conversion_value_score(spark, awkward_dir)["conversion_id", "conversion_value_score"]))
     for row in rows_of(Dataset(spark, awkward_dir).events(kind)):
         record = {**as_record(row), "social_handles": object_in(row.get("social_handles"))}
-        fitting = all(fits(field, record[field.name]) for field in frames.record_schema(kind))
+        record["conversion_value_score"] = scores.get(row.get("conversion_id"))
+        fitting = all(fits(field, record.get(field.name)) for field in schemas.record_schema(kind))
         expected[row[kind.id_column]] = library_frame(record, kind) if fitting else None
     assert tuples_of(query(spark, awkward_dir)) == [
         (key, "ok", data.hex()) if data else (key, "rejected", None) for key, data in sorted(expected.items())

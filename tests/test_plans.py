@@ -7,11 +7,13 @@ import pytest
 
 from clickmill.catalog import ready_made_queries
 from clickmill.model import CLICKS
-from clickmill.plans import dashboards, funnels, rollups, users, windows
+from clickmill.plans import dashboards, funnels, rollups, traffic, users, windows
 from clickmill.sources.dataset import EXPORT_TIME, Dataset
 from clickmill.sources.messages import accepted, storable
+from clickmill.sources.tables import EVENTS
 from clickmill.streaming.enrich import enriched_records
-from tests.support import plan_of
+from tests.builders import at, click, frame
+from tests.support import plan_of, tuples_of
 
 REPORT_MODULES = ("alerts", "estimates", "experiments", "funnels", "monitoring", "revenue", "sessions", "traffic")
 REPORTS = {
@@ -57,6 +59,20 @@ def test_profiles_cut_each_users_sites_before_the_shuffle(data):
     assert "WindowGroupLimit" in steps(plan_of(users.user_profiles(data)))
 
 
+def test_profiles_scan_each_table_once(data):
+    assert steps(plan_of(users.user_profiles(data))).count("Scan") == 3
+
+
+@pytest.mark.parametrize("report", [traffic.latest_events, traffic.hourly_trend])
+def test_the_latest_clicks_come_from_the_newest_days_even_if_these_are_sparse(spark, warehouse, report):
+    times = [at(days=9), at(days=3), *(at(days=-day, hours=-hour) for day in range(12) for hour in range(3))]
+    clicks = frame(spark, [click(number, ts=ts) for number, ts in enumerate(times)], CLICKS.schema)
+    warehouse.append(EVENTS[CLICKS], clicks)
+    filters = re.findall(r"PartitionFilters: (.*)", plan_of(report(warehouse.clicks)))
+    assert filters and all(">= 2025-04-10" in text for text in filters)
+    assert tuples_of(report(warehouse.clicks)) == tuples_of(report(clicks))
+
+
 @pytest.mark.parametrize("reader", [accepted, storable, enriched_records])
 def test_a_message_is_parsed_once_whatever_is_filtered(data, reader):
     rows = reader(data.messages(CLICKS), CLICKS)

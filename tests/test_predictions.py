@@ -38,6 +38,11 @@ def test_robots_are_told_apart(spark, large_sample_dir):
     assert held_out_area_under_curve(rows, "flagged") > 0.9
 
 
+def test_frauds_are_told_apart(spark, large_sample_dir):
+    rows = rows_of(predictions.run_fraud_risk_model(spark, large_sample_dir))
+    assert held_out_area_under_curve(rows, "confirmed") > 0.7
+
+
 def test_labels_and_splits_of_buyers(spark, awkward_dir):
     data = Dataset(spark, awkward_dir)
     purchases = tuples_of(data.conversions.where("conversion_type = 'presale_participate'").select("user_id", "ts"))

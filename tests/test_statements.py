@@ -54,4 +54,5 @@ def test_query_matches_its_statement(request, results, tables, name):
 @pytest.mark.parametrize("tables", ["empty_dir"])
 def test_other_queries_find_nothing_in_empty_tables(results, tables, name):
     result = results[tables, name].result()
-    assert not (any(result["value"].to_pylist()) if name == "refresh_dashboards" else result.num_rows)
+    measure = {"refresh_dashboards": "value", "publish_avro_schemas": "unfit_rows"}.get(name)
+    assert not (any(result[measure].to_pylist()) if measure else result.num_rows)

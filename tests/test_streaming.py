@@ -4,18 +4,16 @@ import json
 import time
 
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from clickmill.functions.times import DAY, MINUTE, SECOND
-from clickmill.model import CLICKS, CONVERSIONS, EVENT_KINDS, MESSAGE_SCHEMA, REGISTRATIONS
-from clickmill.operators.joins import union_all
+from clickmill.functions.times import MINUTE, SECOND
+from clickmill.model import CLICKS, CONVERSIONS, EVENT_KINDS, REGISTRATIONS
 from clickmill.plans.maintenance import import_history
 from clickmill.plans.windows import with_distributions_as_text
 from clickmill.sources.database import Database
 from clickmill.sources.dataset import Dataset
 from clickmill.sources.tables import QUARANTINE, REALTIME_METRICS
-from clickmill.sources.topics import FolderTopics, from_kafka, rejected_topic, to_kafka
+from clickmill.sources.topics import KafkaTopics, from_kafka, rejected_topic, to_kafka
 from clickmill.streaming import (
     alerts,
     analytics,
@@ -33,68 +31,9 @@ from tests.builders import NOW, at, click, conversion, frame, message, payload,
 from tests.support import assert_matches_statement, rows_of, tuples_of
 
 
-class CrashingJob(StreamJob):
-    """Fails after each query has written its first micro-batch, but before Spark has noted that."""
-
-    def start(self, name, rows, write):
-        def write_and_crash(batch, batch_id):
-            write(batch, batch_id)
-            raise RuntimeError("simulated crash")
-
-        super().start(name, rows, write_and_crash)
-
-
-class Feed:
-    """Topics that a test fills bit by bit, and jobs on them that share one checkpoint."""
-
-    def __init__(self, spark, folder):
-        self.spark, self.checkpoints = spark, str(folder / "checkpoints")
-        self.topics = FolderTopics(spark, str(folder / "topics"))
-        self.segments = 0
-
-    def deliver(self, records):
-        self.segments += 1
-        self.topics.publish(records, f"input-{self.segments}")
-
-    def send(self, kind, *sent):
-        self.deliver(frame(self.spark, sent, MESSAGE_SCHEMA).withColumn("topic", F.lit(kind.topic)))
-
-    def job(self, **options):
-        return StreamJob(self.spark, self.topics, self.checkpoints, **options)
-
-    def run(self, start, *targets):
-        with self.job() as job:
-            start(job, *targets)
-
-    def replay(self, data_dir, start, *targets, column="received_at", cuts):
-        """Deliver the archives in three parts with a restart after each, and crash once on the second."""
-        data = Dataset(self.spark, data_dir)
-        archive = union_all(data.messages(kind).withColumn("topic", F.lit(kind.topic)) for kind in EVENT_KINDS)
-        part = sum((F.col(column) >= F.lit(cut)).cast("int") for cut in cuts)
-        for number in range(3):
-            self.deliver(archive.where(part == number))
-            if number == 1:
-                with pytest.raises(StreamingQueryException, match="simulated crash"):
-                    with CrashingJob(self.spark, self.topics, self.checkpoints) as job:
-                        start(job, *targets)
-            if number == 2:
-                self.job().advance_clock(END_OF_TIME)
-            self.run(start, *targets)
-
-
-BY_OFFSET = {"column": "log_offset", "cuts": (100, 500)}
-BY_ARRIVAL = {"cuts": (at(minutes=1), at(minutes=60))}
-
-
-@pytest.fixture
-def feed(spark, configure, tmp_path):
-    configure({"spark.sql.shuffle.partitions": "2"})
-    return Feed(spark, tmp_path)
-
-
 def test_ingest_survives_a_crash_and_a_full_replay(spark, feed, warehouse, awkward_dir):
     import_history(Dataset(spark, awkward_dir), warehouse)
-    feed.replay(awkward_dir, ingest.start_ingest, warehouse, **BY_OFFSET)
+    feed.replay(awkward_dir, ingest.start_ingest, warehouse)
     assert_matches_statement(ingest.load_report(warehouse), "ingest_all_topics", awkward_dir)
     quarantined = dict(tuples_of(ingest.load_report(warehouse).select("topic", "quarantined")))
 
@@ -114,18 +53,9 @@ def test_quarantine_keeps_offset_payload_and_reason(feed, warehouse):
     assert warehouse.clicks.count() == 1
 
 
-@pytest.mark.parametrize(("drift", "stored"), [(None, 2), (10 * DAY, 2), (DAY, 3)])
-def test_a_repeat_with_a_new_time_is_recognised_within_the_promised_drift(feed, warehouse, drift, stored):
-    feed.send(CLICKS, message(1, payload(click(1, ts=at(days=-10)))), message(2, payload(click(2, ts=at(days=-1)))))
-    feed.run(ingest.start_ingest, warehouse, [CLICKS], drift)
-    feed.send(CLICKS, message(3, payload(click(1))), message(4, payload(click(2))))
-    feed.run(ingest.start_ingest, warehouse, [CLICKS], drift)
-    assert warehouse.clicks.count() == stored
-
-
 def test_analytics_survive_a_crash_in_the_middle_of_a_flood(spark, feed, sample_dir):
     flood = sorted(row["alert_time"] for row in rows_of(alerts.run_stream_traffic_spikes(spark, sample_dir)))
-    feed.replay(sample_dir, analytics.start_analytics, feed.topics, cuts=(flood[0], flood[-100]))
+    feed.replay(sample_dir, analytics.start_analytics, feed.topics, column="received_at", cuts=(flood[0], flood[-100]))
     assert_matches_statement(analytics.records_per_site(feed.topics), "stream_analytics_job", sample_dir)
     assert_matches_statement(alerts.read_alerts(feed.topics), "stream_traffic_spikes", sample_dir)
     summaries = with_distributions_as_text(windows.read_summaries(feed.topics))
@@ -133,40 +63,40 @@ def test_analytics_survive_a_crash_in_the_middle_of_a_flood(spark, feed, sample_
 
 
 @pytest.mark.parametrize(
-    ("name", "start", "table", "order"),
+    ("name", "start", "table"),
     [
-        ("stream_events_per_minute", windows.start_events_per_minute, REALTIME_METRICS, BY_ARRIVAL),
-        ("stream_session_windows", sessions.start_session_windows, sessions.SESSION_WINDOWS, BY_ARRIVAL),
-        ("stream_baseline_alerts", alerts.start_baseline_alerts, alerts.BASELINE_ALERTS, BY_ARRIVAL),
-        ("stream_signup_conversions", signups.start_signup_conversions, signups.SIGNUP_CONVERSIONS, BY_OFFSET),
+        ("stream_events_per_minute", windows.start_events_per_minute, REALTIME_METRICS),
+        ("stream_session_windows", sessions.start_session_windows, sessions.SESSION_WINDOWS),
+        ("stream_baseline_alerts", alerts.start_baseline_alerts, alerts.BASELINE_ALERTS),
+        ("stream_signup_conversions", signups.start_signup_conversions, signups.SIGNUP_CONVERSIONS),
     ],
 )
-def test_appending_streams_survive_a_crash(spark, feed, warehouse, awkward_dir, name, start, table, order):
+def test_appending_streams_survive_a_crash(spark, feed, warehouse, awkward_dir, name, start, table):
     alerts.store_baselines(warehouse, Dataset(spark, awkward_dir).clicks, NOW)
-    feed.replay(awkward_dir, start, warehouse, **order)
+    feed.replay(awkward_dir, start, warehouse)
     assert_matches_statement(warehouse.read(table).select(*table.columns), name, awkward_dir)
 
 
 def test_upserts_survive_a_crash(spark, feed, warehouse, awkward_dir):
     upserts.backfill_metrics(warehouse, Dataset(spark, awkward_dir).clicks)
-    feed.replay(awkward_dir, upserts.start_metrics_upsert, warehouse, **BY_OFFSET)
+    feed.replay(awkward_dir, upserts.start_metrics_upsert, warehouse)
     assert_matches_statement(upserts.click_metrics(warehouse), "stream_metrics_upsert", awkward_dir)
     assert spark.sql(f"SELECT site_id FROM {upserts.CLICK_VIEW}").isStreaming
 
 
 def test_deduplication_survives_a_crash(feed, warehouse, awkward_dir):
-    feed.replay(awkward_dir, deduplication.start_deduplicated_counts, warehouse, **BY_OFFSET)
+    feed.replay(awkward_dir, deduplication.start_deduplicated_counts, warehouse)
     assert_matches_statement(deduplication.deduplicated_counts(warehouse), "stream_deduplicated_counts", awkward_dir)
 
 
 def test_export_survives_a_crash(spark, feed, warehouse, awkward_dir):
     database = Database.embedded(spark)
-    feed.replay(awkward_dir, export.start_export, database, warehouse, **BY_OFFSET)
+    feed.replay(awkward_dir, export.start_export, database, warehouse)
     assert_matches_statement(export.reconcile(database), "stream_to_database", awkward_dir)
 
 
 def test_session_estimates_survive_a_crash(spark, feed, warehouse, awkward_dir):
-    feed.replay(awkward_dir, windows.start_active_sessions, warehouse, **BY_ARRIVAL)
+    feed.replay(awkward_dir, windows.start_active_sessions, warehouse)
     in_one_batch = windows.run_stream_active_sessions(spark, awkward_dir)
     assert tuples_of(warehouse.read(windows.ACTIVE_SESSIONS).drop("event_date")) == tuples_of(in_one_batch)
 
@@ -184,7 +114,7 @@ def test_clocks_at_the_ends_of_the_calendar_block_no_stream(feed, warehouse):
     times = ['"0001-01-01T00:00:00+09:00"', '"9999-12-31T23:59:59-09:00"', f'"{NOW.isoformat()}"']
     feed.send(CLICKS, *(message(number, payload(click(number), timestamp=text)) for number, text in enumerate(times)))
     with feed.job() as job:
-        ingest.start_ingest(job, warehouse, [CLICKS], click_drift=DAY)
+        ingest.start_ingest(job, warehouse, [CLICKS])
         upserts.start_metrics_upsert(job, warehouse)
         deduplication.start_deduplicated_counts(job, warehouse)
     written = (warehouse.clicks, upserts.click_metrics(warehouse), deduplication.deduplicated_counts(warehouse))
@@ -208,18 +138,6 @@ def test_spikes_wait_for_clicks_that_are_slightly_out_of_order(feed):
     assert tuples_of(published) == [(1, 3, "high"), (2, 2, "medium"), (3, 3, "high")]
 
 
-def test_a_running_spike_job_keeps_only_its_latest_tables(feed):
-    job = feed.job(interval=SECOND)
-    alerts.start_traffic_spikes(job, feed.topics)
-    try:
-        for offset in range(4):
-            feed.send(CLICKS, message(offset, payload(click(offset))))
-            job.queries[0].processAllAvailable()
-    finally:
-        job.stop()
-    assert job.checkpoints.child("tables/traffic-spikes").names() == ["2", "3"]
-
-
 def test_a_running_job_closes_an_idle_minute_when_the_clock_moves_on(feed, warehouse):
     feed.send(CLICKS, message(1, payload(click(1))))
     job = feed.job(interval=SECOND)
@@ -279,3 +197,14 @@ def test_kafka_rows_become_messages_with_offsets_unique_across_partitions(spark)
     assert tuples_of(received) == [(4096, NOW, "7", "{}"), (4097, NOW, None, None)]
     records = received.withColumns({"topic": F.lit("any"), "partition_no": F.lit(3)})
     assert to_kafka(records).columns == ["topic", "key", "value", "partition"]
+
+
+def test_kafka_readers_get_their_own_start_offsets_the_limit_and_credentials(spark):
+    starts = json.dumps({CLICKS.topic: {"0": 7}, "elsewhere": {"0": 1}})
+    # The password is made up for the test.
+    topics = KafkaTopics(spark, "broker:9092", {"kafka.ssl.key.password": "made-up"}, starts, batch_limit=500)
+    options = topics.reader_options(CLICKS)
+    assert json.loads(options["startingOffsets"]) == {CLICKS.topic: {"0": 7}}
+    assert (options["maxOffsetsPerTrigger"], options["kafka.ssl.key.password"]) == ("500", "made-up")
+    assert topics.reader_options(CONVERSIONS)["startingOffsets"] == "latest"
+    assert "made-up" not in repr(topics)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickmill.model import CLICKS
 from clickmill.operators.filters import since
-from clickmill.plans import dashboards, maintenance, rollups, users
+from clickmill.plans import dashboards, maintenance, rollups, sessions, users, windows
 from clickmill.sources.dataset import Dataset
 from clickmill.sources.tables import (
     ANALYTICS,
@@ -16,7 +16,9 @@ from clickmill.sources.tables import (
     EVENTS,
     LINEAGE,
     METRICS,
+    REALTIME_METRICS,
     REJECTED_SITES,
+    SESSION_WINDOWS,
     USER_PROFILES,
     Table,
 )
@@ -47,6 +49,44 @@ def test_upsert_matches_null_keys_and_leaves_other_columns_and_partitions(spark,
     assert len(files & set(warehouse.read(READINGS).inputFiles())) == 1
 
 
+def test_rows_without_their_key_or_time_are_refused(spark, warehouse):
+    rows = frame(spark, [(NOW, "x", 1, 1)], READINGS.schema)
+    for absent in ("ts", "name"):
+        with pytest.raises(ValueError, match=f"lack {absent}"):
+            warehouse.append(READINGS, rows.drop(absent))
+
+
+@pytest.mark.parametrize("table", [READINGS, replace(READINGS, partition=None)])
+def test_compacting_merges_small_files_and_keeps_the_rows(spark, warehouse, table):
+    for number in range(3):
+        warehouse.append(table, frame(spark, [(NOW, str(number), 1, 1)], table.schema))
+    before = contents(warehouse, table)
+    warehouse.compact(table, from_files=3)
+    assert (len(warehouse.read(table).inputFiles()), contents(warehouse, table)) == (1, before)
+
+
+def test_a_run_removes_only_replaced_versions_of_its_own(spark, warehouse):
+    home = Path(warehouse.root.path.removeprefix("file:"), "analytics/report")
+    Warehouse(spark, warehouse.root.path, warehouse.prefix).snapshot("report", spark.range(1))
+    of_earlier_run = set(home.iterdir())
+    for size in range(6):
+        assert warehouse.snapshot("report", spark.range(size)).count() == size
+    assert of_earlier_run < set(home.iterdir()) and len(set(home.iterdir()) - of_earlier_run) == 3
+
+
+@pytest.mark.parametrize(
+    ("name", "backfill", "table"),
+    [
+        ("events_per_minute_backfill", windows.backfill_events_per_minute, REALTIME_METRICS),
+        ("session_windows_backfill", sessions.backfill_session_windows, SESSION_WINDOWS),
+    ],
+)
+def test_backfills_fill_the_live_tables_once(spark, warehouse, awkward_dir, name, backfill, table):
+    for _ in range(2):
+        backfill(Dataset(spark, awkward_dir).clicks, warehouse)
+    assert_matches_statement(warehouse.read(table).select(*table.columns), name, awkward_dir)
+
+
 def test_an_append_does_not_commit_what_a_crashed_one_left(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), "crashed_")
     table = replace(READINGS, partition=None)
@@ -87,6 +127,7 @@ def test_views_are_readable_by_name_with_all_their_columns(spark, warehouse, awk
         snapshot = spark.table(f"{warehouse.prefix}analytics.{view}")
         assert_matches_statement(snapshot, view.removeprefix("current_"), awkward_dir)
         assert_matches_statement(spark.table(view), view.removeprefix("current_"), awkward_dir)
+        assert all(awkward_dir in file for file in spark.table(view).inputFiles())
 
 
 def test_retention_keeps_the_cutoff_and_retires_only_expired_files(spark, tmp_path):
