@@ -13,6 +13,7 @@ LAST_ID = 2**63 - 1
 
 _ROW_GROUP_BYTES = 128 * 1024**2
 _MIN_TASK_BYTES = 1024**2
+_BITMAP_WORDS = 2**21
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,3 +46,17 @@ def key() -> list[Column]:
 def keyed_rows(docs: DataFrame) -> DataFrame:
     """The key, and all columns packed into ``row``, where their names cannot clash with an operator's."""
     return docs.select(*key(), F.struct("*").alias("row"))
+
+
+def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split keyed rows, without a shuffle, into those that may be among ``keys`` and those that surely are not.
+
+    Only the first then need to be joined. The keys are hashed into a bitmap of at most ``_BITMAP_WORDS`` rows,
+    which is broadcast. The fuller it is, the more rows are suspected without cause; none is ever missed.
+    """
+    digest = f"xxhash64({', '.join(KEY)})"
+    word, bit = F.expr(f"pmod(shiftright({digest}, 6), {_BITMAP_WORDS})"), f"shiftleft(1L, int({digest} & 63))"
+    bitmap = keys.groupBy(word.alias("word")).agg(F.expr(f"bit_or({bit}) AS bits"))
+    probed = rows.withColumn("word", word).join(F.broadcast(bitmap), "word", "left")
+    is_set = F.expr(f"coalesce(bits, 0) & {bit} != 0")
+    return probed.where(is_set).select(rows.columns), probed.where(~is_set).select(rows.columns)

@@ -19,7 +19,7 @@ from clickmill.llm.arrays import portions
 from clickmill.llm.edit_index import EditIndex, Tolerance
 from clickmill.llm.runtime import Scratch, map_batches, store
 from clickmill.llm.words import word_hashes
-from clickmill.operators.joins import MAX_BROADCAST_KEYS, union_all
+from clickmill.operators.joins import union_all
 
 _MATCH_SCHEMA = "doc long, tag long, item_id long, edits int"
 _WORDS_AT_ONCE = 2**17
@@ -38,7 +38,8 @@ def _search(texts: DataFrame, items: pa.Table, tolerance: Tolerance, scratch: Sc
                 bounds = offsets[some.start : some.stop + 1]
                 for rows, found, edits in index.search(words[bounds[0] : bounds[-1]], bounds - bounds[0]):
                     if len(rows):
-                        yield [*(batch[name].take(rows + some.start) for name in corpus.KEY), item_ids.take(found), edits]
+                        keys = batch.select(corpus.KEY).take(rows + some.start)
+                        yield [*keys.columns, item_ids.take(found), edits]
 
     matches = scratch.store(map_batches(texts, find_items, _MATCH_SCHEMA))
     shared.unpersist()
@@ -85,8 +86,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows that :func:`find_contamination` finds clean, with all their columns."""
     keys = _matches(docs, benchmark, tolerance, block_bytes).select(corpus.KEY)
-    keys = F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
-    return corpus.keyed_rows(docs).join(keys, corpus.KEY, "left_anti").select("row.*")
+    suspects, clean = corpus.sift(corpus.keyed_rows(docs), keys)
+    return clean.union(suspects.join(keys, corpus.KEY, "left_anti")).select("row.*")
 
 
 def run_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

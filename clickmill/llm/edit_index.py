@@ -20,6 +20,9 @@ _CELLS_AT_ONCE = 2**17
 _TRIAL_WORDS = 1_000_000
 _NO_WORD = np.uint64(0)
 
+# How many words an insertion, a deletion and a replacement take and give.
+_EDITS = ((0, 1), (1, 0), (1, 1))
+
 
 @dataclass(frozen=True)
 class Tolerance:
@@ -100,9 +103,9 @@ class Table:
 
 def _edited(words: np.ndarray, edits: int, random: np.random.Generator) -> list[int]:
     copy = words.tolist()
-    for kind, place, word in zip(random.integers(3, size=edits), random.random(edits), random.integers(2**63, size=edits)):
-        at = int(place * len(copy))
-        copy[at : at + (kind != 0)] = [] if kind == 1 else [2 * int(word) + 1]
+    for _ in range(edits):
+        at, (taken, given) = random.integers(len(copy)), _EDITS[random.integers(len(_EDITS))]
+        copy[at : at + taken] = random.integers(2**64, size=given, dtype=np.uint64).tolist()
     return copy
 
 

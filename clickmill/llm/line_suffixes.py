@@ -89,7 +89,7 @@ def _with_neighbours(ordered: DataFrame) -> DataFrame:
 
     A pair is ``implied`` if it is the pair one line earlier in both documents, less that line.
     """
-    others = ordered.select((F.col("place") + 1).alias("place"), F.struct(*POSITION, "remaining", "names").alias("other"))
+    others = ordered.select(F.expr("place + 1 AS place"), F.struct(*POSITION, "remaining", "names").alias("other"))
     agreeing = "coalesce(array_size(filter(zip_with(names, other.names, (a, b) -> a = b), same -> same)), 0)"
     bounded = ordered.join(others, "place", "left").withColumn("levels", F.expr(agreeing)).selectExpr(
         *POSITION,

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.llm import corpus
@@ -35,7 +35,7 @@ TILE_TEXTS = 256
 
 def _pivot_links(members: DataFrame, vectors: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     def is_near(total: float, other_total: float, *packed: bytes) -> bool:
-        common = common_weight(*map(np.frombuffer, packed, [np.uint64, np.float32] * 2)).sum()
+        common = common_weight(*map(np.frombuffer, packed, [np.uint64, np.float32] * 2))
         return similarity.is_reached(common, total + other_total - common)
 
     def verify_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -76,21 +76,19 @@ def _stray_links(
         members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     )
 
-    def tiles_for(texts: str, shingles: str) -> str:
-        return f"CAST(ceil(greatest(({texts}) / {TILE_TEXTS}, ({shingles}) / {TILE_SHINGLES})) AS int)"
-
-    open_buckets = (
-        placed.groupBy("bucket", "component")
-        .agg(F.expr("count_if(node != pivot) AS texts"), F.sum("size").alias("size"), F.expr("any(node = pivot) AS leads"))
-        .groupBy("bucket")
-        .agg(
-            F.expr("count_if(texts > 0) AS classes"),
-            F.expr("max(component) FILTER (WHERE leads) AS main"),
-            F.expr(tiles_for("sum(texts)", "sum(size)")).alias("width"),
-            F.expr(tiles_for("sum(texts) FILTER (WHERE NOT leads)", "sum(size) FILTER (WHERE NOT leads)")).alias("height"),
-        )
-        .where("classes > 1")
+    def tiles_for(members: str) -> Column:
+        texts, shingles = (f"sum({amount}) FILTER (WHERE {members})" for amount in ("texts", "size"))
+        return F.expr(f"CAST(ceil(greatest({texts} / {TILE_TEXTS}, {shingles} / {TILE_SHINGLES})) AS int)")
+
+    classes = placed.groupBy("bucket", "component").agg(
+        F.expr("count_if(node != pivot) AS texts"), F.sum("size").alias("size"), F.expr("any(node = pivot) AS leads")
     )
+    open_buckets = classes.groupBy("bucket").agg(
+        F.expr("count_if(texts > 0) AS classes"),
+        F.expr("max(component) FILTER (WHERE leads) AS main"),
+        tiles_for("true").alias("width"),
+        tiles_for("NOT leads").alias("height"),
+    ).where("classes > 1")
     # A member lies in one column of its bucket's grid. A stray also probes all of one row.
     places = """inline(concat(
         transform(sequence(0, height - 1), y -> struct(pmod(hash(node), width) AS x, y AS y, false AS probes)),
@@ -112,8 +110,9 @@ def _text_classes(docs: DataFrame, similarity: Similarity, scratch: Scratch) ->
     """``(node, component)`` for the distinct texts that are not the smallest node of their class."""
     vectors = shingle_vectors(docs, similarity, scratch)
     banded = vectors.select("node", "rarity", "size", F.explode("bands").alias("bucket"))
-    pivots = banded.groupBy("bucket").agg(F.expr("min(struct(rarity, node)).node AS pivot"), F.expr("count(*) AS texts"))
-    members = scratch.store(lookup(banded, pivots.where("texts > 1"), "bucket").select("bucket", "node", "size", "pivot"))
+    pivot = F.expr("min(struct(rarity, node)).node AS pivot")
+    pivots = banded.groupBy("bucket").agg(pivot, F.count("*").alias("texts")).where("texts > 1")
+    members = scratch.store(lookup(banded, pivots, "bucket").select("bucket", "node", "size", "pivot"))
     components = connected_components(_pivot_links(members, vectors, similarity, scratch))
     more = _stray_links(members, components, vectors, similarity, scratch)
     return components if more.isEmpty() else connected_components(components.toDF("node", "neighbour").union(more))
@@ -146,9 +145,11 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each class of :func:`near_duplicate_classes`, that of the smallest id, with all its columns."""
-    keepers = _classified(docs, similarity).where("doc = first.doc AND tag = first.tag").select(corpus.KEY)
-    rows = first_per_key(corpus.keyed_rows(docs), corpus.KEY, [F.xxhash64(F.col("row").cast("string"))])
-    return rows.join(keepers.distinct(), corpus.KEY, "left_semi").select("row.*")
+    in_company = _classified(docs, similarity).where("class_size > 1")
+    duplicates = in_company.where("doc != first.doc OR tag != first.tag").select(corpus.KEY).distinct()
+    suspects, alone = corpus.sift(corpus.keyed_rows(docs), in_company)
+    distinct = first_per_key(suspects, corpus.KEY, [F.xxhash64(F.col("row").cast("string"))])
+    return alone.union(distinct.join(duplicates, corpus.KEY, "left_anti")).select("row.*")
 
 
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

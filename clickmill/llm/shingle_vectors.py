@@ -134,7 +134,8 @@ def _block_vectors(block: pa.Table, answers: pa.Table, texts: int, similarity: S
         weights = (counts * idf).astype(np.float32)
         total, shared = weights.sum(dtype=np.float64), weights[is_shared]
         if similarity.is_reached(shared.sum(dtype=np.float64), total):
-            bands = band_keys(consistent_samples(shingles, weights, similarity.bands * similarity.rows), similarity.bands)
+            samples = consistent_samples(shingles, weights, similarity.bands * similarity.rows)
+            bands = band_keys(samples, similarity.bands)
             yield text_node, idf.mean(), total, len(shared), shingles[is_shared].tobytes(), shared.tobytes(), bands
 
 

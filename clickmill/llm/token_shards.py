@@ -164,7 +164,8 @@ def read_token_shards(
         )
 
     one_each = shards.select("shard", "start").repartitionById(max(shards.count(), 1), "shard")
-    schema = f"doc_id long, start long, n_tokens long, compressed_bytes long, ids {'binary' if packed else 'array<int>'}"
+    ids_type = "binary" if packed else "array<int>"
+    schema = f"doc_id long, start long, n_tokens long, compressed_bytes long, ids {ids_type}"
     return map_batches(one_each, read_shards, schema)
 
 

@@ -231,7 +231,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """
     listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
     number, size = listed.selectExpr("count(*)", "coalesce(sum(length), 0)").first()
-    files = listed.select("path").repartitionByRange(max(1, min(number, partitions_for(spark, size, _TASK_BYTES))), "path")
+    tasks = max(1, min(number, partitions_for(spark, size, _TASK_BYTES)))
+    files = listed.select("path").repartitionByRange(tasks, "path")
     together = map_batches(files, _segments, _SEGMENT_SCHEMA).repartition("origin").sortWithinPartitions("origin")
     return map_batches(files, _whole_records, RECORD_SCHEMA).union(map_batches(together, _reassembled, RECORD_SCHEMA))
 

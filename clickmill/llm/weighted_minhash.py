@@ -72,7 +72,7 @@ def band_keys(samples: np.ndarray, bands: int) -> np.ndarray:
 
 def common_weight(
     shingles: np.ndarray, weights: np.ndarray, other_shingles: np.ndarray, other_weights: np.ndarray
-) -> np.ndarray:
-    """For each of the other shingles, the smaller of its two weights. ``shingles`` ascend and are not empty."""
+) -> float:
+    """The sum of the smaller weights of the shingles in both sets. ``shingles`` ascend and are not empty."""
     places = np.minimum(np.searchsorted(shingles, other_shingles), len(shingles) - 1)
-    return np.where(shingles[places] == other_shingles, np.minimum(weights[places], other_weights), 0).astype(np.float64)
+    return np.minimum(weights[places], other_weights).sum(dtype=np.float64, where=shingles[places] == other_shingles)

@@ -1,6 +1,7 @@
 import hashlib
 
 import corpus_pipeline
+from clickmill.llm import corpus
 from tests.builders import frame
 from tests.llm.texts import Writer, documents
 from tests.support import tuples_of
@@ -14,7 +15,9 @@ def write_corpus(spark, folder, rows, verdicts, items):
     return str(folder)
 
 
-def test_every_stage_takes_effect_and_clean_documents_pass_unchanged(spark, tmp_path):
+def test_every_stage_takes_effect_and_clean_documents_pass_unchanged(spark, tmp_path, monkeypatch):
+    # So small a bitmap suspects some clean documents too, as a full one does on a huge corpus.
+    monkeypatch.setattr(corpus, "_BITMAP_WORDS", 1)
     writer = Writer()
     footer, item = "\n".join(writer.prose(30) for _ in range(3)), writer.prose(30)
     clean = {key: "\n".join(writer.prose(90) for _ in range(1 + key % 4)) for key in range(60)}

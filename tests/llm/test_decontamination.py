@@ -34,7 +34,8 @@ def test_quotations_with_all_the_edits_allowed_are_found_at_the_target_recall(re
     writer = Writer()
     items = [writer.prose(writer.randint(10, 70)) for _ in range(150)]
     quoted = [writer.edited(item, len(item.split()) // 10) for item in items * 4]
-    found = search(items, [f"{writer.prose(20)} {quote} {writer.prose(20)}" for quote in quoted], Tolerance(recall=recall))
+    texts = [f"{writer.prose(20)} {quote} {writer.prose(20)}" for quote in quoted]
+    found = search(items, texts, Tolerance(recall=recall))
     assert sum((text, text % len(items)) in found for text in range(len(quoted))) >= (recall - 0.02) * len(quoted)
 
 
@@ -72,7 +73,7 @@ def test_odd_rows_against_a_benchmark_in_several_blocks(spark):
     first, second = writer.prose(40), writer.prose(12)
     half = first.index(" ", len(first) // 2)
     benchmark = frame(spark, [(1, first), (1, first), (2, second), (None, second), (3, None), (4, "?!")], BENCHMARK)
-    dirty = [(None, first), (20, first.upper().replace(" ", ",\n")), (21, f"{first} {second}"), (21, f"{first} {second}")]
+    dirty = [(None, first), (20, first.upper().replace(" ", ",\n")), *[(21, f"{first} {second}")] * 2]
     dirty.append((22, f"{writer.prose(200_000)} {first}"))
     clean = [*enumerate(ODD_TEXTS), (20, "clean text under a used id"), (30, first[:half]), (31, first[half:])]
     docs = documents(spark, dirty + clean).coalesce(1).sortWithinPartitions("doc_id")
@@ -88,6 +89,8 @@ def test_odd_rows_against_a_benchmark_in_several_blocks(spark):
 
 
 def test_the_query_finds_every_verbatim_item_in_the_samples(spark, sample_dir):
-    verbatim = connect(sample_dir).sql("SELECT doc_id, item_id FROM documents d JOIN benchmark b ON contains(d.text, b.text)")
+    verbatim = connect(sample_dir).sql(
+        "SELECT doc_id, item_id FROM documents JOIN benchmark ON contains(documents.text, benchmark.text)"
+    )
     found = set(tuples_of(run_contamination(spark, sample_dir).selectExpr("doc_id", "explode(item_ids)")))
     assert found >= set(verbatim.fetchall()) and 0 < len(found) <= 1.1 * len(verbatim)

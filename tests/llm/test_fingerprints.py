@@ -37,7 +37,9 @@ def test_slots_agree_exactly_where_the_ordered_tuples_of_smallest_numbered_kmers
 def test_likeness_falls_with_the_number_of_edits():
     writer = Writer()
     texts = [writer.prose(300) for _ in range(10)]
-    shares = [mean(mean(agreeing_slots(text, writer.edited(text, edits))) for text in texts) for edits in (0, 5, 30, 150)]
+    shares = [
+        mean(mean(agreeing_slots(text, writer.edited(text, edits))) for text in texts) for edits in (0, 5, 30, 150)
+    ]
     unrelated = mean(mean(agreeing_slots(*pair)) for pair in zip(texts, texts[1:]))
     assert 1 == shares[0] > shares[1] > shares[2] > shares[3] > 0.1 > unrelated
 

@@ -41,7 +41,7 @@ def test_the_suffix_array_is_sorted_and_its_common_prefixes_are_exact(spark):
 def test_odd_rows_and_a_hot_run_match_brute_force_without_any_python(spark, configure, monkeypatch):
     configure({"spark.clickmill.minPieceRows": "200", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     writer, plans, stored_in = Writer(2), [], runtime.stored_in
-    monkeypatch.setattr(runtime, "stored_in", lambda folder, rows: plans.append(plan_of(rows)) or stored_in(folder, rows))
+    monkeypatch.setattr(runtime, "stored_in", lambda to, rows: plans.append(plan_of(rows)) or stored_in(to, rows))
     rows = [(key, "\n".join(writer.choices(["a", "b", "é", "a ", "", " \r"], k=key % 13))) for key in range(60)]
     rows += [(key, f"{key}\nmenu\nfooter") for key in range(100, 400)]
     rows += [(None, "menu\nfooter"), (-1, None), (70, "x\ny\nx\ny\nx"), (70, "x\ny\nx\ny\nx")]
@@ -56,7 +56,9 @@ def test_emptied_documents_go_and_the_others_keep_their_columns(spark):
     docs = documents(spark, [(1, "a\nb\nc"), (2, "a\nb\nc\n"), (3, "own\na\nb\nc"), (4, None), (5, "a\nb")])
     kept = line_dedup.drop_repeated_lines(docs.selectExpr("*", "bigint(length(text)) AS n_chars"))
     assert kept.columns == ["doc_id", "text", *CLASHING, "n_chars"]
-    assert tuples_of(kept["doc_id", "text", "n_chars"]) == [(1, "a\nb\nc", 5), (3, "own", 3), (4, None, None), (5, "a\nb", 3)]
+    assert tuples_of(kept["doc_id", "text", "n_chars"]) == [
+        (1, "a\nb\nc", 5), (3, "own", 3), (4, None, None), (5, "a\nb", 3)
+    ]
 
 
 def test_the_query_matches_its_statement(spark, sample_dir):

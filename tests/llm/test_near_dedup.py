@@ -29,10 +29,11 @@ def brute_force(rows):
         common = weight(shingles[first] & shingles[second])
         if common and common >= 0.8 * weight(shingles[first] | shingles[second]):
             class_of |= dict.fromkeys(joined := class_of[first] | class_of[second], joined)
-    return nulls_first(
-        (key, min((other for other, its in rows if other is not None and (its or "") in class_of[text or ""]), default=None))
-        for key, text in rows
-    )
+
+    def smallest_id(members):
+        return min((key for key, text in rows if key is not None and (text or "") in members), default=None)
+
+    return nulls_first((key, smallest_id(class_of[text or ""])) for key, text in rows)
 
 
 @pytest.mark.parametrize("spread", [0.1, 0.5, 2.0])
@@ -52,10 +53,12 @@ def test_odd_rows_chains_and_a_large_group_match_brute_force(spark, monkeypatch)
     centre, long, chain = writer.prose(150), writer.prose(50_000), [writer.prose(120)]
     for _ in range(25):
         chain.append(writer.edited(chain[-1], 2))
-    texts = [*ODD_TEXTS, "?!", "?!", "!?", "Two words", "two, WORDS!", "words two", long, writer.edited(long, 100), *chain]
+    texts = [*ODD_TEXTS, "?!", "?!", "!?", "Two words", "two, WORDS!", "words two"]
+    texts += [long, writer.edited(long, 100), *chain]
     texts += [writer.edited(centre, 1 + number % 4) for number in range(90)] + [centre] * 150
     writer.shuffle(texts)
-    rows = [*enumerate(texts), (None, centre), (None, writer.prose(9)), (0, writer.prose(30)), *[(-1, writer.prose(30))] * 2]
+    rows = [*enumerate(texts), (None, centre), (None, writer.prose(9)), (0, writer.prose(30))]
+    rows += [(-1, writer.prose(30))] * 2
 
     classes = near_dedup.near_duplicate_classes(documents(spark, rows))
     assert tuples_of(classes["doc_id", "class_id"]) == brute_force(rows)

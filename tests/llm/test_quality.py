@@ -32,8 +32,10 @@ def test_held_out_documents_are_classified_and_clean_ones_kept(spark, large_samp
 def test_held_out_labels_and_other_columns_have_no_influence(spark, sample_dir, tmp_path):
     flipped = F.when(quality.is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
     read_table(spark, sample_dir, "labels").withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
-    read_table(spark, sample_dir, "documents")["doc_id", "text"].repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
-    assert tuples_of(quality.run_quality_scores(spark, str(tmp_path))) == tuples_of(quality.run_quality_scores(spark, sample_dir))
+    texts = read_table(spark, sample_dir, "documents").select("doc_id", "text")
+    texts.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    altered, original = (tuples_of(quality.run_quality_scores(spark, folder)) for folder in (str(tmp_path), sample_dir))
+    assert altered == original
 
 
 def test_preferences_rank_unseen_documents_and_the_quantile_sets_the_share_rejected(spark, graded):

@@ -1,6 +1,6 @@
 import hashlib
 from collections import Counter
-from itertools import groupby
+from itertools import groupby, pairwise
 from os.path import commonprefix
 
 import numpy as np
@@ -25,7 +25,8 @@ def brute_force(rows, length):
         for at in range(len(data) - length + 1):
             if counts[hash(data[at : at + length])] > 1:
                 gone[at : at + length] = True
-        yield key, len(data), sum(removed for removed, _ in groupby(gone.tolist())), np.frombuffer(data, np.uint8)[~gone].tobytes()
+        spans = sum(removed for removed, _ in groupby(gone.tolist()))
+        yield key, len(data), spans, np.frombuffer(data, np.uint8)[~gone].tobytes()
 
 
 @examples
@@ -36,7 +37,7 @@ def test_two_stage_sorting_orders_all_suffixes_to_the_depth_asked(data, depth):
     prefixes = [data[start : start + depth] for start in order]
     assert sorted(order) == list(range(len(data)))
     assert prefixes == sorted(prefixes, key=lambda prefix: prefix.ljust(depth, b"\0"))
-    assert adjacent_lcp(text, order, depth).tolist() == [len(commonprefix(pair)) for pair in zip(prefixes, prefixes[1:])]
+    assert adjacent_lcp(text, order, depth).tolist() == [len(commonprefix(pair)) for pair in pairwise(prefixes)]
 
 
 @examples
@@ -56,7 +57,8 @@ def test_odd_rows_and_crowded_anchors_match_brute_force(spark):
     writer = Writer()
     passage, original, long = writer.prose(12), writer.prose(60), writer.prose(25_000)
     texts = [*ODD_TEXTS, "z" * 50, "y" * 51, "é" * 25 + "1", "é" * 24 + "1è", long, long[65_000:66_500]]
-    texts += ["the first half of a passage, ", "and the second half of it", "the first half of a passage, and the second half of it"]
+    halves = ["the first half of a passage, ", "and the second half of it"]
+    texts += [*halves, "".join(halves)]
     texts += [f"{writer.prose(10)} {passage} {writer.prose(10)}" for _ in range(200)]
     texts += [writer.edited(original, number % 4) for number in range(100)]
     rows = [*enumerate(texts), (None, passage), (3, writer.prose(40)), *[(-1, writer.prose(30))] * 2]
@@ -72,5 +74,6 @@ def test_an_empty_table_stays_empty(spark):
 def test_the_query_matches_brute_force_on_the_samples(spark, sample_dir):
     rows = connect(sample_dir).sql("SELECT doc_id, text FROM documents ORDER BY 1").fetchall()
     assert tuples_of(run_substring_dedup(spark, sample_dir)) == [
-        (key, size, size - len(kept), spans, hashlib.sha256(kept).hexdigest()) for key, size, spans, kept in brute_force(rows, 400)
+        (key, size, size - len(kept), spans, hashlib.sha256(kept).hexdigest())
+        for key, size, spans, kept in brute_force(rows, 400)
     ]

@@ -19,7 +19,7 @@ TOKENIZER = vocabulary_path("byte_bpe_50k.json")
 def library_ids(texts, path=TOKENIZER):
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    return [encoding.ids for encoding in tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)]
+    return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
 @pytest.mark.parametrize(("name", "splits_words"), [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])

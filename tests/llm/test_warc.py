@@ -47,7 +47,8 @@ def test_segments_meet_across_files_and_revisits_find_their_response(spark, tmp_
 def test_damaged_records_are_named_and_harm_no_others(spark, tmp_path):
     def segment(origin, number, block, total=None, **fields):
         own = {"WARC-Type": "resource", "WARC-Record-ID": origin} if number == 1 else {"WARC-Segment-Origin-ID": origin}
-        return format_record({**own, "WARC-Segment-Number": number, "WARC-Segment-Total-Length": total, **fields}, block)
+        place = {"WARC-Segment-Number": number, "WARC-Segment-Total-Length": total}
+        return format_record(own | place | fields, block)
 
     cases = {
         "shuffled": [(10, b"j", 10), *((number, b"x") for number in (9, 1, 2, 3, 3, 4, 5, 6, 7, 8))],
@@ -76,7 +77,8 @@ def test_damaged_records_are_named_and_harm_no_others(spark, tmp_path):
 
 
 def test_chunk_extensions_and_trailers_are_no_part_of_the_payload():
-    assert http_payload(CHUNKED + b"A;name=value\r\n0123\r\n6789\r\n1\nx\n000\r\nExpires: never\r\n\r\n") == b"0123\r\n6789x"
+    body = b"A;name=value\r\n0123\r\n6789\r\n1\nx\n000\r\nExpires: never\r\n\r\n"
+    assert http_payload(CHUNKED + body) == b"0123\r\n6789x"
     assert http_payload(b"HTTP/1.1 200 OK\r\n\r\nTransfer-Encoding: chunked") == b"Transfer-Encoding: chunked"
     for body in (b"", b"5\r\nabc", b"1\r\nab\r\n0\r\n\r\n", b"-1\r\n", b"1\r\na\r\n"):
         with pytest.raises(Damaged):
