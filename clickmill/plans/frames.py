@@ -75,8 +75,9 @@ def run_avro_encode_registrations(spark: SparkSession, data_dir: str) -> DataFra
 def run_avro_encode_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored conversions and their value scores as Avro frames; return each one's status and frame."""
     data = Dataset(spark, data_dir)
-    scores = conversion_value_score(data.conversions, data.registrations).select("conversion_id", "conversion_value_score")
-    return _published(data.conversions.join(scores, "conversion_id", "left"), CONVERSIONS)
+    scores = conversion_value_score(data.conversions, data.registrations)
+    scored = data.conversions.join(scores.select("conversion_id", "conversion_value_score"), "conversion_id", "left")
+    return _published(scored, CONVERSIONS)
 
 
 def decode_frames(frames: DataFrame, kind: EventKind) -> DataFrame:

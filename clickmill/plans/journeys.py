@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickmill.functions.labels import is_page_view, is_purchase
 from clickmill.functions.numbers import money, or_zero, percent
 from clickmill.functions.times import seconds_between, utc_date
-from clickmill.operators.joins import union_all
+from clickmill.operators.joins import lookup, union_all
 from clickmill.operators.ordering import running_totals
 from clickmill.sources.dataset import Dataset, EventTables
 from clickmill.sources.folders import materialize
@@ -54,12 +54,13 @@ def purchase_attribution(conversions: DataFrame, clicks: DataFrame) -> DataFrame
         F.min_by("referrer", "event_id").alias("opening"),
         F.max_by("referrer", "event_id").alias("closing"),
     )
-    # A touch has no conversion id, and so comes before the purchases of its instant.
-    timeline = materialize(union_all([purchases, instants.join(purchases.select(buyer).distinct(), buyer, "left_semi")]))
+    touches = lookup(instants, purchases.select(buyer).distinct(), buyer, "left_semi")
+    timeline = materialize(union_all([purchases, touches]))
     first_and_last = {
         "earliest": F.expr("IF(clicks > 0, struct(ts, opening), NULL)"),
         "latest": F.expr("IF(clicks > 0, struct(-unix_micros(ts) AS age, ts, closing), NULL)"),
     }
+    # A touch has no conversion id, and so comes before the purchases of its instant.
     totals = running_totals(timeline, buyer, ["ts", "conversion_id"], {"touches": F.col("clicks")}, first_and_last)
     return totals.where("conversion_id IS NOT NULL").selectExpr(
         *purchases.columns[:-1],

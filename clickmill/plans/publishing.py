@@ -62,7 +62,8 @@ def _number_member(key: str) -> str:
     kind, value = f"schema_of_variant(sent.{key})", f"CAST(sent.{key} AS double)"
     spellings = rf"""regexp_extract_all(payload, r'"{key}"\s*:\s*(-?[0-9][-+.0-9eE]*)')"""
     as_sent = f"try_element_at(filter({spellings}, text -> try_cast(text AS double) = {value}), -1)"
-    printed = f"""regexp_replace(to_json(sent.{key}), '"(-?)Infinity"', '$11e999') || IF({kind} LIKE '%,0)', '.0', '')"""
+    printed = f"""regexp_replace(to_json(sent.{key}), '"(-?)Infinity"', '$11e999')"""
+    printed += f" || IF({kind} LIKE 'DECIMAL%,0)', '.0', '')"
     return f"""'"{key}":' || coalesce(IF({kind} = 'DOUBLE', {as_sent}, NULL), {printed}, 'null') || ','"""
 
 

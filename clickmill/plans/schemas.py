@@ -70,8 +70,8 @@ def schema_document(kind: EventKind) -> str:
         default = kind.message_defaults.get(field.name)
         return {"name": field.name, "type": avro_type} | ({"default": json.loads(default)} if default else {})
 
-    fields = list(map(declared, record_schema(kind)))
-    return json.dumps({"type": "record", "name": _RECORD_NAMES[kind], "namespace": "clickmill", "fields": fields}, indent=2)
+    record = {"type": "record", "name": _RECORD_NAMES[kind], "namespace": "clickmill"}
+    return json.dumps(record | {"fields": list(map(declared, record_schema(kind)))}, indent=2)
 
 
 def publish_schemas(registry: Folder) -> None:
@@ -127,7 +127,5 @@ def run_publish_avro_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the three schema documents, and count per field the stored rows that they cannot hold."""
     data, registry = Dataset(spark, data_dir), work_folder(spark, "schemas")
     publish_schemas(registry)
-    return union_all(
-        schema_fit(data.events(kind), published_fields(registry, kind)).select(F.lit(subject(kind)).alias("subject"), "*")
-        for kind in EVENT_KINDS
-    )
+    fits = {subject(kind): schema_fit(data.events(kind), published_fields(registry, kind)) for kind in EVENT_KINDS}
+    return union_all(fit.select(F.lit(name).alias("subject"), "*") for name, fit in fits.items())

@@ -77,13 +77,16 @@ def _merged_counts() -> list[Column]:
 
 def session_slots(clicks: DataFrame, gap: timedelta = IDLE_GAP) -> DataFrame:
     """Each session's clicks as short stretches, within which no pause can exceed ``gap``."""
-    return _slots(clicks, ["session_id"], gap).drop("slot").withColumnsRenamed({"first_ts": "first_at", "last_ts": "last_at"})
+    slots = _slots(clicks, ["session_id"], gap).drop("slot")
+    return slots.withColumnsRenamed({"first_ts": "first_at", "last_ts": "last_at"})
 
 
 def merge_stretches(stretches: DataFrame, gap: timedelta = IDLE_GAP) -> DataFrame:
     """Join a session's stretches wherever they overlap or lie at most ``gap`` apart."""
-    merged = with_burst_start(stretches, ["session_id"], "first_at", "last_at", gap).groupBy("session_id", "burst_start")
-    spans = merged.agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), *_merged_counts())
+    bursts = with_burst_start(stretches, ["session_id"], "first_at", "last_at", gap)
+    spans = bursts.groupBy("session_id", "burst_start").agg(
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), *_merged_counts()
+    )
     return spans.drop("burst_start").withColumn("duration_seconds", seconds_between("first_at", "last_at"))
 
 

@@ -82,7 +82,8 @@ class Database(EventTables, TableStore):
         home = work_folder(spark, "database").path.removeprefix("file:")
         spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{home}/derby.log")
         # Derby cannot compare the type that Spark gives its text columns, and its writers lock one another out.
-        database = cls(spark, f"jdbc:derby:{home}/events;create=true", {"pushDownPredicate": "false"}, parallel_slices=1)
+        url = f"jdbc:derby:{home}/events;create=true"
+        database = cls(spark, url, {"pushDownPredicate": "false"}, parallel_slices=1)
         with database._transaction():
             return database
 
@@ -180,7 +181,7 @@ class Database(EventTables, TableStore):
         def move(statement: JavaObject, source: str, number: int) -> None:
             note = "'" + f"{delivery}/{number}".replace("'", "''") + "'"
             if not _execute(statement, f"UPDATE {table}_deliveries SET `delivery` = {note} WHERE `delivery` = {note}"):
-                _execute(statement, f"INSERT INTO {table} ({_listed(rows.columns)}) SELECT {_listed(rows.columns)} {source}")
+                _insert(statement, table, rows.columns, source)
                 _execute(statement, f"INSERT INTO {table}_deliveries VALUES ({note})")
 
         self._send(rows, table, rows.columns, batch_size, move)
@@ -195,10 +196,11 @@ class Database(EventTables, TableStore):
         def move(statement: JavaObject, source: str, _: int) -> None:
             same_key = f"sent.`row_key` = {name}.`row_key`"
             if update:
-                values = ", ".join(f"`{column}` = (SELECT sent.`{column}` {source} AND {same_key})" for column in update)
+                own_row = f"{source} AND {same_key}"
+                values = ", ".join(f"`{column}` = (SELECT sent.`{column}` {own_row})" for column in update)
                 _execute(statement, f"UPDATE {name} SET {values} WHERE `row_key` IN (SELECT sent.`row_key` {source})")
             absent = f"{source} AND NOT EXISTS (SELECT 1 FROM {name} WHERE {same_key})"
-            _execute(statement, f"INSERT INTO {name} ({_listed(keyed.columns)}) SELECT {_listed(keyed.columns)} {absent}")
+            _insert(statement, name, keyed.columns, absent)
 
         self._send(keyed, name, ["row_key"], batch_size, move)
 
@@ -239,6 +241,10 @@ def _listed(columns: Sequence[str]) -> str:
     return ", ".join(f"`{column}`" for column in columns)
 
 
+def _insert(statement: JavaObject, table: str, columns: Sequence[str], source: str) -> None:
+    _execute(statement, f"INSERT INTO {table} ({_listed(columns)}) SELECT {_listed(columns)} {source}")
+
+
 def _execute(statement: JavaObject, sql: str) -> int:
     """Run SQL whose names stand in backticks, with the database's own quotes. Gives the number of rows changed."""
     quote = statement.getConnection().getMetaData().getIdentifierQuoteString()

@@ -47,7 +47,9 @@ class Replay(TopicSource):
     def _sorted_copy(self, kind: EventKind, file_rows: int) -> None:
         staging = WorkFolder(self.data.spark, self.folder.path, "_staging")
         copy = staging.child(str(file_rows))
-        ranges = self.data.messages(kind).repartitionByRange(math.ceil(1.1 * self._size(kind) / file_rows), "log_offset")
+        # Ranges come out uneven. A tenth to spare keeps most of them from needing a second, tiny file.
+        files = math.ceil(1.1 * self._size(kind) / file_rows)
+        ranges = self.data.messages(kind).repartitionByRange(files, "log_offset")
         ranges.sortWithinPartitions("log_offset").write.option("maxRecordsPerFile", file_rows).parquet(copy.path)
         # A file stream takes files by their age.
         for place, name in enumerate(sorted(copy.names(), key=lambda name: (int(re.search(r"\d+", name)[0]), name))):

@@ -49,9 +49,12 @@ def _remember(arrivals: DataFrame, matched: DataFrame) -> DataFrame:
 
 def _first_arrivals(arrivals: DataFrame, state: DataFrame) -> DataFrame:
     """The sign-ups of users, and the conversions of ids, that no earlier micro-batch had."""
-    keyed = arrivals.selectExpr("IF(conversion_id IS NULL, user_id, NULL) AS user_id", "conversion_id", "struct(*) AS row")
+    signer = "IF(conversion_id IS NULL, user_id, NULL) AS user_id"
+    keyed = arrivals.selectExpr(signer, "conversion_id", "struct(*) AS row")
     firsts = union_all([keyed, state]).groupBy("user_id", "conversion_id").agg(
-        F.min("row").alias("row"), F.expr("count(row) = max(ever) AS is_new"), F.min("converted_from").alias("waits_from")
+        F.min_by("row", "row.log_offset").alias("row"),
+        F.expr("count(row) = max(ever) AS is_new"),
+        F.min("converted_from").alias("waits_from"),
     )
     return firsts.where("is_new AND row IS NOT NULL").select("row.*", "waits_from")
 

@@ -35,20 +35,20 @@ def shop(spark, tmp_path):
 
 
 def test_the_funnel_credits_the_site_of_the_signup_and_more_clicks_change_no_revenue(shop):
-    steps = ("site_id", "visitors", "registrations", "conversions", "total_revenue", "registration_rate", "conversion_rate")
+    steps = ("visitors", "registrations", "conversions", "total_revenue", "registration_rate", "conversion_rate")
     for sessions in (1, 8):
         data = shop(f"with-{sessions}", *(click(n, session_id=uuid(n % sessions)) for n in range(3 * sessions)))
-        assert tuples_of(funnels.conversion_funnel(data, NOW).select(*steps)) == [
+        assert tuples_of(funnels.conversion_funnel(data, NOW).select("site_id", *steps)) == [
             (1, sessions, 2, 1, Decimal(100), 200 / sessions, 50.0),
             (2, 0, 0, 0, Decimal(0), 0.0, 0.0),
         ]
 
 
 def test_the_daily_rollup_counts_a_session_once_across_its_windows(shop):
-    data = shop("day", click(1, country="A", page_load_time=1.0), click(2, country="A", page_load_time=4.0, ts=at(hours=2)))
+    data = shop("day", *(click(n, country="A", page_load_time=1.0 + n, ts=at(hours=n)) for n in (0, 3)))
     rollup = rollups.metrics_rollup(data).where("site_id = 1 AND country = 'A' AND grain_minutes IN (60, 1440)")
-    measures = ("total_events", "unique_sessions", "conversions", "total_revenue_usd", "avg_page_load_time", "bounce_rate")
-    assert tuples_of(rollup.select("grain_minutes", *measures)) == [
+    measures = ("total_events", "unique_sessions", "conversions", "total_revenue_usd", "avg_page_load_time")
+    assert tuples_of(rollup.select("grain_minutes", *measures, "bounce_rate")) == [
         (60, 1, 1, 0, Decimal(0), 4.0, 100.0),
         (60, 1, 1, 1, Decimal(30), 1.0, 100.0),
         (1440, 2, 1, 1, Decimal(30), 2.5, 0.0),
@@ -94,7 +94,7 @@ def test_every_path_enters_moves_and_leaves(shop):
 
 def test_a_purchase_is_touched_up_to_its_own_instant_and_no_later(spark):
     touches = [("2", "early", -9), ("1", "first", -9), ("3", "", -1), ("4", "last", 0), ("5", "afterwards", 1)]
-    clicks = [click(0, event_id=name, user_id="ann", referrer=referrer, ts=at(seconds=t)) for name, referrer, t in touches]
+    clicks = [click(0, event_id=name, user_id="ann", referrer=via, ts=at(seconds=t)) for name, via, t in touches]
     purchases = frame(spark, [conversion(1, "ann"), conversion(2, "ann", site_id=2)], CONVERSIONS.schema)
     attributed = journeys.purchase_attribution(purchases, frame(spark, clicks, CLICKS.schema))
     assert tuples_of(attributed["site_id", "touches", "first_referrer", "last_referrer", "last_touch_ts"]) == [

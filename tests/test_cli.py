@@ -37,7 +37,7 @@ def test_a_warehouse_is_set_up_fed_refreshed_and_expired(spark, configure, tmp_p
     where, now = ["--warehouse", f"{tmp_path}/warehouse", "--prefix", "cli_"], ["--as-of", at().isoformat()]
     topics = ["--replay", export, "--topics", f"{tmp_path}/topics", "--checkpoints", f"{tmp_path}/checkpoints"]
     cli.main(["init", *where, "--data", export])
-    cli.main(["stream", "ingest", "events-per-minute", *where, *topics, "--close", "--delay", "5", "--batch-limit", "9"])
+    cli.main(["stream", "ingest", "events-per-minute", *where, *topics, "--close", "--delay=5", "--batch-limit=9"])
     assert tuples_of(spark.table("cli_analytics.realtime_metrics").select("metric_value")) == [(1.0,)]
     cli.main(["refresh", *cli.REFRESHES, *where, *now])
     cli.main(["erase", *where])

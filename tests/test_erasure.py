@@ -8,7 +8,7 @@ from tests.builders import at, click, conversion, registration, write_tables
 from tests.support import tuples_of
 
 
-def test_a_stopped_erasure_is_finished_by_a_rerun_and_a_third_run_changes_nothing(spark, warehouse, tmp_path, monkeypatch):
+def test_a_rerun_finishes_a_stopped_erasure_and_then_changes_nothing(spark, warehouse, tmp_path, monkeypatch):
     export = write_tables(
         tmp_path,
         user_registrations=[registration("gone", consent_data=False), registration("stays", consent_data=None)],

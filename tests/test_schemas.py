@@ -33,7 +33,8 @@ def registry(spark):
 )
 def test_the_library_decodes_frames_by_the_one_published_document(spark, registry, kind, event):
     (document,) = (registry / f"{kind.topic}-value").glob("*.avsc")
-    (encoded,) = rows_of(frames.encode_events(frame(spark, [event], f"{kind.schema}, conversion_value_score double"), kind))
+    stored = frame(spark, [event], f"{kind.schema}, conversion_value_score double")
+    (encoded,) = rows_of(frames.encode_events(stored, kind))
     avro = spark._jvm.org.apache.avro
     reader = avro.generic.GenericDatumReader(getattr(avro, "Schema$Parser")().parse(document.read_text()))
     decoder = avro.io.DecoderFactory.get().binaryDecoder(encoded["frame"][5:], None)
@@ -60,5 +61,7 @@ def test_unfit_values_are_counted_per_field(spark, tmp_path):
         ("clickstream-events-value", 23), ("conversions-value", 18), ("user-registrations-value", 19)
     ]
     assert tuples_of(fit.where("unfit_rows > 0").drop("subject")) == [
-        ("referral_source", "enum", True, 1), ("social_handles", "map", False, 4), ("verification_tier", "enum", False, 1)
+        ("referral_source", "enum", True, 1),
+        ("social_handles", "map", False, 4),
+        ("verification_tier", "enum", False, 1),
     ]
