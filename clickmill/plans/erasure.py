@@ -57,6 +57,8 @@ def erase_unconsented_users(warehouse: Warehouse) -> None:
     was stopped. The replaced files are then among the :meth:`~Warehouse.retired_folders`, still to be removed.
     """
     with staged(warehouse.registrations.where("NOT consent_data").select("user_id")) as users:
+        if users.isEmpty():
+            return
         steps = [partial(erase, warehouse, users) for erase in (_erase_clicks, _erase_conversions)]
         in_parallel(warehouse.spark, steps)
     _rewrite(warehouse, EVENTS[REGISTRATIONS], warehouse.registrations, gone="consent_data <=> false")

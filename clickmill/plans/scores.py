@@ -32,6 +32,10 @@ RISK_WEIGHTS = {
     "large_unverified_spend": 2.0,
     "refund": 1.0,
     "self_referral": 1.5,
+    "several_addresses": 1.0,
+    "hasty_conversion": 1.0,
+    "referred_signup": 0.5,
+    "card_payment": 0.5,
 }
 VERIFIED_IDENTITY_WEIGHT = -1.0
 
@@ -60,12 +64,16 @@ def risk_signals(tables: EventTables) -> DataFrame:
     browsing = tables.clicks.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
         F.max(is_bot(F.col("user_agent"))).alias("robot"),
         F.count_distinct(blank_to_null(F.lower(F.trim("country")))).alias("countries"),
+        (F.min("ip_address") != F.max("ip_address")).alias("roams"),
     )
     spending = tables.conversions.groupBy("user_id").agg(
         F.min(F.when(is_purchase(), F.col("ts"))).alias("first_purchase"),
         F.sum("amount_usd").alias("spent"),
         F.min("amount_usd").alias("lowest_amount"),
         F.max(F.col("referrer_user_id") == F.col("user_id")).alias("referred_self"),
+        F.max(F.col("referrer_user_id") != "").alias("referred"),
+        F.max(F.col("payment_method") == "credit_card").alias("paid_by_card"),
+        F.min("ts").alias("first_conversion"),
     )
     users = tables.registrations
     for details in (_sharing(tables.registrations), browsing, spending):
@@ -84,6 +92,10 @@ def risk_signals(tables: EventTables) -> DataFrame:
         "large_unverified_spend": (F.col("spent") > REVIEW_THRESHOLD_USD) & ~verified,
         "refund": F.col("lowest_amount") < 0,
         "self_referral": F.col("referred_self"),
+        "several_addresses": F.col("roams"),
+        "hasty_conversion": micros_between("ts", "first_conversion") < micros(MIN_TIME_TO_CONVERT),
+        "referred_signup": F.col("referred"),
+        "card_payment": F.col("paid_by_card"),
     }
     shown = (F.coalesce(present, F.lit(False)).alias(name) for name, present in signals.items())
     return users.select("registration_id", "user_id", verified.alias("verified"), *shown)

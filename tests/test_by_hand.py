@@ -61,6 +61,28 @@ def test_a_click_exactly_five_minutes_old_has_left_the_trailing_count(spark, sho
     assert tuples_of(counts) == [("0", 1), ("1", 2), ("2", 3), ("3", 2)]
 
 
+def test_a_minute_is_an_anomaly_only_against_a_history_with_events(spark, shop):
+    data = shop("sigma", *(click(n, ts=at(minutes=minute)) for n, minute in enumerate([0, 1440, 2881])))
+    assert tuples_of(alerts.run_sigma_anomalies(spark, data.folder)) == [
+        (1, at(minutes=1440), 1, pytest.approx(1 / 1440), pytest.approx(1440**-0.5))
+    ]
+
+
+@pytest.mark.parametrize(("low_minutes", "fires"), [(15, False), (16, True)])
+def test_a_drop_in_revenue_must_hold_for_a_quarter_of_an_hour(spark, tmp_path, low_minutes, fires):
+    bought = conversion(1, "ann", amount_usd=Decimal(50), ts=at(days=-1, minutes=1 - low_minutes))
+    found = alerts.run_revenue_drop_alerts(spark, write_tables(tmp_path, conversion_events=[bought]))
+    assert tuples_of(found) == [(at(minutes=-15), NOW, NOW, Decimal(0), Decimal(50))] * fires
+
+
+def test_traffic_shifts_only_beyond_half_of_the_week_before(spark, shop):
+    days = [day for day, count in enumerate([2] * 7 + [3, 0], -9) for _ in range(count)]
+    data = shop("shifts", *(click(n, ts=at(days=day)) for n, day in enumerate(days)))
+    assert tuples_of(alerts.run_traffic_shift_alerts(spark, data.folder)) == [
+        (1, date(2025, 4, 14), 0, pytest.approx(15 / 7), -100.0, "drop")
+    ]
+
+
 @pytest.mark.parametrize(
     ("load_times", "mean"), [([2e15, 2.0], 1e15 + 1), ([1e300, -1e300, 3.015], 1.01), ([1e300, float("inf")], 1e300)]
 )

@@ -13,7 +13,7 @@ WALLET = "0x" + "ab" * 20
 
 def test_each_signal_raises_the_risk_by_its_weight(spark, tmp_path):
     signups = [
-        *map(registration, ["plain", "robot", "traveller", "hasty", "spender", "refunded", "referrer"]),
+        *map(registration, ["plain", "robot", "traveller", "hasty", "spender", "refunded", "referrer", "roamer"]),
         registration("verified", kyc_completed=True),
         registration("twin", wallet_address=WALLET, email="same@mail.example"),
         registration("other twin", wallet_address="0x" + "AB" * 20, email="Same@mail.example"),
@@ -23,11 +23,12 @@ def test_each_signal_raises_the_risk_by_its_weight(spark, tmp_path):
     clicks = [click(0, user_id="robot", user_agent="ExampleBot")]
     clicks += [click(number, user_id="traveller", country=name) for number, name in enumerate("ABC", 1)]
     clicks += [click(number, user_id="plain", country=name) for number, name in enumerate(["A", "a ", "", "B"], 4)]
+    clicks += [click(number, user_id="roamer", ip_address=f"192.0.2.{number}") for number in (8, 9)]
     conversions = [
         conversion(1, "hasty", ts=at(seconds=599)),
         conversion(2, "spender", ts=at(days=1), amount_usd=Decimal("10000.01")),
         conversion(3, "verified", ts=at(days=1), amount_usd=Decimal("10000.01")),
-        conversion(4, "refunded", ts=at(days=1), amount_usd=Decimal(-1)),
+        conversion(4, "refunded", ts=at(days=1), amount_usd=Decimal(-1), payment_method="credit_card"),
         conversion(5, "referrer", conversion_type="referral_signup", referrer_user_id="referrer"),
     ]
     expected = {
@@ -35,10 +36,11 @@ def test_each_signal_raises_the_risk_by_its_weight(spark, tmp_path):
         "verified": "",
         "robot": "robot_agent",
         "traveller": "many_countries",
-        "hasty": "hasty_purchase",
+        "hasty": "hasty_purchase,hasty_conversion",
         "spender": "large_unverified_spend",
-        "refunded": "refund",
-        "referrer": "self_referral",
+        "refunded": "refund,card_payment",
+        "roamer": "several_addresses",
+        "referrer": "self_referral,hasty_conversion,referred_signup",
         "twin": "shared_wallet,shared_email",
         "other twin": "shared_wallet,shared_email",
         "sloppy": "malformed_email,malformed_wallet",
