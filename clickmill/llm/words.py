@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import sys
 import unicodedata
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +16,7 @@ from clickmill.llm.arrays import mix, offsets_of, portions, powers, strings
 # Texts are hashed in groups that fit the processor's cache.
 _GROUP_CHARACTERS = 2**17
 _BASIC_PLANE = 2**16
+_SPACE = re.compile(r"\s")
 
 
 @cache
@@ -37,9 +40,19 @@ def _hash_group(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.diff(np.searchsorted(starts, offsets_of([len(text) + 1 for text in texts])))
 
 
+def _parts(text: str) -> list[str]:
+    """The text cut between words, so that the memory for hashing does not grow with its length."""
+    parts, start = [], 0
+    while space := _SPACE.search(text, start + _GROUP_CHARACTERS):
+        parts.append(text[start : space.start()])
+        start = space.start()
+    return [*parts, text[start:]]
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash for each word of one or more texts, and the offsets of each text's words among them."""
-    values = strings(texts)
-    groups = portions(np.array([len(value) + 1 for value in values]), _GROUP_CHARACTERS)
-    hashes, counts = zip(*(_hash_group(values[group]) for group in groups))
-    return np.concatenate(hashes), offsets_of(np.concatenate(counts))
+    by_text = list(map(_parts, strings(texts)))
+    parts = list(chain.from_iterable(by_text))
+    groups = portions(np.array([len(part) + 1 for part in parts]), _GROUP_CHARACTERS)
+    hashes, counts = zip(*(_hash_group(parts[group]) for group in groups))
+    return np.concatenate(hashes), offsets_of(np.concatenate(counts))[offsets_of(list(map(len, by_text)))]

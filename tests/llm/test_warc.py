@@ -62,6 +62,7 @@ def test_damaged_records_are_named_and_harm_no_others(spark, tmp_path):
     records.append(segment("altered", 1, b"a", 1, **{"WARC-Payload-Digest": "sha1:" + "A" * 32}))
     folder = tmp_path / "odd name 100%"
     folder.mkdir()
+    (folder / ".left-by-a-lost-task.warc").write_bytes(b"WARC/1.1")
     (folder / "plain.warc").write_bytes(b"".join(records[::2]))
     (folder / "cut.warc.gz").write_bytes(gzip.compress(b"".join(records[1::2]) + segment("lost", 1, b"x" * 99)[:-50]))
 
