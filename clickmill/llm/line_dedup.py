@@ -48,7 +48,9 @@ def _later_copies(docs: DataFrame, min_lines: int) -> DataFrame:
 
 
 def _with_kept_lines(docs: DataFrame, min_lines: int) -> DataFrame:
-    rows = corpus.keyed_rows(docs).join(_later_copies(docs, min_lines), corpus.KEY, "left")
+    copies = _later_copies(docs, min_lines)
+    suspects, intact = corpus.sift(corpus.keyed_rows(docs), copies)
+    rows = suspects.join(copies, corpus.KEY, "left").unionByName(intact, allowMissingColumns=True)
     between_runs = """flatten(zip_with(
         array_prepend(runs.stop, 0), array_append(runs.start, size(lines)),
         (start, stop) -> slice(lines, start + 1, stop - start)))"""
@@ -87,7 +89,7 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFram
     is_intact = F.size("runs") == 0
     edited = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        edited = edited.withField("n_chars", F.length("text").cast("long"))
+        edited = edited.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     remaining = rows.where(is_intact | (F.btrim("text", F.lit(" \t\r\n")) != ""))
     return remaining.select(F.when(is_intact, F.col("row")).otherwise(edited).alias("row")).select("row.*")
 
