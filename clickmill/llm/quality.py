@@ -204,8 +204,8 @@ def fit_labels(
     the fewest labels. Null labels are skipped, and the highest of a document's labels counts. Without both
     kinds of label, all documents tie and pass.
     """
-    verdicts = labels.groupBy(corpus.doc_id()).agg((F.max(F.col("quality").cast("int")) > 0).alias("good")).dropna()
-    labelled, good = _sample(verdicts, max_labels)
+    grades = labels.groupBy(corpus.doc_id()).agg((F.max(F.col("quality").cast("int")) > 0).alias("good")).dropna()
+    labelled, good = _sample(grades, max_labels)
     ids, features = _features_of(docs, labelled)
     is_good = np.isin(ids, labelled[good])
     sides = np.flatnonzero(is_good), np.flatnonzero(~is_good)

@@ -7,10 +7,10 @@ from tests.llm.texts import Writer, documents
 from tests.support import tuples_of
 
 
-def write_corpus(spark, folder, rows, verdicts, items):
+def write_corpus(spark, folder, rows, grades, items):
     described = documents(spark, rows).selectExpr("*", "string(NULL) AS lang", "bigint(length(text)) AS n_chars")
     described.write.parquet(f"{folder}/documents.parquet")
-    frame(spark, verdicts, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    frame(spark, grades, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
     frame(spark, items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
@@ -31,9 +31,9 @@ def test_every_stage_takes_effect_and_clean_documents_pass_unchanged(spark, tmp_
         None: clean[0],
     }
     rows = [*clean.items(), *junk.items(), *planted.items(), (4, clean[4])]
-    verdicts = [(key, int(key in clean)) for key in clean | junk]
+    grades = [(key, int(key in clean)) for key in clean | junk]
 
-    result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows, verdicts, [(1, item)]))
+    result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows, grades, [(1, item)]))
     expected = clean | {200: planted[200], 201: own}
     assert tuples_of(result["doc_id", "decoded_sha256"]) == [
         (key, hashlib.sha256(text.encode()).hexdigest()) for key, text in expected.items()

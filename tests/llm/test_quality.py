@@ -53,17 +53,17 @@ def test_preferences_rank_unseen_documents_and_the_quantile_sets_the_share_rejec
 
 def test_odd_rows_and_labels_get_scores_that_depend_on_the_text_alone(spark, graded):
     odd = [*enumerate(ODD_TEXTS, 100), (None, graded[0][1]), graded[0], (200, Writer().prose(200_000))]
-    verdicts = [*((key, int(key < 50)) for key in range(102)), (None, 1), (3, None), (3, 0), (999, 1)]
+    grades = [*((key, int(key < 50)) for key in range(102)), (None, 1), (3, None), (3, 0), (999, 1)]
     docs = documents(spark, graded + odd)
-    model = quality.fit_labels(docs, frame(spark, verdicts, "doc_id long, quality int"), max_labels=90)
+    model = quality.fit_labels(docs, frame(spark, grades, "doc_id long, quality int"), max_labels=90)
     rows = tuples_of(quality.score_documents(docs, model))
     scores = {key: score for key, score, _ in rows}
     assert len(rows) == len(graded + odd) and all(0 <= score <= 1 for score in scores.values())
     assert scores[None] == scores[0] > quality.PASS_MARK > scores[99] and scores[100] == scores[101]
 
 
-@pytest.mark.parametrize(("rows", "verdicts"), [([], []), ([(1, "a"), (2, None)], [(1, 0)])])
-def test_with_nothing_to_learn_from_all_documents_pass(spark, rows, verdicts):
+@pytest.mark.parametrize(("rows", "grades"), [([], []), ([(1, "a"), (2, None)], [(1, 0)])])
+def test_with_nothing_to_learn_from_all_documents_pass(spark, rows, grades):
     docs = documents(spark, rows)
-    model = quality.fit_labels(docs, frame(spark, verdicts, "doc_id long, quality int"))
+    model = quality.fit_labels(docs, frame(spark, grades, "doc_id long, quality int"))
     assert quality.keep_good_documents(docs, model).count() == len(rows)

@@ -64,7 +64,8 @@ def test_odd_rows_and_crowded_anchors_match_brute_force(spark):
     rows = [*enumerate(texts), (None, passage), (3, writer.prose(40)), *[(-1, writer.prose(30))] * 2]
 
     result = remove_repeated_substrings(documents(spark, rows), length=50, block_segments=4)
-    assert tuples_of(result.selectExpr("doc_id", "n_bytes", "size(spans)", "kept")) == nulls_first(brute_force(rows, 50))
+    found = tuples_of(result.selectExpr("doc_id", "n_bytes", "size(spans)", "kept"))
+    assert found == nulls_first(brute_force(rows, 50))
 
 
 def test_an_empty_table_stays_empty(spark):
