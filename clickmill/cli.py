@@ -21,7 +21,7 @@ from clickmill.sources.database import Database
 from clickmill.sources.dataset import Dataset, EventTables
 from clickmill.sources.folders import Folder
 from clickmill.sources.replay import Replay
-from clickmill.sources.tables import EVENTS, SITES
+from clickmill.sources.tables import CORE_TABLES, EVENTS, LOADS, SESSION_WINDOWS, SITES
 from clickmill.sources.topics import FolderTopics, KafkaTopics, TopicSink
 from clickmill.sources.warehouse import Warehouse
 from clickmill.streaming import alerts, analytics, deduplication, export, ingest, sessions, signups, upserts, windows
@@ -176,6 +176,14 @@ def _erase(arguments: argparse.Namespace) -> None:
     _print_retired(warehouse)
 
 
+def _compact(arguments: argparse.Namespace) -> None:
+    """Merge the small files that short runs of the streams left, and print the folders no longer read."""
+    warehouse = _warehouse(arguments)
+    for table in (*CORE_TABLES, *LOADS.values(), SESSION_WINDOWS):
+        warehouse.compact(table)
+    _print_retired(warehouse)
+
+
 def _schemas(arguments: argparse.Namespace) -> None:
     """Publish the Avro schema documents of the three topics."""
     schemas.publish_schemas(Folder(_session(arguments), arguments.registry))
@@ -231,6 +239,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("targets", nargs="+", choices=REFRESHES)
     refresh.add_argument("--database", action="store_true", help="read the events from the database")
 
+    command("compact", _compact, stored)
     command("erase", _erase, stored)
     command("schemas", _schemas, spark).add_argument("--registry", required=True, metavar="DIR", help="where they go")
 

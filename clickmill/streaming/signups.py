@@ -6,6 +6,8 @@ therefore holds just one small row per user and conversion id, and conversions t
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,19 +61,19 @@ def _first_arrivals(arrivals: DataFrame, state: DataFrame) -> DataFrame:
     return firsts.where("is_new AND row IS NOT NULL").select("row.*", "waits_from")
 
 
-def match_batch(warehouse: Warehouse, arrivals: DataFrame, state: DataFrame, redone: bool) -> None:
+def match_batch(warehouse: Warehouse, waiting: Table, arrivals: DataFrame, state: DataFrame, redone: bool) -> None:
     """Store the pairs that a batch completes, given the ``state`` of the users and conversion ids in it."""
     with cached(_first_arrivals(arrivals, state)) as firsts:
         size, waits_from = firsts.agg(F.count("*"), F.min("waits_from")).first()
         if not size:
             return
-        conversions = firsts.where("conversion_id IS NOT NULL").select(*_WAITING.columns)
+        conversions = firsts.where("conversion_id IS NOT NULL").select(*waiting.columns)
         signups = state.where("signup IS NOT NULL").select("user_id", "signup.ts", "signup.site_id")
         unregistered = named_by(state.where("signup IS NULL"), conversions, ["user_id"], size)
-        warehouse.append(_WAITING, named_by(conversions, unregistered, ["user_id"], size), batch_size=size)
+        warehouse.append(waiting, named_by(conversions, unregistered, ["user_id"], size), batch_size=size)
         if waits_from is not None:
-            waiting = warehouse.read(_WAITING).where(F.col("log_offset") >= waits_from)
-            released = named_by(waiting, firsts.where("conversion_id IS NULL"), ["user_id"], size)
+            earlier = warehouse.read(waiting).where(F.col("log_offset") >= waits_from)
+            released = named_by(earlier, firsts.where("conversion_id IS NULL"), ["user_id"], size)
             conversions = conversions.unionByName(released.distinct())
         with cached(time_to_convert(conversions, signups)) as pairs:
             if redone:
@@ -83,6 +85,8 @@ def match_batch(warehouse: Warehouse, arrivals: DataFrame, state: DataFrame, red
 def start_signup_conversions(job: StreamJob, warehouse: Warehouse) -> None:
     """Store every conversion that follows its user's streamed sign-up, whichever of the two arrives first."""
     name = "signup-conversions"
+    # What waits belongs with this job's state. A job with other checkpoints would release it a second time.
+    waiting = replace(_WAITING, name=f"{_WAITING.name}_{job.id}")
     arrivals = union_all([
         storable(job.messages(REGISTRATIONS), REGISTRATIONS).select("log_offset", "user_id", "ts", "site_id"),
         storable(job.messages(CONVERSIONS), CONVERSIONS).select(*_WAITING.columns),
@@ -92,7 +96,7 @@ def start_signup_conversions(job: StreamJob, warehouse: Warehouse) -> None:
         name,
         arrivals,
         lambda rows: _remember(rows, stored_keys(job, warehouse, SIGNUP_CONVERSIONS)),
-        lambda rows, state, batch_id: match_batch(warehouse, rows, state, job.is_redone(name, batch_id)),
+        lambda rows, state, batch_id: match_batch(warehouse, waiting, rows, state, job.is_redone(name, batch_id)),
     )
 
 

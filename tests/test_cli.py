@@ -40,6 +40,7 @@ def test_a_warehouse_is_set_up_fed_refreshed_and_expired(spark, configure, tmp_p
     cli.main(["stream", "ingest", "events-per-minute", *where, *topics, "--close", "--delay=5", "--batch-limit=9"])
     assert tuples_of(spark.table("cli_analytics.realtime_metrics").select("metric_value")) == [(1.0,)]
     cli.main(["refresh", *cli.REFRESHES, *where, *now])
+    cli.main(["compact", *where])
     cli.main(["erase", *where])
     cli.main(["expire", *where, *now])
 

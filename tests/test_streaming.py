@@ -121,11 +121,13 @@ def test_clocks_at_the_ends_of_the_calendar_block_no_stream(feed, warehouse):
     assert [rows.count() for rows in written] == [3, 2, 2]
 
 
-def test_a_conversion_waits_for_a_signup_that_arrives_a_year_later(feed, warehouse):
+def test_a_conversion_waits_for_a_signup_a_year_later_and_a_replay_adds_nothing(spark, feed, warehouse):
     feed.send(CONVERSIONS, message(1, payload(conversion(1, "a", ts=at(seconds=600)))))
     feed.run(signups.start_signup_conversions, warehouse)
     feed.send(REGISTRATIONS, message(1, payload(registration("a", site_id=5)), at(days=365)))
     feed.run(signups.start_signup_conversions, warehouse)
+    with StreamJob(spark, feed.topics, f"{feed.checkpoints}-anew") as job:
+        signups.start_signup_conversions(job, warehouse)
     assert tuples_of(warehouse.read(signups.SIGNUP_CONVERSIONS).select("site_id", "elapsed_seconds")) == [(5, 600)]
 
 
