@@ -20,11 +20,11 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickmill.llm import corpus
-from clickmill.llm.arrays import GOLDEN, as_columns, flat_bytes, offsets_of, powers, ranges, rows_of, run_starts
+from clickmill.llm.arrays import GOLDEN, as_columns, offsets_of, powers, ranges, rows_of, run_starts
 from clickmill.llm.runtime import Scratch, map_batches, partitions_for, store
 from clickmill.llm.suffix_sort import adjacent_lcp, suffix_array
 from clickmill.operators.joins import lookup, union_all
@@ -32,10 +32,17 @@ from clickmill.operators.joins import lookup, union_all
 # A piece is the part of a document from byte ``base`` on. Windows are named by their start in the document.
 _PIECE = [*corpus.KEY, "base"]
 _WINDOWS = [*corpus.KEY, "start", "stop"]
+_SEGMENT = np.dtype({
+    "names": [*_PIECE, "start", "stop", "anchor", "recurs", "high", "low"],
+    "formats": ["i8", "i8", "i4", "i4", "i4", "i8", "?", "i8", "i8"],
+})
+_SEGMENT_SCHEMA = """doc long, tag long, base int, start int, stop int, anchor long, recurs boolean,
+    high long, low long, is_settled boolean, has_copy boolean"""
 
 # The share of a window that its anchor covers, on each level.
 _ANCHOR_SHARES = (0.16, 0.88, 1.0)
 _SEGMENT_WINDOWS = 1024
+_SEGMENTS_AT_ONCE = 2**19
 _SCAN_BYTES = 2**16
 _PLACE_BITS = np.uint64(24)
 _SORT_BYTES = 2**18
@@ -72,27 +79,50 @@ def segments_of(data: np.ndarray, length: int, gram: int) -> Iterator[tuple[np.n
         yield base + starts, base + stops, anchors[firsts].view(np.int64), np.append(~opens[1:], False)[firsts]
 
 
+def _segment_tables(batches: Iterator[pa.RecordBatch], length: int, gram: int) -> Iterator[np.ndarray]:
+    """The segments of a task's pieces, as tables of ``_SEGMENT`` of bounded size."""
+    held, size = [], 0
+    for *piece, data in rows_of(batches):
+        view = memoryview(data)
+        for starts, stops, anchors, recurs in segments_of(np.frombuffer(data, np.uint8), length, gram):
+            bounds = zip(starts.tolist(), (stops + length - 1).tolist())
+            digests = np.frombuffer(b"".join([xxhash.xxh3_128_digest(view[a:b]) for a, b in bounds]), np.int64)
+            columns = *piece, piece[-1] + starts, piece[-1] + stops, anchors, recurs, digests[::2], digests[1::2]
+            segments = np.empty(len(starts), _SEGMENT)
+            for name, values in zip(_SEGMENT.names, columns):
+                segments[name] = values
+            held.append(segments.tobytes())
+            size += len(starts)
+            if size >= _SEGMENTS_AT_ONCE:
+                yield np.frombuffer(b"".join(held), _SEGMENT)
+                held, size = [], 0
+    if held:
+        yield np.frombuffer(b"".join(held), _SEGMENT)
+
+
 def _segments(pieces: DataFrame, length: int, gram: int) -> DataFrame:
+    """Every segment, whether it ``is_copied`` whole anywhere, and whether it ``stands_in`` for its copies.
+
+    A task first settles the copies among its own segments, so of many copies only one per task meets the others.
+    """
+
     def find_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for batch in batches:
-            data, offsets = flat_bytes(batch["data"])
-            found, held = [], 0
-            for row in range(batch.num_rows):
-                piece = data[offsets[row] : offsets[row + 1]]
-                view = memoryview(piece)
-                for starts, stops, anchors, recurs in segments_of(piece, length, gram):
-                    bounds = zip(starts.tolist(), (stops + length - 1).tolist())
-                    digests = np.frombuffer(b"".join([xxhash.xxh3_128_digest(view[a:b]) for a, b in bounds]), np.int64)
-                    found.append((np.full(len(starts), row), starts, stops, anchors, digests[::2], digests[1::2], recurs))
-                    held += len(starts)
-                if found and (held >= _SCAN_BYTES or row == batch.num_rows - 1):
-                    rows, starts, stops, *rest = map(np.concatenate, zip(*found))
-                    bases = batch["base"].to_numpy()[rows]
-                    yield [*(batch[name].take(rows) for name in _PIECE), bases + starts, bases + stops, *rest]
-                    found, held = [], 0
-
-    schema = "doc long, tag long, base int, start int, stop int, anchor long, high long, low long, recurs boolean"
-    return map_batches(pieces.select(*_PIECE, "data"), find_segments, schema)
+        for table in _segment_tables(batches, length, gram):
+            order = np.lexsort((table["low"], table["high"]))
+            same = np.logical_and(*(np.diff(table[half][order]) == 0 for half in ("high", "low")))
+            is_settled, has_copy = np.zeros((2, len(table)), bool)
+            is_settled[order[1:][same]] = has_copy[order[:-1][same]] = True
+            yield [*(table[name].copy() for name in _SEGMENT.names), is_settled, has_copy]
+
+    found = map_batches(pieces.select(*_PIECE, "data"), find_segments, _SEGMENT_SCHEMA)
+    apart = F.when(F.col("is_settled"), F.xxhash64(*_WINDOWS))
+    copies = Window.partitionBy("high", "low", apart).orderBy(*_WINDOWS)
+    is_first, is_last = (neighbour("start").over(copies).isNull() for neighbour in (F.lag, F.lead))
+    return found.select(
+        *_SEGMENT.names[:-2],
+        (F.col("is_settled") | F.col("has_copy") | ~is_first | ~is_last).alias("is_copied"),
+        (is_first & ~F.col("is_settled")).alias("stands_in"),
+    )
 
 
 def _excerpts(pieces: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
@@ -174,29 +204,19 @@ def _split_level(
 ) -> tuple[DataFrame, DataFrame]:
     """The windows of segments that have whole copies, and excerpts to sort. Those without a block are crowded."""
     segments = scratch.store(_segments(pieces, length, gram))
-    first = F.min(F.struct(*_PIECE, "start", "stop")).alias("first")
-    shared_anchors = segments.groupBy("anchor").agg(F.expr("count(*) > 1 OR any(recurs) AS shared")).where("shared")
-    candidates = scratch.store(lookup(segments, shared_anchors, "anchor", "left_semi"))
-    scratch.drop(segments)
-
-    variants = scratch.store(
-        candidates.groupBy("anchor", "high", "low").agg(F.count("*").alias("copies"), F.expr("any(recurs) AS recurs"), first)
-    )
-    copied = lookup(candidates, variants.where("copies > 1").select("high", "low"), ["high", "low"], "left_semi")
-    copied = scratch.store(copied.select(_WINDOWS))
+    variants = segments.where("stands_in")
 
     # Anchors that first occur close together share a block, so that a long repeat is sorted in one piece.
     zone = F.expr(f"xxhash64(home.doc, home.tag, home.start DIV {8 * (length - gram + 1)})")
     fits = F.lit(gram == length) | (F.col("variants") <= block_segments)
     blocks = (
         variants.groupBy("anchor")
-        .agg(F.count("*").alias("variants"), F.expr("any(recurs) AS recurs"), F.min("first").alias("home"))
+        .agg(F.count("*").alias("variants"), F.expr("any(recurs) AS recurs"), F.min(F.struct(*_WINDOWS)).alias("home"))
         .where("variants > 1 OR recurs")
         .select("anchor", F.when(fits, zone).alias("block"))
     )
-    excerpts = scratch.store(_excerpts(pieces, lookup(variants, blocks, "anchor").select("first.*", "block"), length))
-    scratch.drop(candidates, variants)
-    return copied, excerpts
+    wanted = lookup(variants.select(*_PIECE, "start", "stop", "anchor"), blocks, "anchor")
+    return segments.where("is_copied").select(_WINDOWS), scratch.store(_excerpts(pieces, wanted, length))
 
 
 def _repeated_windows(pieces: DataFrame, length: int, block_segments: int) -> DataFrame:
@@ -212,7 +232,7 @@ def _repeated_windows(pieces: DataFrame, length: int, block_segments: int) -> Da
                 break
             pieces = crowded.dropDuplicates(_PIECE)
         windows = union_all([*found, _sorted_blocks(union_all(to_sort), length)])
-        return store(windows.groupBy(*corpus.KEY).agg(F.expr("flatten(collect_set(array(start, stop))) AS windows")))
+        return store(windows.groupBy(*corpus.KEY).agg(F.expr("collect_set(array(start, stop)) AS windows")))
 
 
 def remove_repeated_substrings(docs: DataFrame, length: int = 400, block_segments: int = 128) -> DataFrame:
@@ -228,8 +248,8 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 400, block_segment
     texts = docs.select(*corpus.key(), corpus.doc_id(), corpus.text().cast("binary").alias("data"))
     repeats = _repeated_windows(texts.withColumn("base", F.lit(0)), length, block_segments)
 
-    def remainder(doc_id: int | None, data: bytes, windows: list[int] | None) -> tuple:
-        spans = merged([(start, stop + length - 1) for start, stop in zip(windows[::2], windows[1::2])] if windows else [])
+    def remainder(doc_id: int | None, data: bytes, windows: list[list[int]] | None) -> tuple:
+        spans = merged([(start, stop + length - 1) for start, stop in windows or []])
         edges = [0, *(edge for span in spans for edge in span), len(data)]
         return doc_id, len(data), spans, b"".join(data[start:stop] for start, stop in zip(edges[::2], edges[1::2]))
 
@@ -237,7 +257,8 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 400, block_segment
         return as_columns(remainder(*row) for row in rows_of(batches))
 
     joined = texts.join(repeats, corpus.KEY, "left").select("doc_id", "data", "windows")
-    return map_batches(joined, cut_spans, "doc_id long, n_bytes long, spans array<struct<start int, stop int>>, kept binary")
+    schema = "doc_id long, n_bytes long, spans array<struct<start int, stop int>>, kept binary"
+    return map_batches(joined, cut_spans, schema)
 
 
 def run_substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
