@@ -64,7 +64,8 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def strings(values: pa.Array) -> list[str]:
     """Python strings, with U+FFFD for bytes that are not UTF-8."""
-    return [(value or b"").decode(errors="replace") for value in values.cast(pa.large_binary()).to_pylist()]
+    encoded = values.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return [(value or b"").decode(errors="replace") for value in encoded]
 
 
 def portions(lengths: np.ndarray, budget: int) -> Iterator[slice]:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
 
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.llm import corpus
-from clickmill.llm.encoders import WordwiseEncoder, shared_encoder, vocabulary_path
+from clickmill.llm.encoders import ID_LISTS, WordwiseEncoder, shared_encoder, vocabulary_path
 from clickmill.llm.runtime import map_batches
 
 # The split pattern of byte-level vocabularies. No token spans two of its matches.
@@ -96,10 +96,11 @@ class BacktrackingEncoder(WordwiseEncoder):
                 candidate = self._shorter[candidate]
         return tokens
 
-    def encode_each(self, texts: list[str]) -> Iterable[Sequence[int]]:
-        for text in texts:
-            pieces = (piece.encode().decode("latin-1") for piece in self._split(text))
-            yield [token for piece in pieces for token in self._encode_piece(piece)]
+    def _encode_text(self, text: str) -> list[int]:
+        return [token for piece in self._split(text) for token in self._encode_piece(piece.encode().decode("latin-1"))]
+
+    def encode_each(self, texts: list[str]) -> pa.ListArray:
+        return pa.array(list(map(self._encode_text, texts)), ID_LISTS)
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         """The bytes of each list of ids; null if the list is null or holds anything but ids of the vocabulary."""

@@ -5,21 +5,22 @@ from __future__ import annotations
 import json
 import os
 from abc import ABC, abstractmethod
-from array import array
-from collections.abc import Callable, Iterable, Sequence
-from functools import lru_cache
+from collections.abc import Callable, Iterable
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from clickmill.llm.arrays import flat_bytes, offsets_of
+from clickmill.llm.arrays import flat_bytes, offsets_of, portions, strings
 
-_REMEMBERED_WORDS = 400_000
-_REMEMBERED_WORD_BYTES = 64
-_WORDS_PER_CALL = 2_000
+ID_LISTS = pa.list_(pa.int32())
+
+_REMEMBERED_BYTES = 12 * 1024**2
+_BYTES_PER_CALL = 4 * 1024
 
 
 def _is_one_of(values: Iterable[int]) -> np.ndarray:
@@ -47,37 +48,44 @@ class WordwiseEncoder(ABC):
     splits_words = True
 
     def __init__(self) -> None:
-        self._known: dict[bytes, bytes] = {}
+        self._words = pa.array([], pa.large_binary())
+        self._ids = pa.array([], ID_LISTS)
+        self._uses = np.zeros(0, np.int64)
 
     @abstractmethod
-    def encode_each(self, texts: list[str]) -> Iterable[Sequence[int]]:
+    def encode_each(self, texts: list[str]) -> pa.ListArray:
         """The ids of each text, without special tokens."""
 
-    def _ids_of(self, words: list[bytes]) -> pa.ListArray:
-        packed = list(map(self._known.get, words))
-        new = [place for place, ids in enumerate(packed) if ids is None]
-        if len(self._known) + len(new) > _REMEMBERED_WORDS:
-            self._known = {word: ids for word, ids in zip(words, packed) if ids is not None}
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            places = new[first : first + _WORDS_PER_CALL]
-            for place, ids in zip(places, self.encode_each([words[at].decode(errors="replace") for at in places])):
-                packed[place] = array("i", ids).tobytes()
-                if len(words[place]) <= _REMEMBERED_WORD_BYTES:
-                    self._known[words[place]] = packed[place]
-        offsets = offsets_of(np.fromiter(map(len, packed), np.int64, len(packed))) // 4
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
+    def _numbers_of(self, words: pa.Array) -> np.ndarray:
+        """Each word's place among the remembered ones, to which the new words are added."""
+        known = len(self._words)
+        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
+        new, numbers = numbered.dictionary[known:], numbered.indices[known:].to_numpy()
+        calls = portions(pc.binary_length(new).to_numpy(), _BYTES_PER_CALL)
+        ids = pa.concat_arrays([self._ids, *(self.encode_each(strings(new[some])) for some in calls)])
+        uses = np.bincount(numbers, minlength=len(ids)) + np.pad(self._uses, (0, len(new)))
+        self._words, self._ids, self._uses = numbered.dictionary, ids, uses
+        return numbers
+
+    def _forget_rare_words(self) -> None:
+        if self._words.nbytes > _REMEMBERED_BYTES:
+            by_use = np.argsort(-self._uses)
+            sizes = pc.binary_length(self._words).to_numpy()[by_use] + 8
+            kept = np.sort(by_use[np.cumsum(sizes) <= 0.7 * _REMEMBERED_BYTES])
+            self._words, self._ids, self._uses = self._words.take(kept), self._ids.take(kept), self._uses[kept]
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of every text. A null or empty text has none."""
         data, offsets = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         if self.splits_words:
-            is_cut[1:-1] = _CUTS[(data[:-1].astype(np.uint16) << 8) | data[1:]]
+            is_cut[1:-1] = _CUTS.take((data[:-1].astype(np.uint16) << 8) | data[1:])
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        ids = self._ids_of(words.dictionary.to_pylist()).take(words.indices)
+        numbers = self._numbers_of(pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers))
+        ids = self._ids.take(numbers)
+        self._forget_rare_words()
         return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, offsets)), ids.values)
 
 
@@ -101,9 +109,18 @@ class LibraryEncoder(WordwiseEncoder):
             and not splitter.get("add_prefix_space")
             and all(token["special"] for token in settings.get("added_tokens", []))
         )
+        # A byte-level token is spelled with one character for each of its bytes.
+        self._token_bytes = np.array([len(self._tokenizer.id_to_token(n) or "") for n in range(self.vocabulary_size)])
 
-    def encode_each(self, texts: list[str]) -> Iterable[Sequence[int]]:
-        return (encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+    def encode_each(self, texts: list[str]) -> pa.ListArray:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        if self.splits_words:
+            # As one sequence of words, they cost the library far less than as so many texts.
+            ids = np.array(encode([texts], is_pretokenized=True)[0].ids, np.int32)
+            token_starts, word_starts = offsets_of(self._token_bytes[ids]), flat_bytes(pa.array(texts))[1]
+            if token_starts[-1] == word_starts[-1]:
+                return pa.ListArray.from_arrays(np.searchsorted(token_starts, word_starts), ids)
+        return pa.array([encoding.ids for encoding in encode(texts)], ID_LISTS)
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:

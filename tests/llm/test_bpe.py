@@ -10,7 +10,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from clickmill.llm import bpe
+from clickmill.llm import bpe, encoders
 from clickmill.llm.encoders import vocabulary_path
 from tests.builders import frame
 from tests.llm.texts import ODD_TEXTS, Writer, documents, nulls_first
@@ -21,7 +21,8 @@ RANKS = vocabulary_path(bpe.MULTILINGUAL_RANKS)
 
 def library_for(rank_file):
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
-    return tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +48,15 @@ def test_vocabularies_with_arbitrary_ranks_and_unreachable_tokens(seed):
     tokens = [*(bytes([byte]) for byte in range(256)), *longer]
     rank_file = b"\n".join(b"%b %d" % (base64.b64encode(token), rank) for rank, token in enumerate(tokens))
     texts = ["".join(random.choices("ab", k=length)) for length in range(80)]
-    assert list(bpe.BacktrackingEncoder(rank_file).encode_each(texts)) == list(map(library_for(rank_file), texts))
+    assert bpe.BacktrackingEncoder(rank_file).encode_each(texts).to_pylist() == list(map(library_for(rank_file), texts))
+
+
+def test_forgetting_rare_words_changes_no_id(encoder, library, monkeypatch):
+    monkeypatch.setattr(encoders, "_REMEMBERED_BYTES", 2000)
+    writer = Writer()
+    for text in (writer.prose(300) for _ in range(5)):
+        assert encoder.encode(pa.array([text])).to_pylist() == [library(text)]
+        assert encoder._words.nbytes <= 2000
 
 
 def test_the_work_grows_linearly_with_one_unbroken_piece(encoder):
@@ -63,7 +72,8 @@ def test_odd_rows_make_the_round_trip(spark, library):
     rows = [*enumerate(ODD_TEXTS), (None, "no id"), (4, "same id"), (4, "same id"), (99, Writer().prose(200_000))]
     encoded = bpe.encode_documents(documents(spark, rows), RANKS)
     assert tuples_of(encoded) == nulls_first((key, len(ids := library(text or "")), ids) for key, text in rows)
-    assert tuples_of(bpe.decode_documents(encoded, RANKS)) == nulls_first((key, (text or "").encode()) for key, text in rows)
+    decoded = bpe.decode_documents(encoded, RANKS)
+    assert tuples_of(decoded) == nulls_first((key, (text or "").encode()) for key, text in rows)
     assert bpe.encode_documents(documents(spark, []), RANKS, decoded=True).isEmpty()
 
 
