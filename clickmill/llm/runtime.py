@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
 import math
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
@@ -42,6 +44,13 @@ def prepare_workers(spark: SparkSession) -> None:
         _shipped_to.add(spark.sparkContext.applicationId)
 
 
+def _give_back_memory() -> None:
+    """A worker outlives its task, and its allocators would keep the task's peak from the executor's JVM."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Iterable]], schema: str
 ) -> DataFrame:
@@ -53,6 +62,7 @@ def map_batches(
         for columns in map(list, work(batch for batch in batches if batch.num_rows)):
             if columns:
                 yield pa.record_batch(columns, schema=arrow_schema)
+        _give_back_memory()
 
     as_batches.__name__ = work.__name__
     return rows.mapInArrow(as_batches, schema)

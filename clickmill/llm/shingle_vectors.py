@@ -28,7 +28,7 @@ from clickmill.llm.weighted_minhash import band_keys, consistent_samples, shingl
 VECTOR_SCHEMA = "node binary, rarity double, total double, size int, shingles binary, weights binary, bands array<long>"
 
 _COUNT_SCHEMA = "part int, block binary, shingles binary, counts binary"
-_TEXT_BYTES_PER_PARTITION = 16 * 1024**2
+_TEXT_BYTES_PER_PARTITION = 8 * 1024**2
 
 
 @dataclass(frozen=True)
