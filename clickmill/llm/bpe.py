@@ -17,8 +17,9 @@ from itertools import pairwise
 import ahocorasick
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame, SparkSession
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 from pyspark.sql import functions as F
 
 from clickmill.llm import corpus
@@ -55,7 +56,8 @@ class BacktrackingEncoder(WordwiseEncoder):
         for token, rank in self._ranks.items():
             self._automaton.add_word(token, (len(token) - 1, rank))
         self._automaton.make_automaton()
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        # This engine knows the same letters and digits as tiktoken's. Python's follow other versions of Unicode.
+        self._split = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
         self._compatible = lru_cache(_REMEMBERED_PAIRS)(self._merges_keep_apart)
 
     def _longest_proper_prefix(self, token: str) -> int:
@@ -97,7 +99,8 @@ class BacktrackingEncoder(WordwiseEncoder):
         return tokens
 
     def _encode_text(self, text: str) -> list[int]:
-        return [token for piece in self._split(text) for token in self._encode_piece(piece.encode().decode("latin-1"))]
+        pieces = (match.encode().decode("latin-1") for match, _ in self._split(text))
+        return [token for piece in pieces for token in self._encode_piece(piece)]
 
     def encode_each(self, texts: list[str]) -> pa.ListArray:
         return pa.array(list(map(self._encode_text, texts)), ID_LISTS)

@@ -41,6 +41,11 @@ def test_any_mixture_of_letters_spaces_and_symbols(encoder, library, texts):
     assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == list(map(library, texts))
 
 
+def test_characters_of_every_plane_are_split_alike_whether_assigned_or_not(encoder, library):
+    texts = [f"a{chr(code)}'s 1{chr(code)}." for code in range(0, 0x40000, 17) if not 0xD800 <= code < 0xE000]
+    assert encoder.encode_each(texts).to_pylist() == list(map(library, texts))
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_vocabularies_with_arbitrary_ranks_and_unreachable_tokens(seed):
     random = Writer(seed)
