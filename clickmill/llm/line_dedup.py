@@ -16,7 +16,28 @@ from clickmill.llm.runtime import Scratch, store
 from clickmill.operators.joins import lookup
 from clickmill.operators.ordering import running_totals
 
-MIN_LINES = 3
+MIN_LINES = 1
+
+
+def _with_copy_ends(suffixes: DataFrame, min_lines: int, scratch: Scratch) -> DataFrame:
+    """Add ``copy_end``: where a run ends that starts with the suffix and also at an earlier place, or null."""
+    # One line spans no blank lines. Whether those lie within a run is told by the intervals that share two.
+    opens = {f"block_{depth}": F.col("lcp") < depth for depth in (min_lines, max(min_lines, 2))}
+    counted = {block: is_first.cast("int") for block, is_first in opens.items()}
+    members = scratch.store(running_totals(suffixes, [], ["place"], counted))
+    copy_end = F.when(F.struct(*POSITION) != F.col("original"), F.col("pos") + F.col("length"))
+
+    marked = members.withColumn("copy_end", F.lit(None).cast("int"))
+    for block, is_first in opens.items():
+        runs = members.groupBy(block).agg(
+            F.min(F.struct(*POSITION)).alias("original"), F.min(F.when(~is_first, F.col("lcp"))).alias("length")
+        )
+        marked = (
+            lookup(marked, runs.where("length IS NOT NULL"), block, "left")
+            .withColumn("copy_end", F.greatest("copy_end", copy_end))
+            .drop("original", "length")
+        )
+    return marked
 
 
 def _later_copies(docs: DataFrame, min_lines: int) -> DataFrame:
@@ -25,18 +46,10 @@ def _later_copies(docs: DataFrame, min_lines: int) -> DataFrame:
         raise ValueError("min_lines must be at least 1")
     with Scratch() as scratch:
         suffixes = line_suffix_array(docs, min_lines, scratch)
-        opens = F.col("lcp") < min_lines
-        members = scratch.store(running_totals(suffixes, [], ["place"], {"block": opens.cast("int")}))
-        runs = members.groupBy("block").agg(
-            F.min(F.struct(*POSITION)).alias("original"), F.min(F.when(~opens, F.col("lcp"))).alias("length")
-        )
-        copy_end = F.when(F.struct(*POSITION) != F.col("original"), F.col("pos") + F.col("length"))
-
         in_document = Window.partitionBy(*corpus.KEY).orderBy("pos")
         covered_until = F.max("copy_end").over(in_document.rowsBetween(Window.unboundedPreceding, -1))
         return store(
-            lookup(members, runs.where("length IS NOT NULL"), "block", "left")
-            .withColumn("copy_end", copy_end)
+            _with_copy_ends(suffixes, min_lines, scratch)
             .withColumn("continues", F.coalesce(covered_until > F.col("pos"), F.lit(False)))
             .where("continues OR copy_end IS NOT NULL")
             .withColumn("run", F.count_if(~F.col("continues")).over(in_document))
@@ -95,5 +108,5 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFram
 
 
 def run_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete the later copies of every run of three or more lines from all documents."""
+    """Delete the later copies of every run of lines, however short, from all documents."""
     return deduplicate_lines(corpus.read_table(spark, data_dir, "documents"))

@@ -1,18 +1,21 @@
--- What is left of each document once every three lines that also occur at an earlier place are deleted.
+-- What is left of each document once every line that also occurs at an earlier place is deleted.
+-- Blank lines go only from between two lines that also follow each other at an earlier place.
 WITH split AS (
     SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents
 ), lines AS (
     SELECT doc_id, generate_subscripts(parts, 1) AS line_no, unnest(parts) AS line FROM split
-), triples AS (
-    SELECT doc_id, line_no AS first_line, lead(line_no, 2) OVER document AS last_line,
-        [line, lead(line) OVER document, lead(line, 2) OVER document] AS triple
+), filled AS (
+    SELECT *, lead(line_no) OVER document AS next_line_no, lead(line) OVER document AS next_line
     FROM lines
     WHERE trim(line, ' ' || chr(9) || chr(13)) != ''
     WINDOW document AS (PARTITION BY doc_id ORDER BY line_no)
+), runs AS (
+    SELECT doc_id, line_no AS first_line, line_no AS last_line, [line] AS run FROM filled
+    UNION ALL
+    SELECT doc_id, line_no, next_line_no, [line, next_line] FROM filled WHERE next_line IS NOT NULL
 ), later AS (
-    SELECT * FROM triples
-    WHERE last_line IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY triple ORDER BY doc_id, first_line) > 1
+    SELECT * FROM runs
+    QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, first_line) > 1
 ), deleted AS (
     SELECT DISTINCT doc_id, unnest(generate_series(first_line, last_line)) AS line_no, true AS gone FROM later
 )

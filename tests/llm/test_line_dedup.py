@@ -52,11 +52,30 @@ def test_odd_rows_and_a_hot_run_match_brute_force_without_any_python(spark, conf
     assert not re.search("Python|Pandas|Arrow|Cartesian", "".join([*plans, plan_of(result)]))
 
 
+def test_runs_of_one_and_two_lines_go_with_only_the_blank_lines_within_them(spark):
+    passage = Writer(3).prose(60)
+    texts_and_rests = [
+        (f"first\n{passage}", f"first\n{passage}"),
+        (f"second\n{passage}\nend", "second\nend"),
+        (passage, ""),
+        ("menu\nfooter", "menu\nfooter"),
+        ("third\nmenu\n\nfooter", "third"),
+        ("menu\n\nfourth", "\nfourth"),
+        ("fifth\nfooter\n\nmenu", "fifth\n"),
+        ("echo\necho\n\necho", "echo"),
+    ]
+    texts, rests = zip(*texts_and_rests)
+    result = line_dedup.deduplicate_lines(documents(spark, enumerate(texts)))
+    assert tuples_of(result["doc_id", "text"]) == list(enumerate(rests))
+
+
 def test_emptied_documents_go_and_the_others_keep_their_columns(spark):
     docs = documents(spark, [(1, "a\nb\nc"), (2, "a\nb\nc\n"), (3, "own\na\nb\nc"), (4, None), (5, "a\nb")])
-    kept = line_dedup.drop_repeated_lines(docs.selectExpr("*", "bigint(length(text)) AS n_chars"))
+    docs = docs.selectExpr("*", "bigint(length(text)) AS n_chars")
+    kept = line_dedup.drop_repeated_lines(docs)
     assert kept.columns == ["doc_id", "text", *CLASHING, "n_chars"]
-    assert tuples_of(kept["doc_id", "text", "n_chars"]) == [
+    assert tuples_of(kept["doc_id", "text", "n_chars"]) == [(1, "a\nb\nc", 5), (3, "own", 3), (4, None, None)]
+    assert tuples_of(line_dedup.drop_repeated_lines(docs, min_lines=3)["doc_id", "text", "n_chars"]) == [
         (1, "a\nb\nc", 5), (3, "own", 3), (4, None, None), (5, "a\nb", 3)
     ]
 
