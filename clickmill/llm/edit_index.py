@@ -4,10 +4,14 @@ The embedding of Chakraborty, Goldenberg and Koucký (2016) walks along a sequen
 current word, and moves on if a hash of that word and the step's number says so. The walks over two similar
 sequences drift apart at an edit and tend to meet again, so few edits become few differing coordinates. A
 table hashes a few sampled coordinates of one such embedding, and enough tables reach any recall.
+
+Walks seldom meet again after many edits, so long items are indexed in pieces. A copy within the edit rate
+has a piece within that rate too, and around every piece that is found the whole item is verified.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -18,6 +22,7 @@ from clickmill.llm.arrays import GOLDEN, offsets_of, portions, random_odd, range
 _TOP_BIT = np.uint64(63)
 _CELLS_AT_ONCE = 2**17
 _TRIAL_WORDS = 1_000_000
+_PIECE_WORDS = 80
 _NO_WORD = np.uint64(0)
 
 # How many words an insertion, a deletion and a replacement take and give.
@@ -26,14 +31,13 @@ _EDITS = ((0, 1), (1, 0), (1, 1))
 
 @dataclass(frozen=True)
 class Tolerance:
-    """A copy may have ``edit_rate`` of the item's words inserted, deleted or replaced, up to ``max_edits``.
+    """A copy may have ``edit_rate`` of the item's words inserted, deleted or replaced, however long it is.
 
     Tables of ``samples`` coordinates are added until they find the share ``recall`` of trial copies that
     have all the edits allowed, at random places. Copies without edits are always found.
     """
 
     edit_rate: float = 0.1
-    max_edits: int = 8
     recall: float = 0.95
     samples: int = 4
 
@@ -42,7 +46,7 @@ class Tolerance:
             raise ValueError("edit_rate must be from 0 to 0.3, and recall between 0 and 1")
 
     def edits_for(self, lengths: np.ndarray) -> np.ndarray:
-        return np.minimum((lengths * self.edit_rate + 1e-9).astype(np.int64), self.max_edits)
+        return (lengths * self.edit_rate + 1e-9).astype(np.int64)
 
 
 def walk(words: np.ndarray, at: np.ndarray, coins: np.ndarray) -> np.ndarray:
@@ -109,6 +113,20 @@ def _edited(words: np.ndarray, edits: int, random: np.random.Generator) -> list[
     return copy
 
 
+def _distances(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """The edit distance from each item to the closest part of its window, which is a column of ``windows``."""
+    distances = np.empty(len(starts), np.int32)
+    slope = np.arange(len(windows) + 1, dtype=np.int32)[:, None]
+    costs = np.zeros((len(windows) + 1, len(starts)), np.int32)
+    for done in range(1, lengths.max() + 1):
+        differs = windows != words.take(starts + done - 1, mode="clip")
+        costs[1:] = np.minimum(costs[:-1] + differs, costs[1:] + 1)
+        costs[0] = done
+        costs = np.minimum.accumulate(costs - slope) + slope
+        distances[lengths == done] = costs[:, lengths == done].min(axis=0)
+    return distances
+
+
 class LengthClass:
     """The items whose lengths lie within a factor of two, with as many tables as their recall needs."""
 
@@ -126,23 +144,9 @@ class LengthClass:
         self.tables: list[Table] = []
         while found.mean() < tolerance.recall:
             self.tables.append(Table(self._words, self._offsets, tolerance.samples, random))
-            for texts, matched, _ in self._verified(self.tables[-1:], trials, bounds):
+            for texts, matched, *_ in self._verified(self.tables[-1:], trials, bounds):
                 found[texts[originals[texts] == matched]] = True
 
-    def _distances(self, items: np.ndarray, windows: np.ndarray) -> np.ndarray:
-        """The edit distance from each item to the closest part of its window, which is a column of ``windows``."""
-        lengths, starts = self._lengths[items], self._offsets[items]
-        distances = np.empty(len(items), np.int32)
-        slope = np.arange(len(windows) + 1, dtype=np.int32)[:, None]
-        costs = np.zeros((len(windows) + 1, len(items)), np.int32)
-        for done in range(1, lengths.max() + 1):
-            differs = windows != self._words.take(starts + done - 1, mode="clip")
-            costs[1:] = np.minimum(costs[:-1] + differs, costs[1:] + 1)
-            costs[0] = done
-            costs = np.minimum.accumulate(costs - slope) + slope
-            distances[lengths == done] = costs[:, lengths == done].min(axis=0)
-        return distances
-
     def _candidates(self, tables: Sequence[Table], words: np.ndarray) -> Iterator[np.ndarray]:
         """Colliding items and window starts, each pair as one number, mostly without repeats."""
         held = []
@@ -166,9 +170,10 @@ class LengthClass:
                 texts = np.searchsorted(bounds, middles, side="right") - 1
                 places = starts + reach
                 inside = (places >= bounds[texts]) & (places < bounds[texts + 1])
-                distances = self._distances(items, np.where(inside, words.take(places, mode="clip"), _NO_WORD))
+                windows = np.where(inside, words.take(places, mode="clip"), _NO_WORD)
+                distances = _distances(self._words, self._offsets[items], self._lengths[items], windows)
                 close = distances <= self._allowed[items]
-                yield texts[close], items[close], distances[close]
+                yield texts[close], items[close], distances[close], starts[close]
 
     def matches(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
         return self._verified(self.tables, words, bounds)
@@ -178,15 +183,42 @@ class EditIndex:
     """Items, as word hashes with offsets, indexed for search in any number of texts. Empty ones match nothing."""
 
     def __init__(self, words: np.ndarray, offsets: np.ndarray, tolerance: Tolerance):
+        self._words, self._starts, self._lengths = words, offsets[:-1], np.diff(offsets)
+        self._allowed = tolerance.edits_for(self._lengths)
+        counts = np.maximum(1, -(-self._lengths // _PIECE_WORDS))
+        self._item_of = np.repeat(np.arange(len(counts)), counts)
         items = np.split(words, offsets[1:-1])
-        sizes = np.array([len(item).bit_length() for item in items])
+        pieces = [piece for item, count in zip(items, counts) for piece in np.array_split(item, count)]
+        sizes = np.array([len(piece).bit_length() for piece in pieces])
         self.classes: list[tuple[np.ndarray, LengthClass]] = []
         for size in np.unique(sizes[sizes > 0]):
             members = np.flatnonzero(sizes == size)
-            self.classes.append((members, LengthClass([items[member] for member in members], tolerance, size)))
+            self.classes.append((members, LengthClass([pieces[member] for member in members], tolerance, size)))
+
+    def _distance_around(self, item: int, text: np.ndarray, places: np.ndarray) -> int:
+        """The fewest edits of a copy of the item with a piece at one of the sorted ``places``, or more than allowed."""
+        start, length, allowed = self._starts[item], self._lengths[item], self._allowed[item]
+        # A collision tells only roughly where its piece lies.
+        reach = length + allowed + 2 * _PIECE_WORDS
+        fewest = allowed + 1
+        for near in np.split(places, np.flatnonzero(np.diff(places) > 2 * reach) + 1):
+            window = text[max(0, near[0] - reach) : near[-1] + reach]
+            # Every word that the window lacks costs an edit, which rules out most fragments cheaply.
+            if np.isin(self._words[start : start + length], window, invert=True).sum() < fewest:
+                fewest = min(fewest, *_distances(self._words, start[None], length[None], window[:, None]))
+        return fewest
 
     def search(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Numbers of texts, numbers of the items found in them, and their edit distances. Pairs may repeat."""
+        piece_places = defaultdict(set)
         for members, length_class in self.classes if len(words) else ():
-            for texts, items, distances in length_class.matches(words, offsets):
-                yield texts, members[items], distances
+            for texts, pieces, distances, starts in length_class.matches(words, offsets):
+                items = self._item_of[members[pieces]]
+                whole = self._lengths[items] <= _PIECE_WORDS
+                yield texts[whole], items[whole], distances[whole]
+                for text, item, start in zip(texts[~whole], items[~whole], starts[~whole]):
+                    piece_places[text, item].add(start - offsets[text])
+        for (text, item), places in piece_places.items():
+            distance = self._distance_around(item, words[offsets[text] : offsets[text + 1]], np.array(sorted(places)))
+            if distance <= self._allowed[item]:
+                yield np.array([text]), np.array([item]), np.array([distance], np.int32)

@@ -49,6 +49,30 @@ def test_every_finding_has_its_exact_edit_distance_and_is_within_the_tolerance()
         assert edits == distance_to_closest_passage(items[item], texts[text]) <= len(items[item].split()) // 10
 
 
+def with_replaced(text, places):
+    return " ".join("x" if place in places else word for place, word in enumerate(text.split()))
+
+
+def test_long_quotations_are_found_with_a_tenth_of_their_words_edited_and_at_their_exact_distance():
+    writer = Writer(5)
+    items = [writer.prose(length) for length in (80, 81, 90, 161, 300, 700)]
+    quoted = [writer.edited(item, len(item.split()) // 10) for item in items * 10]
+    texts = [f"{writer.prose(writer.randrange(200))} {quote} {writer.prose(20)}" for quote in quoted]
+    found = search(items, texts, Tolerance())
+    assert len(found) >= 0.93 * len(texts)
+    for (text, item), edits in found.items():
+        assert edits == distance_to_closest_passage(items[item], texts[text]) <= len(items[item].split()) // 10
+
+
+def test_a_long_item_is_judged_as_a_whole_wherever_its_edits_lie(spark):
+    writer = Writer(6)
+    item = writer.prose(300)
+    changes = [range(15, 285, 30), range(5, 300, 10), range(30), range(270, 300), range(100, 131), range(150, 300)]
+    texts = [f"{writer.prose(900)} {with_replaced(item, places)} {writer.prose(900)}" for places in changes]
+    report = find_contamination(documents(spark, enumerate(texts)), frame(spark, [(1, item)], BENCHMARK))
+    assert tuples_of(report["doc_id", "fewest_edits"]) == list(enumerate([9, 30, 30, 30, None, None]))
+
+
 def test_the_scan_finds_every_window_whose_embedding_agrees_on_the_sampled_coordinates():
     writer = Writer(3)
     item = writer.prose(30)
