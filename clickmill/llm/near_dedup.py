@@ -152,6 +152,29 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return alone.union(distinct.join(duplicates, corpus.KEY, "left_anti")).select("row.*")
 
 
+def drop_former_near_duplicates(
+    docs: DataFrame, sources: DataFrame, similarity: Similarity = Similarity()
+) -> DataFrame:
+    """Of the documents whose unedited texts in ``sources`` are in one class, keep those of the smallest id.
+
+    Rows are traced by their id. They stay if ``sources`` lacks it, or uses it for texts of several classes.
+    """
+    first = F.struct("first.doc", "first.tag")
+    origins = (
+        _classified(sources, similarity)
+        .groupBy("doc")
+        .agg(F.min(first).alias("origin"), F.max(first).alias("last_origin"))
+        .where("origin = last_origin")
+        .drop("last_origin")
+    )
+    with Scratch() as scratch:
+        members = scratch.store(lookup(docs.select(*corpus.key()), origins, "doc"))
+        firsts = members.groupBy("origin").agg(F.min("doc").alias("first_doc"))
+        copies = store(lookup(members, firsts, "origin").where("doc != first_doc").select(corpus.KEY).distinct())
+    suspects, others = corpus.sift(corpus.keyed_rows(docs), copies)
+    return others.union(suspects.join(copies, corpus.KEY, "left_anti")).select("row.*")
+
+
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its class of near copies."""
     return near_duplicate_classes(corpus.read_table(spark, data_dir, "documents"))

@@ -14,7 +14,7 @@ from clickmill.llm.corpus import read_table
 from clickmill.llm.decontamination import drop_contaminated
 from clickmill.llm.encoders import vocabulary_path
 from clickmill.llm.line_dedup import drop_repeated_lines
-from clickmill.llm.near_dedup import drop_near_duplicates
+from clickmill.llm.near_dedup import drop_former_near_duplicates, drop_near_duplicates
 from clickmill.llm.quality import fit_labels, keep_good_documents, training_labels
 from clickmill.llm.runtime import Scratch, store
 
@@ -25,13 +25,16 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the later copies of runs of lines, and the documents that had nothing else."""
+    """Delete the later copies of runs of lines, however short, and the documents that had nothing else."""
     return drop_repeated_lines(docs)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each class of exact and near copies."""
-    return drop_near_duplicates(docs)
+    """Keep the first document of each class of exact and near copies.
+
+    A copy that has lost the lines it shared no longer resembles its original, so the raw texts are compared too.
+    """
+    return drop_near_duplicates(drop_former_near_duplicates(docs, read_table(spark, sf_dir, "documents")))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -40,6 +40,21 @@ def test_every_stage_takes_effect_and_clean_documents_pass_unchanged(spark, tmp_
     ]
 
 
+def test_passages_of_one_and_two_lines_stay_only_in_the_first_of_otherwise_different_documents(spark, tmp_path):
+    writer = Writer(2)
+    passages = [writer.prose(60), f"{writer.prose(30)}\n{writer.prose(30)}", writer.prose(5)]
+    own = {key: writer.prose(150) for key in range(30)}
+    good = {key: f"{text}\n{passages[key % len(passages)]}" for key, text in own.items()}
+    junk = {key: "BUY!! NOW!! " * key for key in range(100, 130)}
+    grades = [(key, int(key in good)) for key in good | junk]
+
+    result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, (good | junk).items(), grades, []))
+    expected = own | {key: good[key] for key in range(len(passages))}
+    assert tuples_of(result["doc_id", "decoded_sha256"]) == [
+        (key, hashlib.sha256(text.encode()).hexdigest()) for key, text in expected.items()
+    ]
+
+
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], []))
     assert result.isEmpty() and result.columns == ["doc_id", "n_tokens", "ids", "decoded_sha256"]
