@@ -1,9 +1,11 @@
 import json
 import math
+import time
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from clickmill.model import CLICKS, CONVERSIONS, EVENT_KINDS, REGISTRATIONS
@@ -62,6 +64,31 @@ def test_a_segment_is_published_once_into_partition_folders(spark, awkward_dir,
     assert not list(tmp_path.glob("_staging*"))
 
 
+def test_a_task_writes_to_all_partitions_before_it_has_read_its_last_record(spark, tmp_path):
+    partitions, size = publishing.TOPIC_PARTITIONS[CLICKS], 10_000
+
+    def produce(_):
+        def records(numbers, payload):
+            return pa.RecordBatch.from_pylist([
+                {"topic": "any", "partition_no": number % partitions, "payload": payload} for number in numbers
+            ])
+
+        def files():
+            return len(list(tmp_path.rglob("part-*.parquet")))
+
+        yield from [records(range(size), "earlier")] * 3
+        deadline = time.monotonic() + 30
+        while files() < partitions and time.monotonic() < deadline:
+            time.sleep(0.1)
+        yield records([0], f"{files()} files begun")
+
+    topics = FolderTopics(spark, str(tmp_path))
+    produced = spark.range(1, numPartitions=1).mapInArrow(produce, "topic string, partition_no long, payload string")
+    topics.publish(produced.selectExpr("topic", "int(partition_no) AS partition_no", "payload"), "history")
+    published = tuples_of(topics.read("any").groupBy("payload").count())
+    assert published == [(f"{partitions} files begun", 1), ("earlier", 3 * size)]
+
+
 def test_upgraded_messages_keep_what_was_sent_and_gain_the_rest(spark, data_dir):
     sent = connect(data_dir).sql(statement("checked_messages")).filter("well_formed").to_arrow_table().to_pylist()
     upgraded = rows_of(publishing.run_upgrade_message_schemas(spark, data_dir))
