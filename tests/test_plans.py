@@ -55,6 +55,18 @@ def test_more_window_sizes_cost_no_more_scans_or_shuffles(data):
         assert steps(plan_of(report([5, 15]))) == steps(plan_of(report([5, 15, 60, 1440])))
 
 
+def test_a_longer_history_is_summarized_by_more_tasks_instead_of_larger_ones(spark):
+    one_click = frame(spark, [click(1)], CLICKS.schema)
+
+    def tasks(clicks):
+        plan = plan_of(windows.window_metrics(spark.range(clicks).crossJoin(one_click)))
+        # Spark merges partitions again unless their number was asked for.
+        return [int(number) for number in re.findall(r"partitioning\(span#.*, (\d+)\), REPARTITION_BY_NUM", plan)]
+
+    cores = spark.sparkContext.defaultParallelism
+    assert [tasks(cores * clicks) for clicks in (0, 200_000, 2_000_000)] == [[cores], [2 * cores], [20 * cores]]
+
+
 def test_profiles_cut_each_users_sites_before_the_shuffle(data):
     assert "WindowGroupLimit" in steps(plan_of(users.user_profiles(data)))
 
